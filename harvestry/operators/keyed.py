@@ -1,0 +1,24 @@
+"""Keyed stores on an append log: last write wins or first write wins.
+
+Parquet has no MERGE, so a keyed table is an append log of versions plus a
+fold per key. The fold is an aggregate (`max_by` / `min_by` over an explicit
+ordering struct), which Spark pre-aggregates on the map side, so a key that
+holds a large share of the rows costs one partial row per task, not a hot task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fold_by_key(log: DataFrame, key: list[str], order: list[str], keep: str = "last",
+                value_cols: list[str] | None = None) -> DataFrame:
+    """One row per key with the values of its greatest (`keep='last'`) or smallest
+    (`keep='first'`) version by the `order` columns (compared left to right)."""
+    value_cols = value_cols or [c for c in log.columns if c not in key]
+    order_struct = F.struct(*[F.col(c) for c in order])
+    value_struct = F.struct(*[F.col(c) for c in value_cols])
+    pick = F.max_by if keep == "last" else F.min_by
+    folded = log.groupBy(*key).agg(pick(value_struct, order_struct).alias("_v"))
+    return folded.select(*key, *[F.col("_v")[c].alias(c) for c in value_cols])
