@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harvestry.session import ship_package
+
 # White space as the extraction rules define it: Unicode white space (Java's (?U)\s,
 # which includes every space separator, tab, line breaks and no-break spaces) plus
 # the information separators U+001C..U+001F that Python's str.split() also splits on.
@@ -68,6 +70,7 @@ def slug_dictionary(labels: DataFrame, label_col: str = "label") -> DataFrame:
     the Python step runs once per distinct label; callers join the result back
     (a shuffle join; AQE turns it into a broadcast when the dictionary is small).
     """
+    ship_package(labels.sparkSession)
     distinct = labels.select(F.col(label_col).alias("label")).where(F.col("label").isNotNull()).distinct()
     return distinct.select("label", slug(F.col("label")).alias("slug"))
 
