@@ -68,8 +68,10 @@ ELEMENT_FIELDS = [
 class _TreeBuilder(HTMLParser):
     """Builds the element list of one document."""
 
-    def __init__(self, text_tags: frozenset, attr_names: frozenset, mark_class: str = "row"):
+    def __init__(self, text_tags: frozenset, attr_names: frozenset, mark_class: str = "row",
+                 text_nodes: bool = False):
         super().__init__(convert_charrefs=True)
+        self.text_nodes = text_nodes
         self.text_tags = text_tags
         self.attr_names = attr_names
         self.mark_class = mark_class
@@ -180,6 +182,17 @@ class _TreeBuilder(HTMLParser):
         if self.stack and self._tag(self.stack[-1]) in NO_TEXT_TAGS:
             return
         self.chunks.append(data)
+        if self.text_nodes:
+            o = len(self.elements)
+            parent = self.stack[-1] if self.stack else -1
+            p = self.elements[parent] if self.stack else None
+            marks = [-1, -1, -1] if p is None else [
+                parent if (p[5] and self.mark_class in p[5]) else p[9],
+                parent if p[4] == "table" else p[10],
+                parent if p[4] == "tr" else p[11]]
+            self.elements.append([o, o, parent, len(self.stack), "#text", None, None, {}, len(self.chunks) - 1,
+                                  *marks])
+            self.texts[o] = data
 
     def finish(self) -> list[list]:
         self.close()
@@ -188,9 +201,10 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_document(doc: str, text_tags=frozenset(DETAIL_TEXT_TAGS), attr_names=frozenset(DEFAULT_ATTRS),
-                   decode_twice: bool = False, mark_class: str = "row") -> list[tuple]:
-    """Element rows of one document (see module docstring)."""
-    builder = _TreeBuilder(frozenset(text_tags), frozenset(attr_names), mark_class)
+                   decode_twice: bool = False, mark_class: str = "row", text_nodes: bool = False) -> list[tuple]:
+    """Element rows of one document (see module docstring). With `text_nodes`,
+    every text node is also emitted, as a row with tag '#text'."""
+    builder = _TreeBuilder(frozenset(text_tags), frozenset(attr_names), mark_class, text_nodes)
     builder.feed(doc)
     rows = []
     for el in builder.finish():
@@ -208,7 +222,7 @@ def element_schema(key_fields: list[T.StructField]) -> T.StructType:
 
 def html_elements(df: DataFrame, keys: list[str], html_col: str = "html",
                   text_tags=DETAIL_TEXT_TAGS, attr_names=DEFAULT_ATTRS, decode_twice: bool = False,
-                  min_partitions: int | None = None) -> DataFrame:
+                  min_partitions: int | None = None, text_nodes: bool = False) -> DataFrame:
     """Element relation of every non-null document of `df` (see module docstring).
 
     Only `keys` and `html_col` enter the Python stage, so filters and column
@@ -233,7 +247,7 @@ def html_elements(df: DataFrame, keys: list[str], html_col: str = "html",
             idx: list[int] = []
             cols: list[list] = [[] for _ in ELEMENT_FIELDS]
             for i, doc in enumerate(docs):
-                for row in parse_document(doc, tt, an, decode_twice):
+                for row in parse_document(doc, tt, an, decode_twice, "row", text_nodes):
                     idx.append(i)
                     for j, v in enumerate(row):
                         cols[j].append(v)
