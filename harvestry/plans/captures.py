@@ -129,8 +129,10 @@ def meta_get(spark: SparkSession, base_dir: str) -> DataFrame:
     meta = read_table(spark, base_dir, META_ENTRIES, ["entry_id", "catalog_id", "k", "v", "set_at"])
     latest = meta_latest(meta)
     parsed = F.try_parse_json("v")
-    return latest.select("catalog_id", "k", F.to_json(parsed).alias("value"), parsed.isNotNull().alias("readable"),
-                         "set_at", "entries")
+    # Compact rendering that keeps key order: white space outside string literals removed.
+    compact = F.regexp_replace(F.trim(F.col("v")), '("(?:[^"\\\\]|\\\\.)*")|\\s+', "$1")
+    return latest.select("catalog_id", "k", F.when(parsed.isNotNull(), compact).alias("value"),
+                         parsed.isNotNull().alias("readable"), "set_at", "entries")
 
 
 def last_completed_page(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,3 +141,70 @@ def last_completed_page(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = F.try_parse_json("v")
     page = F.when(F.schema_of_variant(parsed) == "BIGINT", F.try_variant_get(parsed, "$", "int"))
     return latest.select("catalog_id", page.alias("page"), "set_at")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests as an independent statement of what each plan returns.
+
+CAPTURE_LATENESS_SQL = """
+SELECT catalog_id, run_id, count(*) AS captures,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(captured_at) > 3600000000) AS late_hour,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(captured_at) > 86400000000) AS late_day,
+       max(floor((epoch_us(landed_at) - epoch_us(captured_at)) / 1000000))::BIGINT AS max_delay_s
+FROM detail_pages GROUP BY catalog_id, run_id
+"""
+
+RECAPTURE_REPORT_SQL = """
+SELECT catalog_id, id_registro, count(*) AS captures,
+       count(*) FILTER (WHERE http_status = 200 AND html IS NOT NULL
+                        AND length(regexp_replace(html, '^\\s+|\\s+$', '', 'g')) >= 100) AS usable,
+       min(captured_at) AS first_at, max(captured_at) AS last_at, count(DISTINCT html) AS distinct_html
+FROM detail_pages GROUP BY catalog_id, id_registro HAVING count(*) >= 2
+"""
+
+HOT_RECORD_CAPTURES_SQL = """
+SELECT (row_number() OVER (ORDER BY captures DESC, catalog_id, id_registro))::INT AS rank,
+       catalog_id, id_registro, captures, failed, runs
+FROM (SELECT catalog_id, id_registro, count(*) AS captures,
+             count(*) FILTER (WHERE http_status <> 200 OR html IS NULL) AS failed,
+             count(DISTINCT run_id) AS runs
+      FROM detail_pages GROUP BY catalog_id, id_registro)
+QUALIFY rank <= 10
+"""
+
+SAVE_HTML_SWITCH_SQL = """
+SELECT capture_id, catalog_id, id_registro, captured_at, html
+FROM detail_pages WHERE http_status = 200 AND html IS NOT NULL
+"""
+
+LAST_COMPLETED_PAGE_SQL = """
+SELECT catalog_id,
+       CASE WHEN json_type(try_cast(v AS JSON)) IN ('UBIGINT', 'BIGINT') THEN try_cast(v AS INTEGER) END AS page,
+       set_at
+FROM meta_entries WHERE k = 'last_completed_page'
+QUALIFY row_number() OVER (PARTITION BY catalog_id ORDER BY set_at DESC, entry_id DESC) = 1
+"""
+
+META_GET_SQL = """
+SELECT catalog_id, k, CASE WHEN try_cast(v AS JSON) IS NOT NULL THEN json(v) END AS value,
+       try_cast(v AS JSON) IS NOT NULL AS readable, set_at, entries
+FROM (SELECT *, count(*) OVER (PARTITION BY catalog_id, k) AS entries FROM meta_entries)
+QUALIFY row_number() OVER (PARTITION BY catalog_id, k ORDER BY set_at DESC, entry_id DESC) = 1
+"""
+
+PARSE_INT_TEXT_SQL = """
+WITH g AS (
+  SELECT id_registro, try_cast(general_json AS JSON) AS j FROM stored_details),
+r AS (
+  SELECT id_registro,
+         CASE WHEN json_type(j, '$.poblacion_total_estimada') IS NULL
+                   OR json_type(j, '$.poblacion_total_estimada') = 'NULL' THEN ''
+              WHEN json_type(j, '$.poblacion_total_estimada') = 'VARCHAR'
+                   THEN json_extract_string(j, '$.poblacion_total_estimada')
+              ELSE json_extract(j, '$.poblacion_total_estimada')::VARCHAR END AS raw
+  FROM g WHERE json_type(j) = 'OBJECT')
+SELECT id_registro, raw,
+       CASE WHEN regexp_replace(raw, '[^0-9]', '', 'g') = '' THEN 0
+            ELSE regexp_replace(raw, '[^0-9]', '', 'g')::BIGINT END AS value
+FROM r
+"""

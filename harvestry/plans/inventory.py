@@ -124,3 +124,188 @@ def norm_space_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct raw community names with their white-space-collapsed form."""
     names = ListInputs(spark, base_dir).raw_items.select(F.col("nombre_comunidad").alias("raw")).distinct()
     return names.select("raw", norm_space("raw").alias("norm")).withColumn("changed", F.col("norm") != F.col("raw"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). The
+# common part types list items the same way as `harvestry.sources.list_pages`.
+
+_ITEMS_CTE = """
+WITH pages AS (
+  SELECT DISTINCT catalog_id, run_id, pass_no, page_no, page_size, fetched_at, http_status, body FROM catalog_pages),
+parsed AS (SELECT *, try_cast(body AS JSON) AS j FROM pages),
+resp AS (
+  SELECT *, CASE
+    WHEN http_status <> 200 OR body IS NULL THEN 'transport'
+    WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
+    WHEN json_type(j, '$.success') IS NULL OR json_type(j, '$.success') = 'NULL'
+      OR (json_type(j, '$.success') = 'BOOLEAN' AND NOT json_extract(j, '$.success')::BOOLEAN)
+      OR (json_type(j, '$.success') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND json_extract(j, '$.success')::DOUBLE = 0)
+      OR (json_type(j, '$.success') = 'VARCHAR' AND json_extract_string(j, '$.success') = '') THEN 'not_success'
+    WHEN json_type(j, '$.data') IS DISTINCT FROM 'ARRAY' THEN 'data_not_list'
+  END AS reason,
+  coalesce(CASE WHEN json_type(j, '$.totalItems') IN ('UBIGINT', 'BIGINT') THEN json_extract(j, '$.totalItems')::BIGINT
+                WHEN json_type(j, '$.totalItems') = 'VARCHAR'
+                THEN try_cast(regexp_extract(json_extract_string(j, '$.totalItems'), '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT)
+           END, 0) AS total_items,
+  coalesce(CASE WHEN json_type(j, '$.totalPages') IN ('UBIGINT', 'BIGINT') THEN json_extract(j, '$.totalPages')::BIGINT
+                WHEN json_type(j, '$.totalPages') = 'VARCHAR'
+                THEN try_cast(regexp_extract(json_extract_string(j, '$.totalPages'), '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT)
+           END, 0) AS total_pages
+  FROM parsed),
+valid AS (SELECT * FROM resp WHERE reason IS NULL),
+elems AS (
+  SELECT catalog_id, run_id, pass_no, page_no, fetched_at, j,
+         unnest(range(json_array_length(j, '$.data')::BIGINT)) AS item_no FROM valid),
+raw_items AS (
+  SELECT catalog_id, run_id, pass_no, page_no, fetched_at, item_no::INT AS item_no,
+         json_extract(j, '$.data[' || item_no || ']') AS it FROM elems),
+fields AS (
+  SELECT *, json_type(it) AS t_item, json_type(it, '$.idRegistro') AS t_id,
+         json_extract_string(it, '$.idRegistro') AS s_id,
+         json_type(it, '$.idCcdi') AS t_c, json_extract_string(it, '$.idCcdi') AS s_c,
+         json_type(it, '$.region') AS t_r, json_extract_string(it, '$.region') AS s_r
+  FROM raw_items),
+typed AS (
+  SELECT *,
+    CASE WHEN t_id IN ('UBIGINT', 'BIGINT') THEN try_cast(s_id AS BIGINT)
+         WHEN t_id = 'DOUBLE' AND try_cast(s_id AS DOUBLE) = floor(try_cast(s_id AS DOUBLE)) THEN try_cast(try_cast(s_id AS DOUBLE) AS BIGINT)
+         WHEN t_id = 'VARCHAR' THEN try_cast(regexp_extract(s_id, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) END AS id_registro,
+    CASE WHEN t_c IS NULL OR t_c = 'NULL' OR (t_c = 'VARCHAR' AND s_c = '') OR (t_c = 'BOOLEAN' AND s_c = 'false')
+              OR (t_c IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND try_cast(s_c AS DOUBLE) = 0) THEN 0
+         WHEN t_c IN ('UBIGINT', 'BIGINT') THEN try_cast(s_c AS INTEGER)
+         WHEN t_c = 'DOUBLE' AND try_cast(s_c AS DOUBLE) = floor(try_cast(s_c AS DOUBLE)) THEN try_cast(try_cast(s_c AS DOUBLE) AS INTEGER)
+         WHEN t_c = 'VARCHAR' THEN try_cast(regexp_extract(s_c, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INTEGER) END AS id_ccdi,
+    CASE WHEN t_r IS NULL OR t_r = 'NULL' OR (t_r = 'VARCHAR' AND s_r = '') OR (t_r = 'BOOLEAN' AND s_r = 'false')
+              OR (t_r IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND try_cast(s_r AS DOUBLE) = 0) THEN 0
+         WHEN t_r IN ('UBIGINT', 'BIGINT') THEN try_cast(s_r AS INTEGER)
+         WHEN t_r = 'DOUBLE' AND try_cast(s_r AS DOUBLE) = floor(try_cast(s_r AS DOUBLE)) THEN try_cast(try_cast(s_r AS DOUBLE) AS INTEGER)
+         WHEN t_r = 'VARCHAR' THEN try_cast(regexp_extract(s_r, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS INTEGER) END AS region_v
+  FROM fields),
+judged AS (
+  SELECT *, CASE WHEN t_item <> 'OBJECT' THEN 'not_object'
+                 WHEN t_id IS NULL THEN 'missing_id'
+                 WHEN id_registro IS NULL THEN 'bad_id'
+                 WHEN id_ccdi IS NULL OR region_v IS NULL THEN 'bad_number' END AS reject_reason
+  FROM typed),
+items AS (
+  SELECT catalog_id, run_id, pass_no, page_no, fetched_at, item_no, id_registro,
+    coalesce(CASE WHEN json_type(it, '$.descripcionPuebloIndigena') = 'VARCHAR' THEN json_extract_string(it, '$.descripcionPuebloIndigena') WHEN json_type(it, '$.descripcionPuebloIndigena') <> 'NULL' THEN json_extract(it, '$.descripcionPuebloIndigena')::VARCHAR END, '') AS pueblo_indigena,
+    coalesce(CASE WHEN json_type(it, '$.gralCedula') = 'VARCHAR' THEN json_extract_string(it, '$.gralCedula') WHEN json_type(it, '$.gralCedula') <> 'NULL' THEN json_extract(it, '$.gralCedula')::VARCHAR END, '') AS cedula,
+    coalesce(CASE WHEN json_type(it, '$.gralNombreComunidad') = 'VARCHAR' THEN json_extract_string(it, '$.gralNombreComunidad') WHEN json_type(it, '$.gralNombreComunidad') <> 'NULL' THEN json_extract(it, '$.gralNombreComunidad')::VARCHAR END, '') AS nombre_comunidad,
+    coalesce(CASE WHEN json_type(it, '$.cveEstado') = 'VARCHAR' THEN json_extract_string(it, '$.cveEstado') WHEN json_type(it, '$.cveEstado') <> 'NULL' THEN json_extract(it, '$.cveEstado')::VARCHAR END, '') AS cve_estado,
+    coalesce(CASE WHEN json_type(it, '$.gralEntidadFederativa') = 'VARCHAR' THEN json_extract_string(it, '$.gralEntidadFederativa') WHEN json_type(it, '$.gralEntidadFederativa') <> 'NULL' THEN json_extract(it, '$.gralEntidadFederativa')::VARCHAR END, '') AS entidad_federativa,
+    coalesce(CASE WHEN json_type(it, '$.cveMunicipio') = 'VARCHAR' THEN json_extract_string(it, '$.cveMunicipio') WHEN json_type(it, '$.cveMunicipio') <> 'NULL' THEN json_extract(it, '$.cveMunicipio')::VARCHAR END, '') AS cve_municipio,
+    coalesce(CASE WHEN json_type(it, '$.gralMunicipio') = 'VARCHAR' THEN json_extract_string(it, '$.gralMunicipio') WHEN json_type(it, '$.gralMunicipio') <> 'NULL' THEN json_extract(it, '$.gralMunicipio')::VARCHAR END, '') AS municipio,
+    id_ccdi, region_v AS region
+  FROM judged WHERE reject_reason IS NULL),
+latest_run AS (SELECT catalog_id, max(run_id) AS latest_run FROM valid GROUP BY catalog_id),
+latest AS (
+  SELECT * FROM (
+    SELECT i.*, min(run_id) OVER w AS first_run, max(run_id) OVER w AS last_run,
+           row_number() OVER (PARTITION BY catalog_id, id_registro
+                              ORDER BY run_id DESC, fetched_at DESC, pass_no DESC, page_no DESC, item_no DESC) AS rn
+    FROM items i WINDOW w AS (PARTITION BY catalog_id, id_registro)) WHERE rn = 1),
+active AS (
+  SELECT l.* FROM latest l JOIN latest_run r ON l.catalog_id = r.catalog_id AND l.last_run = r.latest_run),
+totals AS (
+  SELECT r.catalog_id, r.run_id, coalesce(t.total_items, 0) AS total_items, coalesce(t.total_pages, 0) AS total_pages,
+         coalesce(t.total_items, 0) > 0 AND coalesce(t.total_pages, 0) > 0 AS ok
+  FROM (SELECT DISTINCT catalog_id, run_id FROM pages) r
+  LEFT JOIN (SELECT catalog_id, run_id, arg_min(total_items, fetched_at) AS total_items,
+                    arg_min(total_pages, fetched_at) AS total_pages
+             FROM valid WHERE pass_no = 0 AND page_no = 1 GROUP BY catalog_id, run_id) t
+  ON r.catalog_id = t.catalog_id AND r.run_id = t.run_id)
+"""
+
+LIST_INGEST_SQL = _ITEMS_CTE + "SELECT * FROM items"
+
+ENVELOPE_VALIDATION_SQL = _ITEMS_CTE + """
+SELECT catalog_id, run_id, pass_no, page_no, fetched_at, http_status, reason FROM resp WHERE reason IS NOT NULL"""
+
+ITEM_REJECT_REASONS_SQL = _ITEMS_CTE + """
+SELECT catalog_id, run_id, pass_no, page_no, fetched_at, item_no, reject_reason AS reason
+FROM judged WHERE reject_reason IS NOT NULL"""
+
+INVENTORY_UNION_SQL = _ITEMS_CTE + """
+SELECT catalog_id, run_id, id_registro, min(pass_no) AS first_pass, count(*) AS occurrences
+FROM items GROUP BY catalog_id, run_id, id_registro"""
+
+TOTALS_GUARD_SQL = _ITEMS_CTE + "SELECT * FROM totals"
+
+DRIFT_CHECK_SQL = _ITEMS_CTE + """
+SELECT catalog_id, run_id,
+       arg_min(total_items, (fetched_at, pass_no, page_no)) AS first_items,
+       arg_min(total_pages, (fetched_at, pass_no, page_no)) AS first_pages,
+       arg_max(total_items, (fetched_at, pass_no, page_no)) AS last_items,
+       arg_max(total_pages, (fetched_at, pass_no, page_no)) AS last_pages,
+       arg_min(total_items, (fetched_at, pass_no, page_no)) <> arg_max(total_items, (fetched_at, pass_no, page_no))
+       OR arg_min(total_pages, (fetched_at, pass_no, page_no)) <> arg_max(total_pages, (fetched_at, pass_no, page_no))
+       AS drifted
+FROM valid GROUP BY catalog_id, run_id"""
+
+INVENTORY_LATEST_SQL = _ITEMS_CTE + """
+SELECT catalog_id, id_registro, pueblo_indigena, cedula, nombre_comunidad, cve_estado, entidad_federativa,
+       cve_municipio, municipio, id_ccdi, region, first_run, last_run, fetched_at AS indexed_at FROM latest"""
+
+ACTIVE_INVENTORY_SQL = _ITEMS_CTE + """
+SELECT catalog_id, id_registro, pueblo_indigena, cedula, nombre_comunidad, cve_estado, entidad_federativa,
+       cve_municipio, municipio, id_ccdi, region FROM active"""
+
+VANISHED_IDS_SQL = _ITEMS_CTE + """
+SELECT l.catalog_id, l.id_registro, l.last_run AS last_seen_run
+FROM latest l JOIN latest_run r ON l.catalog_id = r.catalog_id WHERE l.last_run < r.latest_run"""
+
+PENDING_WORKLIST_SQL = _ITEMS_CTE + """
+SELECT a.catalog_id, a.id_registro FROM active a
+WHERE NOT EXISTS (SELECT 1 FROM stored_details s WHERE s.catalog_id = a.catalog_id AND s.id_registro = a.id_registro)"""
+
+PENDING_TOP_N_SQL = _ITEMS_CTE + """
+SELECT (row_number() OVER (ORDER BY a.id_registro))::INT AS rank, a.catalog_id, a.id_registro FROM active a
+WHERE NOT EXISTS (SELECT 1 FROM stored_details s WHERE s.catalog_id = a.catalog_id AND s.id_registro = a.id_registro)
+QUALIFY rank <= 100"""
+
+DETAILS_CURRENT_SQL = _ITEMS_CTE + """
+SELECT a.catalog_id, count(*) AS active, count(s.id_registro) AS with_detail, count(*) - count(s.id_registro) AS pending
+FROM active a LEFT JOIN stored_details s ON s.catalog_id = a.catalog_id AND s.id_registro = a.id_registro
+GROUP BY a.catalog_id"""
+
+STATE_SUMMARY_SQL = _ITEMS_CTE + """
+SELECT a.catalog_id, a.cve_estado, count(*) AS communities, count(DISTINCT a.cve_municipio) AS municipalities,
+       count(DISTINCT a.pueblo_indigena) AS peoples, count(s.id_registro) AS with_detail
+FROM active a LEFT JOIN stored_details s ON s.catalog_id = a.catalog_id AND s.id_registro = a.id_registro
+GROUP BY a.catalog_id, a.cve_estado"""
+
+RECONCILE_ROUNDS_SQL = _ITEMS_CTE + """,
+firsts AS (SELECT catalog_id, run_id, id_registro, min(pass_no) AS first_pass FROM items GROUP BY ALL),
+passes AS (SELECT DISTINCT catalog_id, run_id, pass_no FROM pages),
+news AS (SELECT catalog_id, run_id, first_pass AS pass_no, count(*) AS new_ids FROM firsts GROUP BY ALL)
+SELECT p.catalog_id, p.run_id, p.pass_no, coalesce(n.new_ids, 0) AS new_ids,
+       sum(coalesce(n.new_ids, 0)) OVER (PARTITION BY p.catalog_id, p.run_id ORDER BY p.pass_no)::BIGINT AS collected,
+       t.total_items,
+       t.total_items - sum(coalesce(n.new_ids, 0)) OVER (PARTITION BY p.catalog_id, p.run_id ORDER BY p.pass_no)::BIGINT AS gap,
+       sum(coalesce(n.new_ids, 0)) OVER (PARTITION BY p.catalog_id, p.run_id ORDER BY p.pass_no) = t.total_items AS reached
+FROM passes p LEFT JOIN news n USING (catalog_id, run_id, pass_no) JOIN totals t USING (catalog_id, run_id)"""
+
+SNAPSHOT_FACTS_SQL = _ITEMS_CTE + """
+SELECT v.catalog_id, v.run_id, t.total_items, t.total_pages,
+       (SELECT min(page_size) FROM pages p WHERE p.catalog_id = v.catalog_id AND p.run_id = v.run_id AND p.pass_no = 0) AS page_size,
+       (SELECT count(DISTINCT id_registro) FROM items i WHERE i.catalog_id = v.catalog_id AND i.run_id = v.run_id) AS current_ids,
+       max(v.fetched_at) AS observed_at, false AS partial,
+       (SELECT count(DISTINCT id_registro) FROM items i WHERE i.catalog_id = v.catalog_id AND i.run_id = v.run_id) = t.total_items AS complete
+FROM valid v JOIN totals t USING (catalog_id, run_id) GROUP BY v.catalog_id, v.run_id, t.total_items, t.total_pages"""
+
+FAILED_PAGES_TOP10_SQL = _ITEMS_CTE + """,
+failed AS (
+  SELECT catalog_id, run_id, pass_no, page_no FROM resp GROUP BY ALL HAVING count(*) FILTER (WHERE reason IS NULL) = 0)
+SELECT catalog_id, run_id, pass_no, count(*) AS failed, list(page_no ORDER BY page_no)[1:10] AS first_pages
+FROM failed GROUP BY ALL"""
+
+FINAL_STATUS_SQL = _ITEMS_CTE + """
+SELECT r.catalog_id, r.latest_run AS run_id, t.total_items,
+       (SELECT count(*) FROM active a WHERE a.catalog_id = r.catalog_id) AS registros,
+       (SELECT count(*) FROM active a JOIN stored_details s USING (catalog_id, id_registro) WHERE a.catalog_id = r.catalog_id) AS detalles,
+       t.total_items - (SELECT count(*) FROM active a JOIN stored_details s USING (catalog_id, id_registro) WHERE a.catalog_id = r.catalog_id) AS missing,
+       CASE WHEN (SELECT count(*) FROM active a JOIN stored_details s USING (catalog_id, id_registro) WHERE a.catalog_id = r.catalog_id) = t.total_items THEN 'ok'
+            WHEN (SELECT count(*) FROM active a WHERE a.catalog_id = r.catalog_id) = t.total_items THEN 'missing_details'
+            ELSE 'incomplete_index' END AS status
+FROM latest_run r JOIN totals t ON t.catalog_id = r.catalog_id AND t.run_id = r.latest_run"""

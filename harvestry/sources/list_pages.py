@@ -97,7 +97,8 @@ def _int_attribute(m: Column, item: Column, key: str) -> tuple[Column, Column]:
     as_int = F.regexp_extract(txt, _SIGNED_DIGITS, 1).try_cast("int")
     # 'false' is missing-like only as a JSON boolean, not as text.
     is_false = (txt == "false") & (_vtype(F.variant_get(item, f"$.{key}", "variant")) == "BOOLEAN")
-    missing = ~present | txt.isNull() | (txt == "") | txt.rlike(_NUMERIC_ZERO) | is_false
+    not_text = _vtype(F.variant_get(item, f"$.{key}", "variant")) != "STRING"
+    missing = ~present | txt.isNull() | (txt == "") | (not_text & txt.rlike(_NUMERIC_ZERO)) | is_false
     value = F.when(missing, F.lit(0)).otherwise(as_int)
     return value, value.isNotNull()
 
