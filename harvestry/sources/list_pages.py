@@ -95,14 +95,38 @@ def _int_attribute(m: Column, item: Column, key: str) -> tuple[Column, Column]:
     txt = F.element_at(m, F.lit(key))
     present = F.map_contains_key(m, F.lit(key))
     as_int = F.regexp_extract(txt, _SIGNED_DIGITS, 1).try_cast("int")
-    # 'false' is missing-like only as a JSON boolean, not as text.
-    is_false = (txt == "false") & (_vtype(F.variant_get(item, f"$.{key}", "variant")) == "BOOLEAN")
-    not_text = _vtype(F.variant_get(item, f"$.{key}", "variant")) != "STRING"
-    missing = ~present | txt.isNull() | (txt == "") | (not_text & txt.rlike(_NUMERIC_ZERO)) | is_false
+    vtype = _vtype(F.variant_get(item, f"$.{key}", "variant"))
+    # The value's JSON type is inspected only for the rare texts where it decides:
+    # 'false' is missing-like only as a boolean, a zero like '0.0' only as a number.
+    is_false = (txt == "false") & (vtype == "BOOLEAN")
+    numeric_zero = txt.rlike(_NUMERIC_ZERO) & (vtype != "STRING")
+    missing = ~present | txt.isNull() | (txt == "") | (txt == "0") | numeric_zero | is_false
     value = F.when(missing, F.lit(0)).otherwise(as_int)
     return value, value.isNotNull()
 
 
+def _typed_item(x: Column) -> Column:
+    """Typed struct of one element (x has fields item_no, item, m)."""
+    m, item = x["m"], x["item"]
+    id_txt = F.element_at(m, F.lit("idRegistro"))
+    id_val = F.regexp_extract(id_txt, _SIGNED_DIGITS, 1).try_cast("bigint")
+    ints = {name: _int_attribute(m, item, key) for key, name in INT_FIELDS}
+    reason = (
+        F.when(m.isNull(), F.lit("not_object"))
+        .when(~F.map_contains_key(m, F.lit("idRegistro")), F.lit("missing_id"))
+        .when(id_val.isNull(), F.lit("bad_id"))
+        .when(~(ints["id_ccdi"][1] & ints["region"][1]), F.lit("bad_number"))
+    )
+    return F.struct(
+        x["item_no"].alias("item_no"),
+        id_val.alias("id_registro"),
+        *[F.coalesce(F.element_at(m, F.lit(k)), F.lit("")).alias(c) for k, c in TEXT_FIELDS],
+        *[ints[c][0].cast("int").alias(c) for _, c in INT_FIELDS],
+        reason.alias("reject_reason"),
+        item.alias("item"),
+    )
+
+
 def item_occurrences(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of `data` of valid responses, typed.
 
@@ -110,36 +134,17 @@ def item_occurrences(valid: DataFrame, keep: list[str] | None = None) -> DataFra
     response key, `keep` columns, `item_no`, `id_registro`, the nine attributes,
     `reject_reason` ('not_object', 'missing_id', 'bad_id', 'bad_number' or null)
     and `item` (the element as VARIANT, for dead letters).
+
+    Typing happens inside the array (`transform`) before the rows are generated
+    (`inline`): each element's map is built once, and filters on the typed
+    columns stay above the generator instead of re-running the typing.
     """
     keep = keep or []
-    exploded = valid.select(*RESPONSE_KEY, *keep, F.posexplode("data").alias("item_no", "item"))
-    m = F.try_variant_get(F.col("item"), "$", "map<string,string>")
-    exploded = exploded.withColumn("m", m)
-    id_txt = F.element_at(F.col("m"), F.lit("idRegistro"))
-    id_val = F.regexp_extract(id_txt, _SIGNED_DIGITS, 1).try_cast("bigint")
-    cols = {}
-    oks = []
-    for key, name in INT_FIELDS:
-        value, ok = _int_attribute(F.col("m"), F.col("item"), key)
-        cols[name] = value
-        oks.append(ok)
-    reason = (
-        F.when(F.col("m").isNull(), F.lit("not_object"))
-        .when(~F.map_contains_key(F.col("m"), F.lit("idRegistro")), F.lit("missing_id"))
-        .when(id_val.isNull(), F.lit("bad_id"))
-        .when(~(oks[0] & oks[1]), F.lit("bad_number"))
-    )
-    out = exploded.select(
-        *RESPONSE_KEY,
-        *keep,
-        F.col("item_no").cast("int").alias("item_no"),
-        id_val.alias("id_registro"),
-        *[F.coalesce(F.element_at(F.col("m"), F.lit(k)), F.lit("")).alias(c) for k, c in TEXT_FIELDS],
-        *[cols[c].cast("int").alias(c) for _, c in INT_FIELDS],
-        reason.alias("reject_reason"),
-        F.col("item"),
-    )
-    return out
+    with_maps = F.transform(F.col("data"), lambda item, i: F.struct(
+        i.cast("int").alias("item_no"), item.alias("item"),
+        F.try_variant_get(item, "$", "map<string,string>").alias("m")))
+    typed = F.transform(with_maps, _typed_item)
+    return valid.select(*RESPONSE_KEY, *keep, F.inline(typed))
 
 
 def typed_items(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
