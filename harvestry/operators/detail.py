@@ -191,18 +191,34 @@ def nearest_row_pairs(ann: DataFrame, scope_col: str) -> DataFrame:
 
 def header_pair_set(ann: DataFrame) -> DataFrame:
     """Positional header pairs, or nearest-row pairs where positional gives none."""
-    pos = positional_pairs(ann)
-    fb = nearest_row_pairs(ann, "in_header")
-    fb = fb.join(pos.select(CAP).distinct(), CAP, "left_anti")
-    return pos.unionByName(fb)
+    pos = positional_pairs(ann).withColumn("_src", F.lit(0))
+    fb = nearest_row_pairs(ann, "in_header").withColumn("_src", F.lit(1))
+    best = F.min("_src").over(Window.partitionBy(CAP))
+    both = pos.unionByName(fb).withColumn("_best", best)
+    return both.where(F.col("_src") == F.col("_best")).drop("_src", "_best")
 
 
-def with_slugs(df: DataFrame, col: str, out: str = "slug") -> DataFrame:
-    """Attach the slug of `col` through the distinct-label dictionary."""
-    d = slug_dictionary(df.select(F.col(col).alias("label")))
+def with_slugs(df: DataFrame, col: str, out: str = "slug", slugs: DataFrame | None = None) -> DataFrame:
+    """Attach the slug of `col` through a (label, slug) dictionary.
+
+    `slugs` is a dictionary that covers every value of `col` (see
+    `label_slugs`); without one, it is derived from the distinct values of
+    `col`, which re-evaluates the plan of `df` once more.
+    """
+    d = slugs if slugs is not None else slug_dictionary(df.select(F.col(col).alias("label")))
     return df.join(d.withColumnRenamed("label", col).withColumnRenamed("slug", out), col, "left")
 
 
+def label_slugs(ann: DataFrame) -> DataFrame:
+    """Slug dictionary of every distinct h6 text of the annotated elements.
+
+    Every label that pairing and routing see is an h6 text, so one dictionary
+    serves the header, the general pane and the late fill. Its size is the
+    number of distinct label texts, not the number of pages.
+    """
+    return slug_dictionary(ann.where(F.col("tag") == "h6").select(F.coalesce("ctext", F.lit("")).alias("label")))
+
+
 def _has(s: Column, *words: str) -> Column:
     cond = F.lit(True)
     for w in words:
@@ -222,9 +238,9 @@ def header_field(s: Column) -> Column:
             .when(_has(s, "unidad", "administrativa"), F.lit("unidad_administrativa")))
 
 
-def route_header(ann: DataFrame, facts: DataFrame) -> DataFrame:
+def route_header(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = None) -> DataFrame:
     """Header pairs routed to the eight header fields; unknown labels kept by slug."""
-    pairs = with_slugs(header_pair_set(ann), "label")
+    pairs = with_slugs(header_pair_set(ann), "label", slugs=slugs)
     routed = pairs.withColumn("field", header_field(F.col("slug")))
     agg = routed.groupBy(CAP).agg(
         *[F.max_by(F.when(F.col("field") == f, F.col("value")), F.when(F.col("field") == f, F.col("pos"))).alias(f)
@@ -253,7 +269,7 @@ def general_field(s: Column) -> Column:
             .when(s.contains("asociacion") | s.contains("congregacion"), F.lit("asociacion_regional")))
 
 
-def route_general(ann: DataFrame, facts: DataFrame) -> DataFrame:
+def route_general(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = None) -> DataFrame:
     """General-pane rows routed to the general fields, population and association.
 
     Assignments happen in row order; within a row, label routing first, then the
@@ -271,7 +287,7 @@ def route_general(ann: DataFrame, facts: DataFrame) -> DataFrame:
     lv = (labels.join(values, [CAP, "row_ord", "i"], "left").join(row_span, [CAP, "row_ord"], "left")
           .join(h6_span, [CAP, "ord"], "left")
           .withColumn("value", F.coalesce("value", F.lit(""))))
-    lv = with_slugs(lv, "label").withColumn("field", general_field(F.col("slug")))
+    lv = with_slugs(lv, "label", slugs=slugs).withColumn("field", general_field(F.col("slug")))
     pop_text = norm_space(F.regexp_extract("label", ":\\s*(.+)", 1))
     routed_value = (F.when(F.col("field") == "poblacion_total_estimada",
                            F.when(F.col("label").rlike(":\\s*(.+)"), pop_text))
@@ -306,14 +322,14 @@ def route_general(ann: DataFrame, facts: DataFrame) -> DataFrame:
                       _fold_map(F.col("_raw"), "slug", "value").alias("raw"))
 
 
-def late_fill(ann: DataFrame, general: DataFrame) -> DataFrame:
+def late_fill(ann: DataFrame, general: DataFrame, slugs: DataFrame | None = None) -> DataFrame:
     """Fill still-empty general text fields from nearest-row pairs of the pane.
 
     Pairs are taken in first-seen order; a pair goes to the first rule that fits
     its label and whose field is still empty after routing; per field the first
     such pair wins.
     """
-    pairs = with_slugs(nearest_row_pairs(ann, "in_general"), "label")
+    pairs = with_slugs(nearest_row_pairs(ann, "in_general"), "label", slugs=slugs)
     g = general.select(CAP, *GENERAL_TEXT_FIELDS)
     p = pairs.join(g, CAP)
     s = F.col("slug")

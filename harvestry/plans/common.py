@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestry.operators import inventory as inv
 from harvestry.sources import list_pages as lp
-from harvestry.sources.tables import CATALOG_PAGES, STORED_DETAILS, read_table
+from harvestry.sources.tables import CATALOG_PAGES, STORED_DETAILS, read_table, spread
 
 PAGE_COLUMNS = ["catalog_id", "run_id", "pass_no", "page_no", "page_size", "fetched_at", "http_status", "body"]
 
@@ -24,7 +24,7 @@ class ListInputs:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, CATALOG_PAGES, PAGE_COLUMNS)
+        return spread(read_table(self.spark, self.base_dir, CATALOG_PAGES, PAGE_COLUMNS))
 
     @cached_property
     def responses(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestry.functions.text import slug_dictionary
-from harvestry.session import shared_dir
+from harvestry.session import checkpoint_by
 from harvestry.operators import detail as D
 from harvestry.sources.html import html_elements
 from harvestry.sources.tables import DETAIL_PAGES, read_table
@@ -46,31 +46,46 @@ class DetailInputs:
         """Annotated elements, materialised once in the shared checkpoint folder.
 
         Every extraction step reads this relation; cutting the lineage here runs
-        the Python tokenizer once per query instead of once per consumer, and the
-        checkpoint keeps the capture_id partitioning the later steps group by.
+        the Python tokenizer once per query instead of once per consumer. The
+        relation is hash partitioned by capture_id and the checkpoint records
+        it, so the windows and aggregates keyed by capture_id that follow read
+        it without another exchange.
         """
-        shared_dir(self.spark)
-        return D.annotate(self.elements).drop("text", "attrs").checkpoint(eager=True)
+        return checkpoint_by(self.elements, ["capture_id"], lambda e: D.annotate(e).drop("text", "attrs"))
+
+    # The relations below are small next to the element relation (about one
+    # row per capture, label or table row) and each feeds several later steps;
+    # they are materialised once so that every consumer reads them instead of
+    # re-deriving them from the elements.
 
     @cached_property
     def facts(self) -> DataFrame:
-        return D.section_facts(self.ann)
+        return D.section_facts(self.ann).checkpoint(eager=True)
+
+    @cached_property
+    def slugs(self) -> DataFrame:
+        """Label slug dictionary: every routing step joins it."""
+        return D.label_slugs(self.ann).checkpoint(eager=True)
 
     @cached_property
     def header(self) -> DataFrame:
-        return D.route_header(self.ann, self.facts)
+        return D.route_header(self.ann, self.facts, self.slugs).checkpoint(eager=True)
+
+    @cached_property
+    def routed_general(self) -> DataFrame:
+        return D.route_general(self.ann, self.facts, self.slugs).checkpoint(eager=True)
 
     @cached_property
     def general(self) -> DataFrame:
-        return D.late_fill(self.ann, D.route_general(self.ann, self.facts))
+        return D.late_fill(self.ann, self.routed_general, self.slugs).checkpoint(eager=True)
 
     @cached_property
     def table_rows(self) -> DataFrame:
-        return D.table_rows(D.table_cells(self.ann))
+        return D.table_rows(D.table_cells(self.ann)).checkpoint(eager=True)
 
     @cached_property
     def kinds(self) -> DataFrame:
-        return D.classify_tables(self.ann, self.table_rows)
+        return D.classify_tables(self.ann, self.table_rows).checkpoint(eager=True)
 
 
 def capture_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,8 +137,7 @@ def route_header(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_general(spark: SparkSession, base_dir: str) -> DataFrame:
-    di = DetailInputs(spark, base_dir)
-    return D.route_general(di.ann, di.facts)
+    return DetailInputs(spark, base_dir).routed_general
 
 
 def population_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,8 +146,7 @@ def population_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def association_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regional association answer of each capture with a general pane ('' when none)."""
-    di = DetailInputs(spark, base_dir)
-    return D.route_general(di.ann, di.facts).select("capture_id", "asociacion_regional")
+    return DetailInputs(spark, base_dir).routed_general.select("capture_id", "asociacion_regional")
 
 
 def late_fill(spark: SparkSession, base_dir: str) -> DataFrame:

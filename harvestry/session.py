@@ -84,3 +84,32 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(path)
     _SHIPPED.add(key)
+
+
+def checkpoint_by(df, keys: list[str], then=None, partitions: int | None = None):
+    """Hash-partition `df` by `keys`, apply `then` and checkpoint the result.
+
+    `then` is an optional DataFrame -> DataFrame step whose operators are keyed
+    by `keys` (windows and aggregates partitioned by them), so it runs without
+    a further exchange. The result is written to the shared checkpoint folder
+    (`shared_dir`), which cuts the lineage and survives executor loss.
+
+    Adaptive execution is paused while the result is materialised: with it on,
+    the checkpoint records no partitioning and every later window or aggregate
+    on `keys` shuffles the whole relation again. With a fixed partition count
+    the hash partitioning is recorded, so consumers keyed by `keys` (or by a
+    superset of them) read the checkpoint in place. The session setting is
+    restored afterwards.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = df.repartition(n, *keys)
+        if then is not None:
+            out = then(out)
+        return out.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
