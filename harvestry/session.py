@@ -36,6 +36,22 @@ def build_session(master: str = "local[*]", app: str = "harvestry", shuffle_part
     return spark
 
 
+def submitted_session(app: str = "harvestry") -> SparkSession:
+    """Session for a job started with spark-submit.
+
+    The master, resources and shuffle settings come from the submission; only
+    settings that the submission leaves unset are filled from the defaults
+    above (UTC matters for results: timestamps are compared and rendered).
+    """
+    spark = SparkSession.builder.appName(app).getOrCreate()
+    conf = spark.sparkContext.getConf()
+    for k, v in SESSION_DEFAULTS.items():
+        if k == "spark.ui.enabled" or conf.contains(k):
+            continue
+        spark.conf.set(k, v)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and lineage cuts, shared by all executors.
 

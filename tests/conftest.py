@@ -34,3 +34,15 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
+
+
+@pytest.fixture
+def table_dir(spark, tmp_path):
+    """Write small tables built by a test as parquet files under a fresh folder."""
+
+    def write(name: str, rows: list[tuple], schema: str) -> str:
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+        return str(tmp_path)
+
+    write.path = str(tmp_path)
+    return write
