@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--rounds", type=int, default=5, help="reconciliation passes after the first")
     parser.add_argument("--single-file", action="store_true", help="write each export as one file")
+    parser.add_argument("--max-pages", type=int, help="use only the first pages of every pass (partial run)")
+    parser.add_argument("--strict", action="store_true", help="fail when any detail capture is rejected")
     args = parser.parse_args(argv)
     if args.step != "check" and not args.out:
         parser.error("--out is required for this step")
@@ -44,14 +46,14 @@ def main(argv: list[str] | None = None) -> int:
     try:
         for step in steps:
             if step == "ingest":
-                jobs.ingest_list_pages(spark, args.data, args.out).orderBy("catalog_id", "run_id").show(truncate=False)
+                jobs.ingest_list_pages(spark, args.data, args.out, args.max_pages).orderBy("catalog_id", "run_id").show(truncate=False)
             elif step == "check":
-                jobs.require_complete_index(spark, args.data, args.rounds).show(truncate=False)
+                jobs.require_complete_index(spark, args.data, args.rounds, args.max_pages).show(truncate=False)
             elif step == "details":
-                jobs.extract_details(spark, args.data, args.out).orderBy("catalog_id", "run_id").show(truncate=False)
+                jobs.extract_details(spark, args.data, args.out, args.strict).orderBy("catalog_id", "run_id").show(truncate=False)
             else:
                 jobs.export_records(spark, args.data, args.out, args.single_file).show(truncate=False)
-    except jobs.IndexIncomplete as exc:
+    except (jobs.IndexIncomplete, jobs.CapturesRejected) as exc:
         print(exc, file=sys.stderr)
         return 2
     return 0

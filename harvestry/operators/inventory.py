@@ -198,7 +198,8 @@ def final_status(active: DataFrame, stored: DataFrame, runs: DataFrame, totals:
         .select("catalog_id", "run_id", "total_items", "registros", "detalles", "missing", "status")
 
 
-def snapshot_facts(pages: DataFrame, resp: DataFrame, union: DataFrame, totals: DataFrame) -> DataFrame:
+def snapshot_facts(pages: DataFrame, resp: DataFrame, union: DataFrame, totals: DataFrame,
+                   partial: bool = False) -> DataFrame:
     valid_runs = resp.where("valid").groupBy(*RUN).agg(F.max("fetched_at").alias("observed_at"))
     size0 = pages.where(F.col("pass_no") == 0).groupBy(*RUN).agg(F.min("page_size").alias("page_size"))
     ids = union.groupBy(*RUN).agg(F.count(F.lit(1)).alias("current_ids"))
@@ -207,7 +208,7 @@ def snapshot_facts(pages: DataFrame, resp: DataFrame, union: DataFrame, totals:
                    F.coalesce("total_pages", F.lit(0)).cast("bigint").alias("total_pages"),
                    F.col("page_size").cast("int"),
                    F.coalesce("current_ids", F.lit(0)).cast("bigint").alias("current_ids"),
-                   "observed_at", F.lit(False).alias("partial")))
+                   "observed_at", F.lit(partial).alias("partial")))
     return out.withColumn("complete", F.col("current_ids") == F.col("total_items"))
 
 
@@ -253,3 +254,20 @@ def homonym_groups(active: DataFrame, norm) -> DataFrame:
 
 def response_key_cols() -> list[str]:
     return list(RESPONSE_KEY)
+
+
+def ingest_counts(facts: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Per run: valid and invalid responses, accepted and rejected items.
+
+    `facts` holds one row per logged response (copies removed) with `valid`;
+    `occurrences` one row per element of a valid response with `reject_reason`.
+    Both sides are counted with map-side partial aggregation.
+    """
+    responses = facts.groupBy(*RUN).agg(F.count_if("valid").alias("valid_responses"),
+                                        F.count_if(~F.col("valid")).alias("invalid_responses"))
+    elements = occurrences.groupBy(*RUN).agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("items"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_items"))
+    counts = responses.join(elements, RUN, "left").na.fill(0, ["items", "rejected_items"])
+    return counts.select(*RUN, "valid_responses", "invalid_responses",
+                         F.col("items").cast("bigint"), F.col("rejected_items").cast("bigint"))

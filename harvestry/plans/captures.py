@@ -208,3 +208,15 @@ SELECT id_registro, raw,
             ELSE regexp_replace(raw, '[^0-9]', '', 'g')::BIGINT END AS value
 FROM r
 """
+
+# A capture is usable when its status is 200 and its page, trimmed of white
+# space at both ends, has at least 100 characters.
+_USABLE_SQL = """http_status = 200 AND html IS NOT NULL
+  AND length(regexp_replace(html, '^[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}]+|[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}]+$', '', 'g')) >= 100"""
+
+STREAM_CAPTURE_LATEST_SQL = """
+SELECT catalog_id, id_registro, arg_max(capture_id, (captured_at, capture_id)) AS capture_id,
+       arg_max(run_id, (captured_at, capture_id)) AS run_id, max(captured_at) AS captured_at, count(*) AS captures
+FROM detail_pages WHERE """ + _USABLE_SQL + """
+GROUP BY catalog_id, id_registro
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestry.operators import inventory as inv
 from harvestry.sources import list_pages as lp
@@ -18,13 +19,23 @@ PAGE_COLUMNS = ["catalog_id", "run_id", "pass_no", "page_no", "page_size", "fetc
 
 
 class ListInputs:
-    def __init__(self, spark: SparkSession, base_dir: str):
+    """Derived list-service inputs of one catalogue folder.
+
+    `max_pages` limits every pass to its first pages (a partial run, as a
+    quick check before a full harvest); the filter reaches the parquet scan.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, max_pages: int | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.max_pages = max_pages
 
     @cached_property
     def pages(self) -> DataFrame:
-        return spread(read_table(self.spark, self.base_dir, CATALOG_PAGES, PAGE_COLUMNS))
+        pages = read_table(self.spark, self.base_dir, CATALOG_PAGES, PAGE_COLUMNS)
+        if self.max_pages is not None:
+            pages = pages.where(F.col("page_no") <= self.max_pages)
+        return spread(pages)
 
     @cached_property
     def responses(self) -> DataFrame:

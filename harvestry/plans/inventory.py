@@ -19,6 +19,13 @@ def list_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ListInputs(spark, base_dir).items.select(*ITEM_COLUMNS)
 
 
+def ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, how many list responses were valid or invalid and how many items were accepted or rejected."""
+    li = ListInputs(spark, base_dir)
+    return inv.ingest_counts(li.response_facts.dropDuplicates(lp.RESPONSE_KEY),
+                             li.occurrences.dropDuplicates(lp.ITEM_KEY))
+
+
 def envelope_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every invalid list response with the first reason it fails."""
     r = ListInputs(spark, base_dir).response_facts.where(~F.col("valid"))
@@ -94,9 +101,10 @@ def final_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.final_status(li.active, li.stored, li.runs, li.totals)
 
 
-def snapshot_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    li = ListInputs(spark, base_dir)
-    return inv.snapshot_facts(li.pages, li.response_facts, li.union, li.totals)
+def snapshot_facts(spark: SparkSession, base_dir: str, max_pages: int | None = None) -> DataFrame:
+    """One facts row per run; `partial` marks a run limited to its first `max_pages` pages."""
+    li = ListInputs(spark, base_dir, max_pages)
+    return inv.snapshot_facts(li.pages, li.response_facts, li.union, li.totals, partial=max_pages is not None)
 
 
 def failed_pages_top10(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,3 +317,64 @@ SELECT r.catalog_id, r.latest_run AS run_id, t.total_items,
             WHEN (SELECT count(*) FROM active a WHERE a.catalog_id = r.catalog_id) = t.total_items THEN 'missing_details'
             ELSE 'incomplete_index' END AS status
 FROM latest_run r JOIN totals t ON t.catalog_id = r.catalog_id AND t.run_id = r.latest_run"""
+
+_ROUNDS_CTE = """,
+firsts AS (SELECT catalog_id, run_id, id_registro, min(pass_no) AS first_pass FROM items GROUP BY ALL),
+passes AS (SELECT DISTINCT catalog_id, run_id, pass_no FROM pages),
+news AS (SELECT catalog_id, run_id, first_pass AS pass_no, count(*) AS new_ids FROM firsts GROUP BY ALL),
+rounds AS (
+  SELECT p.catalog_id, p.run_id, p.pass_no,
+         sum(coalesce(n.new_ids, 0)) OVER (PARTITION BY p.catalog_id, p.run_id ORDER BY p.pass_no) AS collected
+  FROM passes p LEFT JOIN news n USING (catalog_id, run_id, pass_no))
+"""
+
+INDEX_COMPLETENESS_SQL = _ITEMS_CTE + _ROUNDS_CTE + """,
+counted AS (
+  SELECT r.catalog_id, r.run_id,
+         min(r.pass_no) FILTER (WHERE r.collected = t.total_items) AS reached_at_pass,
+         arg_max(r.collected, r.pass_no) AS distinct_ids
+  FROM rounds r JOIN totals t USING (catalog_id, run_id) WHERE r.pass_no <= 5 GROUP BY ALL)
+SELECT t.catalog_id, t.run_id, t.total_items, coalesce(c.distinct_ids, 0)::BIGINT AS distinct_ids,
+       c.reached_at_pass::INT AS reached_at_pass,
+       CASE WHEN NOT t.ok THEN 'no_totals'
+            WHEN c.reached_at_pass IS NOT NULL THEN 'complete'
+            WHEN coalesce(c.distinct_ids, 0) > t.total_items THEN 'excess'
+            ELSE 'incomplete' END AS status
+FROM totals t LEFT JOIN counted c USING (catalog_id, run_id)"""
+
+STREAM_INVENTORY_SQL = _ITEMS_CTE + """
+SELECT catalog_id, run_id, id_registro, min(pass_no) AS first_pass FROM items GROUP BY catalog_id, run_id, id_registro"""
+
+ATTRIBUTE_CHANGES_SQL = _ITEMS_CTE + """,
+per_run AS (
+  SELECT catalog_id, id_registro, run_id,
+         arg_max({""" + ", ".join(f"'{c}': {c}" for c in lp.ATTRIBUTE_COLUMNS) + """},
+                 (fetched_at, pass_no, page_no, item_no)) AS a
+  FROM items GROUP BY ALL),
+paired AS (
+  SELECT *, lag(run_id) OVER w AS prev_run_id, lag(a) OVER w AS p
+  FROM per_run WINDOW w AS (PARTITION BY catalog_id, id_registro ORDER BY run_id))
+""" + "\nUNION ALL\n".join(
+    f"SELECT catalog_id, id_registro, run_id, prev_run_id, '{c}' AS field, p.{c}::VARCHAR AS old_value, "
+    f"a.{c}::VARCHAR AS new_value FROM paired WHERE prev_run_id IS NOT NULL AND p.{c} IS DISTINCT FROM a.{c}"
+    for c in lp.ATTRIBUTE_COLUMNS)
+
+GLOBAL_COUNTS_SQL = _ITEMS_CTE + """,
+cats AS (SELECT catalog_id FROM catalog_pages UNION SELECT catalog_id FROM stored_details
+         UNION SELECT catalog_id FROM detail_pages)
+SELECT c.catalog_id,
+       (SELECT count(DISTINCT id_registro) FROM items i WHERE i.catalog_id = c.catalog_id) AS known,
+       (SELECT count(*) FROM active a WHERE a.catalog_id = c.catalog_id) AS active,
+       (SELECT count(*) FROM stored_details s WHERE s.catalog_id = c.catalog_id) AS stored,
+       (SELECT count(*) FROM detail_pages d WHERE d.catalog_id = c.catalog_id) AS captures
+FROM cats c"""
+
+INGEST_COUNTS_SQL = _ITEMS_CTE + """
+SELECT r.catalog_id, r.run_id, count(*) FILTER (WHERE r.reason IS NULL) AS valid_responses,
+       count(*) FILTER (WHERE r.reason IS NOT NULL) AS invalid_responses,
+       coalesce(max(j.items), 0)::BIGINT AS items, coalesce(max(j.rejected), 0)::BIGINT AS rejected_items
+FROM resp r LEFT JOIN (
+  SELECT catalog_id, run_id, count(*) FILTER (WHERE reject_reason IS NULL) AS items,
+         count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected
+  FROM judged GROUP BY ALL) j USING (catalog_id, run_id)
+GROUP BY r.catalog_id, r.run_id"""

@@ -197,3 +197,12 @@ def test_export_objects_fall_back_to_empty(spark, tmp_path):
     assert json.loads(objs[1][0]) == {"numero_registro": "R1", "pueblo": "Maya"}
     assert json.loads(objs[1][1]) == {"latitud_sede": "1.5", "x": [1, 2]}
     assert objs[2] == ("{}", "{}") and objs[3] == ("{}", "{}")
+
+
+def test_strict_extraction_fails_on_rejects(spark, base, tmp_path):
+    from harvestry.plans import jobs
+
+    counts = jobs.extract_details(spark, base, str(tmp_path / "lenient")).collect()
+    assert [(r.records, r.dead_letters) for r in counts] == [(2, 6)]
+    with pytest.raises(jobs.CapturesRejected, match="capture 3"):
+        jobs.extract_details(spark, base, str(tmp_path / "strict"), strict=True)

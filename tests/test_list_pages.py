@@ -118,3 +118,11 @@ def test_completeness_gate(spark, base, tmp_path):
         .write.parquet(os.path.join(short, "catalog_pages.parquet"))
     with pytest.raises(jobs.IndexIncomplete, match="incomplete"):
         jobs.require_complete_index(spark, short)
+
+
+def test_partial_run_limits_pages(spark, base, tmp_path):
+    facts = Q.snapshot_facts(spark, base, max_pages=1).collect()
+    assert [(r.current_ids, r.partial) for r in facts] == [(4, True)]  # ids 1, 2, 3 and 4 are on first pages
+    counts = jobs.ingest_list_pages(spark, base, str(tmp_path / "out"), max_pages=1).collect()
+    assert [(r.valid_responses, r.invalid_responses) for r in counts] == [(2, 1)]
+    assert jobs.require_complete_index(spark, base, max_pages=1).count() == 1
