@@ -179,9 +179,11 @@ def nearest_row_pairs(ann: DataFrame, scope_col: str) -> DataFrame:
     is_mark = F.coalesce(F.col("cls").contains("row"), F.lit(False))
     mark_value = F.when(is_mark & (F.col("_next_p.ord") <= F.col("end")),
                         F.struct(F.col("ord").alias("k"), F.col("_next_p.ctext").alias("v")))
-    whole = Window.partitionBy(CAP)
-    e = e.withColumn("_marks", F.map_from_entries(F.collect_list(mark_value).over(whole)))
-    h6 = e.where((F.col("tag") == "h6") & F.col(scope_col) & (F.col("ctext") != ""))
+    # One map per capture (mark ord -> its first non-empty p), joined back on
+    # capture_id: both sides keep the element relation's partitioning.
+    marks = e.where(mark_value.isNotNull()).groupBy(CAP).agg(
+        F.map_from_entries(F.collect_list(mark_value)).alias("_marks"))
+    h6 = ann.where((F.col("tag") == "h6") & F.col(scope_col) & (F.col("ctext") != "")).join(marks, CAP)
     h6 = h6.select(CAP, "ord", F.col("ctext").alias("label"),
                    F.element_at("_marks", F.col("near_mark")).alias("value")).where(F.col("value").isNotNull())
     folded = h6.groupBy(CAP, "label").agg(F.max_by("value", "ord").alias("value"), F.min("ord").alias("first"))

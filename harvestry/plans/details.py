@@ -91,11 +91,14 @@ class DetailInputs:
 def capture_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every capture classified: transport, too_short, structure or ok.
 
-    Only captures that pass the transport and length checks are parsed.
+    Only captures that pass the transport and length checks are parsed, and
+    the structure check needs only their div elements, so only those leave
+    the tokenizer.
     """
     di = DetailInputs(spark, base_dir)
     usable = di.captures.where(D.usable(F.col("http_status"), F.col("html"))).select("capture_id", "html")
-    facts = D.section_facts(D.annotate(html_elements(usable, ["capture_id"], decode_twice=True)))
+    divs = html_elements(usable, ["capture_id"], text_tags=(), attr_names=(), keep_tags=("div",))
+    facts = D.section_facts(D.annotate(divs))
     st = D.capture_status(di.captures.select("capture_id", "catalog_id", "id_registro", "run_id", "http_status", "html"),
                           facts)
     return st.select("capture_id", "catalog_id", "id_registro", "status", "length")

@@ -222,13 +222,16 @@ def element_schema(key_fields: list[T.StructField]) -> T.StructType:
 
 def html_elements(df: DataFrame, keys: list[str], html_col: str = "html",
                   text_tags=DETAIL_TEXT_TAGS, attr_names=DEFAULT_ATTRS, decode_twice: bool = False,
-                  min_partitions: int | None = None, text_nodes: bool = False) -> DataFrame:
+                  min_partitions: int | None = None, text_nodes: bool = False,
+                  keep_tags=None) -> DataFrame:
     """Element relation of every non-null document of `df` (see module docstring).
 
     Only `keys` and `html_col` enter the Python stage, so filters and column
     pruning must be applied to `df` before calling this. When the input arrives
     in fewer partitions than the cluster has cores (one small file), it is spread
-    round-robin first; large inputs keep their scan partitioning.
+    round-robin first; large inputs keep their scan partitioning. `keep_tags`
+    emits only elements with those tags (ords, spans and parents still refer to
+    the whole document), for steps that look at a few element kinds.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -240,6 +243,7 @@ def html_elements(df: DataFrame, keys: list[str], html_col: str = "html",
     schema = element_schema(key_fields)
     names = list(keys) + [n for n, _, _ in ELEMENT_FIELDS]
     tt, an = frozenset(text_tags), frozenset(attr_names)
+    keep = frozenset(keep_tags) if keep_tags else None
 
     def tokenize(batches):
         for batch in batches:
@@ -248,6 +252,8 @@ def html_elements(df: DataFrame, keys: list[str], html_col: str = "html",
             cols: list[list] = [[] for _ in ELEMENT_FIELDS]
             for i, doc in enumerate(docs):
                 for row in parse_document(doc, tt, an, decode_twice, "row", text_nodes):
+                    if keep is not None and row[4] not in keep:
+                        continue
                     idx.append(i)
                     for j, v in enumerate(row):
                         cols[j].append(v)
