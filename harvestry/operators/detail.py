@@ -101,16 +101,15 @@ def section_facts(ann: DataFrame) -> DataFrame:
         F.count_if("is_hrow").cast("int").alias("header_rows"))
 
 
-def capture_status(captures: DataFrame, facts: DataFrame) -> DataFrame:
-    """First failing check per capture: transport, too_short, structure, else ok."""
-    length = trimmed_length(F.col("html"))
-    c = captures.withColumn("length", F.when(F.col("html").isNotNull(), length).cast("int")).drop("html")
-    c = c.join(facts.select(CAP, "header_kind", "general_kind"), CAP, "left")
-    status = (F.when((F.col("http_status") != 200) | F.col("length").isNull(), F.lit("transport"))
-              .when(F.col("length") < MIN_HTML_CHARS, F.lit("too_short"))
-              .when(F.col("header_kind").isNull() | F.col("general_kind").isNull(), F.lit("structure"))
-              .otherwise(F.lit("ok")))
-    return c.withColumn("status", status)
+def capture_status_from(http_status: Column, length: Column, header_kind: Column, general_kind: Column) -> Column:
+    """First failing check of a capture: transport, too_short, structure, else ok.
+
+    `length` is the trimmed page length (null for a null page).
+    """
+    return (F.when((http_status != 200) | length.isNull(), F.lit("transport"))
+            .when(length < MIN_HTML_CHARS, F.lit("too_short"))
+            .when(header_kind.isNull() | general_kind.isNull(), F.lit("structure"))
+            .otherwise(F.lit("ok")))
 
 
 def text_elements(ann: DataFrame, tags=("h6", "p")) -> DataFrame:

@@ -91,17 +91,23 @@ class DetailInputs:
 def capture_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every capture classified: transport, too_short, structure or ok.
 
-    Only captures that pass the transport and length checks are parsed, and
-    the structure check needs only their div elements, so only those leave
-    the tokenizer.
+    One pass over the pages: the length and the transport check are computed
+    in the JVM, only usable pages are handed to the tokenizer, only their div
+    elements come back (the structure check needs nothing else), and every
+    other capture passes through the tokenizer as a single row of keys.
     """
-    di = DetailInputs(spark, base_dir)
-    usable = di.captures.where(D.usable(F.col("http_status"), F.col("html"))).select("capture_id", "html")
-    divs = html_elements(usable, ["capture_id"], text_tags=(), attr_names=(), keep_tags=("div",))
-    facts = D.section_facts(D.annotate(divs))
-    st = D.capture_status(di.captures.select("capture_id", "catalog_id", "id_registro", "run_id", "http_status", "html"),
-                          facts)
-    return st.select("capture_id", "catalog_id", "id_registro", "status", "length")
+    caps = DetailInputs(spark, base_dir).captures
+    length = F.when(F.col("html").isNotNull(), D.trimmed_length(F.col("html"))).cast("int")
+    pre = caps.select("capture_id", "catalog_id", "id_registro", "http_status", length.alias("length"), "html")
+    usable = (F.col("http_status") == 200) & (F.col("length") >= D.MIN_HTML_CHARS)
+    pre = pre.withColumn("html", F.when(usable, F.col("html")))
+    keys = ["capture_id", "catalog_id", "id_registro", "http_status", "length"]
+    divs = html_elements(pre, keys, text_tags=(), attr_names=(), keep_tags=("div",), keep_documents=True)
+    facts = D.annotate(divs).groupBy(*keys).agg(
+        F.first("header_kind", ignorenulls=True).alias("header_kind"),
+        F.first("general_kind", ignorenulls=True).alias("general_kind"))
+    status = D.capture_status_from(F.col("http_status"), F.col("length"), F.col("header_kind"), F.col("general_kind"))
+    return facts.select("capture_id", "catalog_id", "id_registro", status.alias("status"), "length")
 
 
 def section_find(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -223,7 +223,7 @@ def element_schema(key_fields: list[T.StructField]) -> T.StructType:
 def html_elements(df: DataFrame, keys: list[str], html_col: str = "html",
                   text_tags=DETAIL_TEXT_TAGS, attr_names=DEFAULT_ATTRS, decode_twice: bool = False,
                   min_partitions: int | None = None, text_nodes: bool = False,
-                  keep_tags=None) -> DataFrame:
+                  keep_tags=None, keep_documents: bool = False) -> DataFrame:
     """Element relation of every non-null document of `df` (see module docstring).
 
     Only `keys` and `html_col` enter the Python stage, so filters and column
@@ -232,10 +232,15 @@ def html_elements(df: DataFrame, keys: list[str], html_col: str = "html",
     round-robin first; large inputs keep their scan partitioning. `keep_tags`
     emits only elements with those tags (ords, spans and parents still refer to
     the whole document), for steps that look at a few element kinds.
+    `keep_documents` also passes through documents that give no element (null
+    html included) as one row of keys with null element fields, so a step
+    that needs every input row reads the input once.
     """
     spark = df.sparkSession
     ship_package(spark)
-    src = df.select(*keys, html_col).where(df[html_col].isNotNull())
+    src = df.select(*keys, html_col)
+    if not keep_documents:
+        src = src.where(df[html_col].isNotNull())
     target = min_partitions or spark.sparkContext.defaultParallelism
     if src.rdd.getNumPartitions() < target:
         src = src.repartition(target)
@@ -251,12 +256,18 @@ def html_elements(df: DataFrame, keys: list[str], html_col: str = "html",
             idx: list[int] = []
             cols: list[list] = [[] for _ in ELEMENT_FIELDS]
             for i, doc in enumerate(docs):
-                for row in parse_document(doc, tt, an, decode_twice, "row", text_nodes):
+                emitted = False
+                for row in (parse_document(doc, tt, an, decode_twice, "row", text_nodes) if doc is not None else ()):
                     if keep is not None and row[4] not in keep:
                         continue
+                    emitted = True
                     idx.append(i)
                     for j, v in enumerate(row):
                         cols[j].append(v)
+                if keep_documents and not emitted:
+                    idx.append(i)
+                    for j, (name, _, _) in enumerate(ELEMENT_FIELDS):
+                        cols[j].append({} if name == "attrs" else None)
             take = pa.array(idx, type=pa.int64())
             arrays = [batch.column(k).take(take) for k in keys]
             for (name, _, at), values in zip(ELEMENT_FIELDS, cols):
