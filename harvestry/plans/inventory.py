@@ -378,3 +378,23 @@ FROM resp r LEFT JOIN (
          count(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected
   FROM judged GROUP BY ALL) j USING (catalog_id, run_id)
 GROUP BY r.catalog_id, r.run_id"""
+
+# White space as the text rules define it, spelled out for DuckDB (whose \\s is ASCII only).
+_WS_CLASS_SQL = ("[\\t\\n\\x{0b}\\f\\r \\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+                 "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+")
+
+
+def _norm_space_sql(col: str) -> str:
+    return f"regexp_replace(regexp_replace(coalesce({col}, ''), '{_WS_CLASS_SQL}', ' ', 'g'), '^ | $', '', 'g')"
+
+
+NORM_SPACE_SQL = _ITEMS_CTE + f"""
+SELECT raw, {_norm_space_sql('raw')} AS norm, {_norm_space_sql('raw')} <> raw AS changed
+FROM (SELECT DISTINCT nombre_comunidad AS raw FROM items)"""
+
+HOMONYM_GROUPS_SQL = _ITEMS_CTE + f"""
+SELECT catalog_id, {_norm_space_sql('nombre_comunidad')} AS nombre_comunidad,
+       {_norm_space_sql('pueblo_indigena')} AS pueblo_indigena, {_norm_space_sql('cve_estado')} AS cve_estado,
+       {_norm_space_sql('cve_municipio')} AS cve_municipio, count(DISTINCT id_registro) AS records,
+       list(DISTINCT id_registro ORDER BY id_registro) AS ids
+FROM active GROUP BY ALL HAVING count(DISTINCT id_registro) >= 2"""
