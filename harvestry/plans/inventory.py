@@ -137,7 +137,7 @@ def norm_space_names(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names). The
 # common part types list items the same way as `harvestry.sources.list_pages`.
 
-_ITEMS_CTE = """
+ITEMS_CTE_SQL = """
 WITH pages AS (
   SELECT DISTINCT catalog_id, run_id, pass_no, page_no, page_size, fetched_at, http_status, body FROM catalog_pages),
 parsed AS (SELECT *, try_cast(body AS JSON) AS j FROM pages),
@@ -225,22 +225,22 @@ totals AS (
   ON r.catalog_id = t.catalog_id AND r.run_id = t.run_id)
 """
 
-LIST_INGEST_SQL = _ITEMS_CTE + "SELECT * FROM items"
+LIST_INGEST_SQL = ITEMS_CTE_SQL + "SELECT * FROM items"
 
-ENVELOPE_VALIDATION_SQL = _ITEMS_CTE + """
+ENVELOPE_VALIDATION_SQL = ITEMS_CTE_SQL + """
 SELECT catalog_id, run_id, pass_no, page_no, fetched_at, http_status, reason FROM resp WHERE reason IS NOT NULL"""
 
-ITEM_REJECT_REASONS_SQL = _ITEMS_CTE + """
+ITEM_REJECT_REASONS_SQL = ITEMS_CTE_SQL + """
 SELECT catalog_id, run_id, pass_no, page_no, fetched_at, item_no, reject_reason AS reason
 FROM judged WHERE reject_reason IS NOT NULL"""
 
-INVENTORY_UNION_SQL = _ITEMS_CTE + """
+INVENTORY_UNION_SQL = ITEMS_CTE_SQL + """
 SELECT catalog_id, run_id, id_registro, min(pass_no) AS first_pass, count(*) AS occurrences
 FROM items GROUP BY catalog_id, run_id, id_registro"""
 
-TOTALS_GUARD_SQL = _ITEMS_CTE + "SELECT * FROM totals"
+TOTALS_GUARD_SQL = ITEMS_CTE_SQL + "SELECT * FROM totals"
 
-DRIFT_CHECK_SQL = _ITEMS_CTE + """
+DRIFT_CHECK_SQL = ITEMS_CTE_SQL + """
 SELECT catalog_id, run_id,
        arg_min(total_items, (fetched_at, pass_no, page_no)) AS first_items,
        arg_min(total_pages, (fetched_at, pass_no, page_no)) AS first_pages,
@@ -251,39 +251,39 @@ SELECT catalog_id, run_id,
        AS drifted
 FROM valid GROUP BY catalog_id, run_id"""
 
-INVENTORY_LATEST_SQL = _ITEMS_CTE + """
+INVENTORY_LATEST_SQL = ITEMS_CTE_SQL + """
 SELECT catalog_id, id_registro, pueblo_indigena, cedula, nombre_comunidad, cve_estado, entidad_federativa,
        cve_municipio, municipio, id_ccdi, region, first_run, last_run, fetched_at AS indexed_at FROM latest"""
 
-ACTIVE_INVENTORY_SQL = _ITEMS_CTE + """
+ACTIVE_INVENTORY_SQL = ITEMS_CTE_SQL + """
 SELECT catalog_id, id_registro, pueblo_indigena, cedula, nombre_comunidad, cve_estado, entidad_federativa,
        cve_municipio, municipio, id_ccdi, region FROM active"""
 
-VANISHED_IDS_SQL = _ITEMS_CTE + """
+VANISHED_IDS_SQL = ITEMS_CTE_SQL + """
 SELECT l.catalog_id, l.id_registro, l.last_run AS last_seen_run
 FROM latest l JOIN latest_run r ON l.catalog_id = r.catalog_id WHERE l.last_run < r.latest_run"""
 
-PENDING_WORKLIST_SQL = _ITEMS_CTE + """
+PENDING_WORKLIST_SQL = ITEMS_CTE_SQL + """
 SELECT a.catalog_id, a.id_registro FROM active a
 WHERE NOT EXISTS (SELECT 1 FROM stored_details s WHERE s.catalog_id = a.catalog_id AND s.id_registro = a.id_registro)"""
 
-PENDING_TOP_N_SQL = _ITEMS_CTE + """
+PENDING_TOP_N_SQL = ITEMS_CTE_SQL + """
 SELECT (row_number() OVER (ORDER BY a.id_registro))::INT AS rank, a.catalog_id, a.id_registro FROM active a
 WHERE NOT EXISTS (SELECT 1 FROM stored_details s WHERE s.catalog_id = a.catalog_id AND s.id_registro = a.id_registro)
 QUALIFY rank <= 100"""
 
-DETAILS_CURRENT_SQL = _ITEMS_CTE + """
+DETAILS_CURRENT_SQL = ITEMS_CTE_SQL + """
 SELECT a.catalog_id, count(*) AS active, count(s.id_registro) AS with_detail, count(*) - count(s.id_registro) AS pending
 FROM active a LEFT JOIN stored_details s ON s.catalog_id = a.catalog_id AND s.id_registro = a.id_registro
 GROUP BY a.catalog_id"""
 
-STATE_SUMMARY_SQL = _ITEMS_CTE + """
+STATE_SUMMARY_SQL = ITEMS_CTE_SQL + """
 SELECT a.catalog_id, a.cve_estado, count(*) AS communities, count(DISTINCT a.cve_municipio) AS municipalities,
        count(DISTINCT a.pueblo_indigena) AS peoples, count(s.id_registro) AS with_detail
 FROM active a LEFT JOIN stored_details s ON s.catalog_id = a.catalog_id AND s.id_registro = a.id_registro
 GROUP BY a.catalog_id, a.cve_estado"""
 
-RECONCILE_ROUNDS_SQL = _ITEMS_CTE + """,
+RECONCILE_ROUNDS_SQL = ITEMS_CTE_SQL + """,
 firsts AS (SELECT catalog_id, run_id, id_registro, min(pass_no) AS first_pass FROM items GROUP BY ALL),
 passes AS (SELECT DISTINCT catalog_id, run_id, pass_no FROM pages),
 news AS (SELECT catalog_id, run_id, first_pass AS pass_no, count(*) AS new_ids FROM firsts GROUP BY ALL)
@@ -294,7 +294,7 @@ SELECT p.catalog_id, p.run_id, p.pass_no, coalesce(n.new_ids, 0) AS new_ids,
        sum(coalesce(n.new_ids, 0)) OVER (PARTITION BY p.catalog_id, p.run_id ORDER BY p.pass_no) = t.total_items AS reached
 FROM passes p LEFT JOIN news n USING (catalog_id, run_id, pass_no) JOIN totals t USING (catalog_id, run_id)"""
 
-SNAPSHOT_FACTS_SQL = _ITEMS_CTE + """
+SNAPSHOT_FACTS_SQL = ITEMS_CTE_SQL + """
 SELECT v.catalog_id, v.run_id, t.total_items, t.total_pages,
        (SELECT min(page_size) FROM pages p WHERE p.catalog_id = v.catalog_id AND p.run_id = v.run_id AND p.pass_no = 0) AS page_size,
        (SELECT count(DISTINCT id_registro) FROM items i WHERE i.catalog_id = v.catalog_id AND i.run_id = v.run_id) AS current_ids,
@@ -302,13 +302,13 @@ SELECT v.catalog_id, v.run_id, t.total_items, t.total_pages,
        (SELECT count(DISTINCT id_registro) FROM items i WHERE i.catalog_id = v.catalog_id AND i.run_id = v.run_id) = t.total_items AS complete
 FROM valid v JOIN totals t USING (catalog_id, run_id) GROUP BY v.catalog_id, v.run_id, t.total_items, t.total_pages"""
 
-FAILED_PAGES_TOP10_SQL = _ITEMS_CTE + """,
+FAILED_PAGES_TOP10_SQL = ITEMS_CTE_SQL + """,
 failed AS (
   SELECT catalog_id, run_id, pass_no, page_no FROM resp GROUP BY ALL HAVING count(*) FILTER (WHERE reason IS NULL) = 0)
 SELECT catalog_id, run_id, pass_no, count(*) AS failed, list(page_no ORDER BY page_no)[1:10] AS first_pages
 FROM failed GROUP BY ALL"""
 
-FINAL_STATUS_SQL = _ITEMS_CTE + """
+FINAL_STATUS_SQL = ITEMS_CTE_SQL + """
 SELECT r.catalog_id, r.latest_run AS run_id, t.total_items,
        (SELECT count(*) FROM active a WHERE a.catalog_id = r.catalog_id) AS registros,
        (SELECT count(*) FROM active a JOIN stored_details s USING (catalog_id, id_registro) WHERE a.catalog_id = r.catalog_id) AS detalles,
@@ -328,7 +328,7 @@ rounds AS (
   FROM passes p LEFT JOIN news n USING (catalog_id, run_id, pass_no))
 """
 
-INDEX_COMPLETENESS_SQL = _ITEMS_CTE + _ROUNDS_CTE + """,
+INDEX_COMPLETENESS_SQL = ITEMS_CTE_SQL + _ROUNDS_CTE + """,
 counted AS (
   SELECT r.catalog_id, r.run_id,
          min(r.pass_no) FILTER (WHERE r.collected = t.total_items) AS reached_at_pass,
@@ -342,10 +342,10 @@ SELECT t.catalog_id, t.run_id, t.total_items, coalesce(c.distinct_ids, 0)::BIGIN
             ELSE 'incomplete' END AS status
 FROM totals t LEFT JOIN counted c USING (catalog_id, run_id)"""
 
-STREAM_INVENTORY_SQL = _ITEMS_CTE + """
+STREAM_INVENTORY_SQL = ITEMS_CTE_SQL + """
 SELECT catalog_id, run_id, id_registro, min(pass_no) AS first_pass FROM items GROUP BY catalog_id, run_id, id_registro"""
 
-ATTRIBUTE_CHANGES_SQL = _ITEMS_CTE + """,
+ATTRIBUTE_CHANGES_SQL = ITEMS_CTE_SQL + """,
 per_run AS (
   SELECT catalog_id, id_registro, run_id,
          arg_max({""" + ", ".join(f"'{c}': {c}" for c in lp.ATTRIBUTE_COLUMNS) + """},
@@ -359,7 +359,7 @@ paired AS (
     f"a.{c}::VARCHAR AS new_value FROM paired WHERE prev_run_id IS NOT NULL AND p.{c} IS DISTINCT FROM a.{c}"
     for c in lp.ATTRIBUTE_COLUMNS)
 
-GLOBAL_COUNTS_SQL = _ITEMS_CTE + """,
+GLOBAL_COUNTS_SQL = ITEMS_CTE_SQL + """,
 cats AS (SELECT catalog_id FROM catalog_pages UNION SELECT catalog_id FROM stored_details
          UNION SELECT catalog_id FROM detail_pages)
 SELECT c.catalog_id,
@@ -369,7 +369,7 @@ SELECT c.catalog_id,
        (SELECT count(*) FROM detail_pages d WHERE d.catalog_id = c.catalog_id) AS captures
 FROM cats c"""
 
-INGEST_COUNTS_SQL = _ITEMS_CTE + """
+INGEST_COUNTS_SQL = ITEMS_CTE_SQL + """
 SELECT r.catalog_id, r.run_id, count(*) FILTER (WHERE r.reason IS NULL) AS valid_responses,
        count(*) FILTER (WHERE r.reason IS NOT NULL) AS invalid_responses,
        coalesce(max(j.items), 0)::BIGINT AS items, coalesce(max(j.rejected), 0)::BIGINT AS rejected_items
@@ -388,11 +388,11 @@ def _norm_space_sql(col: str) -> str:
     return f"regexp_replace(regexp_replace(coalesce({col}, ''), '{_WS_CLASS_SQL}', ' ', 'g'), '^ | $', '', 'g')"
 
 
-NORM_SPACE_SQL = _ITEMS_CTE + f"""
+NORM_SPACE_SQL = ITEMS_CTE_SQL + f"""
 SELECT raw, {_norm_space_sql('raw')} AS norm, {_norm_space_sql('raw')} <> raw AS changed
 FROM (SELECT DISTINCT nombre_comunidad AS raw FROM items)"""
 
-HOMONYM_GROUPS_SQL = _ITEMS_CTE + f"""
+HOMONYM_GROUPS_SQL = ITEMS_CTE_SQL + f"""
 SELECT catalog_id, {_norm_space_sql('nombre_comunidad')} AS nombre_comunidad,
        {_norm_space_sql('pueblo_indigena')} AS pueblo_indigena, {_norm_space_sql('cve_estado')} AS cve_estado,
        {_norm_space_sql('cve_municipio')} AS cve_municipio, count(DISTINCT id_registro) AS records,
