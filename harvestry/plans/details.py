@@ -292,3 +292,34 @@ def settlement_list(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(best.select("capture_id", *RECORD), "capture_id")
     return out.select(*RECORD, "row_no", F.coalesce("clave", F.lit("")).alias("clave"),
                       F.coalesce("nombre", F.lit("")).alias("nombre"), "cells")
+
+
+FIELD_COLUMNS = D.HEADER_FIELDS + D.GENERAL_FIELDS + ["latitud_sede", "longitud_sede", "altitud_sede"]
+
+
+def capture_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record fields whose extracted value differs between accepted captures of the record.
+
+    One row per (catalog_id, id_registro, field) with at least two distinct
+    values among the record's accepted captures: how many captures and
+    distinct values, and the value of the earliest and of the latest capture
+    (by captured_at, then capture_id). Stored details are never refreshed, so
+    this shows what a stored detail may be missing.
+
+    Written as aggregates, not as a window over each record's captures: a
+    record captured again and again is folded by map-side partial aggregation
+    (distinct values are counted after a partial dedup on the value), so it
+    never lands whole in one task.
+    """
+    di = DetailInputs(spark, base_dir)
+    rec = detail_records(di).where(F.col("status") == "ok").select("capture_id", *FIELD_COLUMNS)
+    keys = di.captures.select("capture_id", *RECORD, "captured_at")
+    fields = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in FIELD_COLUMNS]))
+    long = rec.join(keys, "capture_id").select(*RECORD, "captured_at", "capture_id", fields.alias("f"))
+    order = F.struct("captured_at", "capture_id")
+    agg = long.groupBy(*RECORD, F.col("f.field").alias("field")).agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.count_distinct("f.value").alias("distinct_values"),
+        F.min_by("f.value", order).alias("first_value"), F.min("captured_at").alias("first_at"),
+        F.max_by("f.value", order).alias("last_value"), F.max("captured_at").alias("last_at"))
+    return agg.where(F.col("distinct_values") >= 2)

@@ -206,3 +206,15 @@ def test_strict_extraction_fails_on_rejects(spark, base, tmp_path):
     assert [(r.records, r.dead_letters) for r in counts] == [(2, 6)]
     with pytest.raises(jobs.CapturesRejected, match="capture 3"):
         jobs.extract_details(spark, base, str(tmp_path / "strict"), strict=True)
+
+
+def test_capture_field_changes(spark, tmp_path):
+    # Made-up recaptures of one record: the people's name changes in the third capture.
+    page_b = FULL_PAGE.replace("Maya  Yucateco", "Maya Peninsular")
+    rows = [(11, 1, 500, 1, T0, T0, 200, FULL_PAGE), (12, 1, 500, 1, T0 + dt.timedelta(days=1), T0, 200, FULL_PAGE),
+            (13, 1, 500, 2, T0 + dt.timedelta(days=2), T0, 200, page_b), (14, 1, 500, 2, T0 + dt.timedelta(days=3),
+                                                                           T0, 503, None)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "detail_pages.parquet"))
+    got = [(r.id_registro, r.field, r.captures, r.distinct_values, r.first_value, r.last_value)
+           for r in P.capture_field_changes(spark, str(tmp_path)).collect()]
+    assert got == [(500, "pueblo", 3, 2, "Maya Yucateco", "Maya Peninsular")]
