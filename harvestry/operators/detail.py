@@ -132,12 +132,14 @@ def _row_items(ann: DataFrame, row_col: str) -> DataFrame:
                       (F.row_number().over(w) - 1).cast("int").alias("i"))
 
 
-def positional_pairs(ann: DataFrame) -> DataFrame:
-    """Header pairs by position within the direct rows of the header block.
+def positional_slots(ann: DataFrame) -> DataFrame:
+    """Every label/value pairing made by position within the direct rows of the
+    header block, before repeated labels are folded.
 
     A row with labels and values pairs them by index; a labels-only row waits
-    for the next non-empty row, which pairs with it if it holds only values. A
-    label paired again keeps its first position and takes the later value.
+    for the next non-empty row, which pairs with it if it holds only values.
+    Columns: capture_id, label, value, seq (struct of pair_row, i: the order in
+    which the pairings are made).
     """
     items = _row_items(ann, "hrow").where(F.col("tag").isin("h6", "p"))
     rows = items.groupBy(CAP, "row_ord").agg(F.count_if(F.col("tag") == "h6").alias("n_l"),
@@ -161,16 +163,28 @@ def positional_pairs(ann: DataFrame) -> DataFrame:
     paired = (slots.where(F.col("pair_row").isNotNull())
               .groupBy(CAP, "pair_row", "i").agg(F.max("label").alias("label"), F.max("value").alias("value"))
               .where(F.col("label").isNotNull() & F.col("value").isNotNull()))
-    seq = F.struct("pair_row", "i")
-    folded = paired.groupBy(CAP, "label").agg(F.max_by("value", seq).alias("value"), F.min(seq).alias("first"))
+    return paired.select(CAP, "label", "value", F.struct("pair_row", "i").alias("seq"))
+
+
+def _fold_slots(slots: DataFrame) -> DataFrame:
+    """One pair per (capture, label): the later value, at the first position."""
+    folded = slots.groupBy(CAP, "label").agg(F.max_by("value", "seq").alias("value"), F.min("seq").alias("first"))
     pos = (F.row_number().over(Window.partitionBy(CAP).orderBy("first")) - 1).cast("int")
     return folded.select(CAP, "label", "value", pos.alias("pos"))
 
 
-def nearest_row_pairs(ann: DataFrame, scope_col: str) -> DataFrame:
-    """Each non-empty h6 inside the scope takes the first non-empty p of its
-    nearest ancestor whose class contains 'row'; a repeated label takes the later
-    value and keeps its first position. Columns: capture_id, label, value, pos."""
+def positional_pairs(ann: DataFrame) -> DataFrame:
+    """Header pairs by position within the direct rows of the header block.
+
+    A label paired again keeps its first position and takes the later value.
+    """
+    return _fold_slots(positional_slots(ann))
+
+
+def nearest_row_slots(ann: DataFrame, scope_col: str) -> DataFrame:
+    """Each non-empty h6 inside the scope paired with the first non-empty p of
+    its nearest ancestor whose class contains 'row', before repeated labels are
+    folded. Columns: capture_id, label, value, seq (struct of the h6's ord, 0)."""
     desc = Window.partitionBy(CAP).orderBy(F.col("ord").desc()).rowsBetween(Window.unboundedPreceding, -1)
     nonempty_p = (F.col("tag") == "p") & (F.col("ctext") != "")
     nxt = F.last(F.when(nonempty_p, F.struct("ord", "ctext")), ignorenulls=True).over(desc)
@@ -185,9 +199,13 @@ def nearest_row_pairs(ann: DataFrame, scope_col: str) -> DataFrame:
     h6 = ann.where((F.col("tag") == "h6") & F.col(scope_col) & (F.col("ctext") != "")).join(marks, CAP)
     h6 = h6.select(CAP, "ord", F.col("ctext").alias("label"),
                    F.element_at("_marks", F.col("near_mark")).alias("value")).where(F.col("value").isNotNull())
-    folded = h6.groupBy(CAP, "label").agg(F.max_by("value", "ord").alias("value"), F.min("ord").alias("first"))
-    pos = (F.row_number().over(Window.partitionBy(CAP).orderBy("first")) - 1).cast("int")
-    return folded.select(CAP, "label", "value", pos.alias("pos"))
+    return h6.select(CAP, "label", "value", F.struct(F.col("ord").alias("pair_row"), F.lit(0).alias("i")).alias("seq"))
+
+
+def nearest_row_pairs(ann: DataFrame, scope_col: str) -> DataFrame:
+    """Nearest-row pairs of the scope; a repeated label takes the later value
+    and keeps its first position. Columns: capture_id, label, value, pos."""
+    return _fold_slots(nearest_row_slots(ann, scope_col))
 
 
 def header_pair_set(ann: DataFrame) -> DataFrame:
@@ -220,6 +238,40 @@ def label_slugs(ann: DataFrame) -> DataFrame:
     return slug_dictionary(ann.where(F.col("tag") == "h6").select(F.coalesce("ctext", F.lit("")).alias("label")))
 
 
+def label_conflicts(ann: DataFrame) -> DataFrame:
+    """Labels paired more than once with different values in one pane of a capture.
+
+    Routing keeps the later value of a repeated label; this lists what it
+    overwrote. 'header' reads the pairs header routing reads (positional, or
+    nearest-row where positional gives none); 'general' reads the
+    row-positional label/value pairs of the general pane, where a label
+    without a value counts as '' because routing assigns '' too. Empty labels
+    are not labels and are left out. Every group is one label of one page, so
+    its size is bounded by the page.
+
+    Columns: capture_id, pane, label, occurrences, first_value, kept_value,
+    values (the distinct values in first-seen order).
+    """
+    pos = positional_slots(ann).withColumn("_src", F.lit(0))
+    fb = nearest_row_slots(ann, "in_header").withColumn("_src", F.lit(1))
+    both = pos.unionByName(fb).withColumn("_best", F.min("_src").over(Window.partitionBy(CAP)))
+    header = (both.where(F.col("_src") == F.col("_best"))
+              .select(CAP, F.lit("header").alias("pane"), "label", "value", "seq"))
+    general = _general_label_values(_row_items(ann, "grow")).select(
+        CAP, F.lit("general").alias("pane"), "label", "value",
+        F.struct(F.col("row_ord").alias("pair_row"), "i").alias("seq"))
+    occ = header.unionByName(general).where(F.col("label") != "")
+    agg = occ.groupBy(CAP, "pane", "label").agg(
+        F.count("*").cast("int").alias("occurrences"),
+        F.count_distinct("value").alias("_distinct"),
+        F.min_by("value", "seq").alias("first_value"),
+        F.max_by("value", "seq").alias("kept_value"),
+        F.array_sort(F.collect_list(F.struct("seq", "value"))).alias("_seen"))
+    return agg.where(F.col("_distinct") > 1).select(
+        CAP, "pane", "label", "occurrences", "first_value", "kept_value",
+        F.array_distinct(F.transform("_seen", lambda x: x["value"])).alias("values"))
+
+
 def _has(s: Column, *words: str) -> Column:
     cond = F.lit(True)
     for w in words:
@@ -270,6 +322,15 @@ def general_field(s: Column) -> Column:
             .when(s.contains("asociacion") | s.contains("congregacion"), F.lit("asociacion_regional")))
 
 
+def _general_label_values(items: DataFrame) -> DataFrame:
+    """Each h6 of a general-pane row with the p at the same index of that row
+    ('' when the row has none). Columns: capture_id, row_ord, i, ord, label, value."""
+    labels = items.where(F.col("tag") == "h6").select(CAP, "row_ord", "i", "ord", F.col("ctext").alias("label"))
+    values = items.where(F.col("tag") == "p").select(CAP, "row_ord", "i", F.col("ctext").alias("value"))
+    return (labels.join(values, [CAP, "row_ord", "i"], "left")
+            .withColumn("value", F.coalesce("value", F.lit(""))))
+
+
 def route_general(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = None) -> DataFrame:
     """General-pane rows routed to the general fields, population and association.
 
@@ -279,15 +340,11 @@ def route_general(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = No
     assignment overwrites an earlier one, also with ''.
     """
     items = _row_items(ann, "grow")
-    labels = items.where(F.col("tag") == "h6").select(CAP, "row_ord", "i", "ord", F.col("ctext").alias("label"))
-    values = items.where(F.col("tag") == "p").select(CAP, "row_ord", "i", F.col("ctext").alias("value"))
     row_span = (items.where(F.col("tag") == "span").groupBy(CAP, "row_ord")
                 .agg(F.min_by("ctext", "ord").alias("row_span")))
     h6_span = (items.where(F.col("tag") == "span").groupBy(CAP, F.col("parent").alias("ord"))
                .agg(F.min_by("ctext", "end").alias("h6_span")))
-    lv = (labels.join(values, [CAP, "row_ord", "i"], "left").join(row_span, [CAP, "row_ord"], "left")
-          .join(h6_span, [CAP, "ord"], "left")
-          .withColumn("value", F.coalesce("value", F.lit(""))))
+    lv = _general_label_values(items).join(row_span, [CAP, "row_ord"], "left").join(h6_span, [CAP, "ord"], "left")
     lv = with_slugs(lv, "label", slugs=slugs).withColumn("field", general_field(F.col("slug")))
     pop_text = norm_space(F.regexp_extract("label", ":\\s*(.+)", 1))
     routed_value = (F.when(F.col("field") == "poblacion_total_estimada",

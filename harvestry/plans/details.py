@@ -176,6 +176,16 @@ def coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.coordinates(di.table_rows, di.kinds)
 
 
+def label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per capture and pane, labels given more than once with different values,
+    with the record keys: the values the later-value-wins rule overwrote."""
+    di = DetailInputs(spark, base_dir)
+    keys = di.captures.select("capture_id", "catalog_id", "id_registro")
+    return D.label_conflicts(di.ann).join(keys, "capture_id").select(
+        "capture_id", "catalog_id", "id_registro", "pane", "label", "occurrences", "first_value", "kept_value",
+        "values")
+
+
 def detail_records(di: DetailInputs) -> DataFrame:
     """Assembled detail record of every parsed capture with its validation outcome.
 

@@ -66,6 +66,58 @@ def header_pairs(els, rows):
     return {(lab, pairs[lab], first[lab]) for lab in pairs}
 
 
+def header_occurrences(els, hdr, rows):
+    """Every header pairing in the order made: positional, else nearest-row."""
+    occ, waiting = [], []
+    for row in rows:
+        labels = [norm(e["text"]) for e in els if e["tag"] == "h6" and inside(row, e)]
+        values = [norm(e["text"]) for e in els if e["tag"] == "p" and inside(row, e)]
+        if labels and values:
+            occ += [(lab, val) for lab, val in zip(labels, values) if val != ""]
+            waiting = []
+        elif labels:
+            waiting = labels
+        elif values and waiting:
+            occ += [(lab, val) for lab, val in zip(waiting, values) if val != ""]
+            waiting = []
+    if occ or hdr is None:
+        return occ
+    for e in els:
+        if e["tag"] != "h6" or not inside(hdr, e) or norm(e["text"]) == "" or e["near_mark"] < 0:
+            continue
+        mark = els[e["near_mark"]]
+        ps = [norm(x["text"]) for x in els if x["tag"] == "p" and inside(mark, x) and norm(x["text"]) != ""]
+        if ps:
+            occ.append((norm(e["text"]), ps[0]))
+    return occ
+
+
+def general_occurrences(els, gen):
+    """Each h6 of a direct row of the pane with the p at the same index ('' when none)."""
+    if gen is None:
+        return []
+    occ = []
+    rows = [d for d in els if d["tag"] == "div" and d["parent"] == gen["ord"] and "row" in classes(d)]
+    for row in rows:
+        labels = [norm(e["text"]) for e in els if e["tag"] == "h6" and inside(row, e)]
+        values = [norm(e["text"]) for e in els if e["tag"] == "p" and inside(row, e)]
+        occ += [(lab, values[i] if i < len(values) else "") for i, lab in enumerate(labels)]
+    return occ
+
+
+def conflicts(pane, occ):
+    out = set()
+    seen = {}
+    for lab, val in occ:
+        if lab != "":
+            seen.setdefault(lab, []).append(val)
+    for lab, vals in seen.items():
+        distinct = list(dict.fromkeys(vals))
+        if len(distinct) > 1:
+            out.add((pane, lab, len(vals), vals[0], vals[-1], tuple(distinct)))
+    return out
+
+
 def population(els, gen):
     found = None
     for e in els:
@@ -110,7 +162,7 @@ def table_rows(els):
 @pytest.fixture(scope="module")
 def expected():
     table = pq.read_table(f"{data_dir('sf0.01')}/detail_pages.parquet", columns=["capture_id", "http_status", "html"])
-    out = {"sections": {}, "pairs": set(), "population": {}, "tables": set()}
+    out = {"sections": {}, "pairs": set(), "population": {}, "tables": set(), "conflicts": set()}
     for cid, status, doc in zip(*(table.column(c).to_pylist() for c in ["capture_id", "http_status", "html"])):
         if status != 200 or doc is None:
             continue
@@ -119,6 +171,8 @@ def expected():
         out["sections"][cid] = (hkind, gkind, len(rows))
         out["pairs"] |= {(cid, *p) for p in header_pairs(els, rows)}
         out["tables"] |= {(cid, *r) for r in table_rows(els)}
+        out["conflicts"] |= {(cid, *c) for c in conflicts("header", header_occurrences(els, hdr, rows))}
+        out["conflicts"] |= {(cid, *c) for c in conflicts("general", general_occurrences(els, gen))}
         pop = population(els, gen)
         if pop is not None:
             out["population"][cid] = pop
@@ -145,3 +199,9 @@ def test_table_rows_match(spark, expected):
     got = {(r.capture_id, r.table_no, r.row_no, tuple(sorted(r.cells.items())))
            for r in P.table_rows(spark, data_dir("sf0.01")).collect()}
     assert got == expected["tables"]
+
+
+def test_label_conflicts_match(spark, expected):
+    got = {(r.capture_id, r.pane, r.label, r.occurrences, r.first_value, r.kept_value, tuple(r["values"]))
+           for r in P.label_conflicts(spark, data_dir("sf0.01")).collect()}
+    assert got == expected["conflicts"]

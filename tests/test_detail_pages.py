@@ -218,3 +218,40 @@ def test_capture_field_changes(spark, tmp_path):
     got = [(r.id_registro, r.field, r.captures, r.distinct_values, r.first_value, r.last_value)
            for r in P.capture_field_changes(spark, str(tmp_path)).collect()]
     assert got == [(500, "pueblo", 3, 2, "Maya Yucateco", "Maya Peninsular")]
+
+
+# Made up for the test: the header rows sit one level down (so only
+# nearest-row pairing applies), one label repeats with a new value and one with
+# the same value; the general pane repeats a label once without a value, once
+# within one row, and repeats an empty label.
+CONFLICT_PAGE = """<html><body>
+<div class="card-header"><div class="wrap">
+  <div class="box row"><h6>Municipio:</h6><p>Uno</p></div>
+  <div class="box row"><h6>Municipio:</h6><p>Dos</p></div>
+  <div class="box row"><h6>Localidad:</h6><p>Igual</p></div>
+  <div class="box row"><h6>Localidad:</h6><p>Igual</p></div>
+</div></div>
+<div id="tabDescripcion">
+  <div class="row"><h6>Nombre en lengua indígena:</h6><p>Primero</p></div>
+  <div class="row"><h6>Nombre en lengua indígena:</h6></div>
+  <div class="row"><h6></h6><p>a</p></div>
+  <div class="row"><h6></h6><p>b</p></div>
+  <div class="row"><h6>Otro:</h6><p>x</p><h6>Otro:</h6><p>y</p></div>
+</div>
+</body></html>"""
+
+
+def test_label_conflicts(spark, table_dir):
+    base = table_dir("detail_pages", [_row(1, 200, FULL_PAGE), _row(2, 200, CONFLICT_PAGE), _row(3, 200, NESTED_PAGE),
+                                      _row(4, 500, None)], SCHEMA)
+    got = sorted((r.capture_id, r.id_registro, r.pane, r.label, r.occurrences, r.first_value, r.kept_value,
+                  tuple(r["values"])) for r in P.label_conflicts(spark, base).collect())
+    assert got == [
+        (1, 101, "header", "Pueblo:", 2, "Maya", "Maya Yucateco", ("Maya", "Maya Yucateco")),
+        (2, 102, "general", "Nombre en lengua indígena:", 2, "Primero", "", ("Primero", "")),
+        (2, 102, "general", "Otro:", 2, "x", "y", ("x", "y")),
+        (2, 102, "header", "Municipio:", 2, "Uno", "Dos", ("Uno", "Dos")),
+    ]
+    # what routing kept is the later value
+    header = by_capture(P.route_header(spark, base))
+    assert header[2]["municipio"] == "Dos"
