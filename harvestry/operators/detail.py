@@ -188,8 +188,10 @@ def nearest_row_slots(ann: DataFrame, scope_col: str) -> DataFrame:
     desc = Window.partitionBy(CAP).orderBy(F.col("ord").desc()).rowsBetween(Window.unboundedPreceding, -1)
     nonempty_p = (F.col("tag") == "p") & (F.col("ctext") != "")
     nxt = F.last(F.when(nonempty_p, F.struct("ord", "ctext")), ignorenulls=True).over(desc)
-    e = ann.withColumn("_next_p", nxt)
     is_mark = F.coalesce(F.col("cls").contains("row"), F.lit(False))
+    # The window only needs the non-empty p elements and the marks: sorting
+    # those alone gives each mark the same next p as sorting every element.
+    e = ann.where(nonempty_p | is_mark).select(CAP, "ord", "end", "tag", "cls", "ctext").withColumn("_next_p", nxt)
     mark_value = F.when(is_mark & (F.col("_next_p.ord") <= F.col("end")),
                         F.struct(F.col("ord").alias("k"), F.col("_next_p.ctext").alias("v")))
     # One map per capture (mark ord -> its first non-empty p), joined back on
