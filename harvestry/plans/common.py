@@ -48,7 +48,7 @@ class ListInputs:
 
     @cached_property
     def occurrences(self) -> DataFrame:
-        return lp.item_occurrences(self.responses.where("valid"))
+        return lp.item_occurrences(self.responses)
 
     @cached_property
     def raw_items(self) -> DataFrame:

@@ -127,13 +127,18 @@ def _typed_item(x: Column) -> Column:
     )
 
 
-def item_occurrences(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def item_occurrences(resp: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of `data` of valid responses, typed.
 
-    `valid` is the output of `responses` restricted to valid rows. Columns: the
-    response key, `keep` columns, `item_no`, `id_registro`, the nine attributes,
-    `reject_reason` ('not_object', 'missing_id', 'bad_id', 'bad_number' or null)
-    and `item` (the element as VARIANT, for dead letters).
+    `resp` is the output of `responses`: only a valid response carries `data`,
+    so the generator emits rows for valid responses alone. No separate filter
+    on `valid` is applied, because Catalyst would push it below the spreading
+    exchange and parse every body twice (once for the filter, once for the
+    items).
+
+    Columns: the response key, `keep` columns, `item_no`, `id_registro`, the
+    nine attributes, `reject_reason` ('not_object', 'missing_id', 'bad_id',
+    'bad_number' or null) and `item` (the element as VARIANT, for dead letters).
 
     Typing happens inside the array (`transform`) before the rows are generated
     (`inline`): each element's map is built once, and filters on the typed
@@ -144,13 +149,12 @@ def item_occurrences(valid: DataFrame, keep: list[str] | None = None) -> DataFra
         i.cast("int").alias("item_no"), item.alias("item"),
         F.try_variant_get(item, "$", "map<string,string>").alias("m")))
     typed = F.transform(with_maps, _typed_item)
-    return valid.select(*RESPONSE_KEY, *keep, F.inline(typed))
+    return resp.select(*RESPONSE_KEY, *keep, F.inline(typed))
 
 
 def typed_items(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Accepted, typed list items of valid responses (copies not yet removed)."""
-    valid = responses(pages).where("valid")
-    return item_occurrences(valid, keep).where(F.col("reject_reason").isNull()).drop("reject_reason", "item")
+    return item_occurrences(responses(pages), keep).where(F.col("reject_reason").isNull()).drop("reject_reason", "item")
 
 
 def distinct_items(items: DataFrame) -> DataFrame:

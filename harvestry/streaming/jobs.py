@@ -84,7 +84,7 @@ def run_list_ingest_stream(spark: SparkSession, folder: str, glob: str, out: str
         try:
             bad = resp.where(~F.col("valid")).select(*lp.RESPONSE_KEY, "http_status", "reason")
             _write_batch(bad, out, "invalid_responses", batch_id)
-            occ = lp.item_occurrences(resp.where("valid"))
+            occ = lp.item_occurrences(resp)
             items = occ.where(F.col("reject_reason").isNull()).drop("reject_reason", "item")
             _write_batch(items, out, "items", batch_id)
             rej = occ.where(F.col("reject_reason").isNotNull()).select(
