@@ -186,6 +186,25 @@ def label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
         "values")
 
 
+def unrouted_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels routing keeps under `raw` instead of a typed field, per pane.
+
+    For each (pane, slug): the number of captures that carry it, the number
+    of distinct values it takes and the smallest value as an example. A
+    frequent slug here is a label the routing rules do not know yet. The
+    distinct count is planned by Spark as a two-level aggregate keyed first
+    by (pane, slug, value), so a slug found on most pages does not gather its
+    values in one task.
+    """
+    di = DetailInputs(spark, base_dir)
+    header = di.header.select(F.lit("header").alias("pane"), F.explode("raw").alias("slug", "value"))
+    general = di.routed_general.select(F.lit("general").alias("pane"), F.explode("raw").alias("slug", "value"))
+    return header.unionByName(general).groupBy("pane", "slug").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.min("value").alias("example_value"))
+
+
 def detail_records(di: DetailInputs) -> DataFrame:
     """Assembled detail record of every parsed capture with its validation outcome.
 

@@ -255,3 +255,21 @@ def test_label_conflicts(spark, table_dir):
     # what routing kept is the later value
     header = by_capture(P.route_header(spark, base))
     assert header[2]["municipio"] == "Dos"
+
+
+def test_unrouted_labels(spark, base):
+    got = sorted(tuple(r) for r in P.unrouted_labels(spark, base).collect())
+    assert ("header", "color_favorito", 1, 1, "Azul") in got
+    assert all(slug != "pueblo" for _, slug, *_ in got)   # routed labels never appear
+
+
+def test_unrouted_labels_count_raw_entries(spark, sf001):
+    want = {}
+    for pane, q in (("header", P.route_header), ("general", P.route_general)):
+        for r in q(spark, sf001).collect():
+            for slug, value in r["raw"].items():
+                want.setdefault((pane, slug), []).append(value)
+    want = {k: (len(v), len(set(v)), min(v)) for k, v in want.items()}
+    got = {(r.pane, r.slug): (r.captures, r.distinct_values, r.example_value)
+           for r in P.unrouted_labels(spark, sf001).collect()}
+    assert got == want
