@@ -1,7 +1,8 @@
 """Shared lazy inputs for the list-service plans.
 
 `ListInputs` builds each derived DataFrame once per plan (responses, typed items,
-inventory, totals, latest runs); nothing is computed until an action runs.
+inventory, totals, latest runs). Only the small per-response facts are
+materialised, when first used; everything else is computed when an action runs.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.operators import inventory as inv
+from harvestry.session import shared_dir
 from harvestry.sources import list_pages as lp
 from harvestry.sources.tables import CATALOG_PAGES, STORED_DETAILS, read_table, spread
 
@@ -43,8 +45,19 @@ class ListInputs:
 
     @cached_property
     def response_facts(self) -> DataFrame:
-        """Small per-response columns only (no body, no parsed value)."""
-        return self.responses.select(*lp.RESPONSE_KEY, "http_status", "valid", "reason", "total_items", "total_pages")
+        """Small per-response columns only (no body, no parsed value).
+
+        Materialised once in the shared checkpoint folder: several branches of
+        one plan read these facts (runs, totals, validity), and without the cut
+        each branch scans and parses every response body again, with a
+        different filter pushed into each scan so no exchange is reused. The
+        round-robin partitioning of the parsed pages is kept: a single run may
+        hold most responses, so the facts are not hashed by run.
+        """
+        shared_dir(self.spark)
+        facts = self.responses.select(*lp.RESPONSE_KEY, "http_status", "valid", "reason", "total_items",
+                                      "total_pages")
+        return facts.checkpoint(eager=True)
 
     @cached_property
     def occurrences(self) -> DataFrame:
