@@ -155,9 +155,14 @@ def positional_slots(ann: DataFrame) -> DataFrame:
                  .when((F.col("kind") == "L") & (F.col("next_kind") == "V"), F.col("next_row")))
     value_row = (F.when(F.col("kind") == "LV", F.col("row_ord"))
                  .when((F.col("kind") == "V") & (F.col("prev_kind") == "L"), F.col("row_ord")))
-    rows = rows.select(CAP, "row_ord", label_row.alias("label_row"), value_row.alias("value_row"))
-    j = items.join(rows, [CAP, "row_ord"])
-    slots = j.select(CAP, F.when(F.col("tag") == "h6", F.col("label_row")).otherwise(F.col("value_row")).alias("pair_row"),
+    # One map per capture (row -> the rows its labels and values pair with),
+    # joined back on capture_id alone: a join on (capture_id, row) would
+    # shuffle the items again instead of reading them where they are.
+    row_map = rows.groupBy(CAP).agg(F.map_from_entries(F.collect_list(F.struct(
+        "row_ord", F.struct(label_row.alias("label_row"), value_row.alias("value_row"))))).alias("_rows"))
+    j = items.join(row_map, CAP).withColumn("_r", F.element_at("_rows", F.col("row_ord")))
+    slots = j.select(CAP, F.when(F.col("tag") == "h6", F.col("_r.label_row")).otherwise(F.col("_r.value_row"))
+                     .alias("pair_row"),
                      "i", F.when(F.col("tag") == "h6", F.col("ctext")).alias("label"),
                      F.when((F.col("tag") == "p") & (F.col("ctext") != ""), F.col("ctext")).alias("value"))
     paired = (slots.where(F.col("pair_row").isNotNull())
@@ -265,13 +270,12 @@ def label_conflicts(ann: DataFrame) -> DataFrame:
     occ = header.unionByName(general).where(F.col("label") != "")
     agg = occ.groupBy(CAP, "pane", "label").agg(
         F.count("*").cast("int").alias("occurrences"),
-        F.count_distinct("value").alias("_distinct"),
         F.min_by("value", "seq").alias("first_value"),
         F.max_by("value", "seq").alias("kept_value"),
         F.array_sort(F.collect_list(F.struct("seq", "value"))).alias("_seen"))
-    return agg.where(F.col("_distinct") > 1).select(
-        CAP, "pane", "label", "occurrences", "first_value", "kept_value",
-        F.array_distinct(F.transform("_seen", lambda x: x["value"])).alias("values"))
+    values = F.array_distinct(F.transform("_seen", lambda x: x["value"]))
+    return agg.withColumn("values", values).where(F.size("values") > 1).select(
+        CAP, "pane", "label", "occurrences", "first_value", "kept_value", "values")
 
 
 def _has(s: Column, *words: str) -> Column:
@@ -326,11 +330,19 @@ def general_field(s: Column) -> Column:
 
 def _general_label_values(items: DataFrame) -> DataFrame:
     """Each h6 of a general-pane row with the p at the same index of that row
-    ('' when the row has none). Columns: capture_id, row_ord, i, ord, label, value."""
-    labels = items.where(F.col("tag") == "h6").select(CAP, "row_ord", "i", "ord", F.col("ctext").alias("label"))
-    values = items.where(F.col("tag") == "p").select(CAP, "row_ord", "i", F.col("ctext").alias("value"))
-    return (labels.join(values, [CAP, "row_ord", "i"], "left")
-            .withColumn("value", F.coalesce("value", F.lit(""))))
+    ('' when the row has none). Columns: capture_id, row_ord, i, ord, label, value.
+
+    A row holds at most one h6 and one p per index, so one aggregate keyed by
+    (capture_id, row, index) pairs them; it reads the items in their
+    capture_id partitioning, where a join on those keys would shuffle them.
+    """
+    is_h6 = F.col("tag") == "h6"
+    lv = items.where(F.col("tag").isin("h6", "p")).groupBy(CAP, "row_ord", "i").agg(
+        F.max(F.when(is_h6, F.col("ord"))).alias("ord"),
+        F.max(F.when(is_h6, F.col("ctext"))).alias("label"),
+        F.max(F.when(F.col("tag") == "p", F.col("ctext"))).alias("value"))
+    return (lv.where(F.col("ord").isNotNull())
+            .select(CAP, "row_ord", "i", "ord", "label", F.coalesce("value", F.lit("")).alias("value")))
 
 
 def route_general(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = None) -> DataFrame:
@@ -342,11 +354,17 @@ def route_general(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = No
     assignment overwrites an earlier one, also with ''.
     """
     items = _row_items(ann, "grow")
-    row_span = (items.where(F.col("tag") == "span").groupBy(CAP, "row_ord")
-                .agg(F.min_by("ctext", "ord").alias("row_span")))
-    h6_span = (items.where(F.col("tag") == "span").groupBy(CAP, F.col("parent").alias("ord"))
-               .agg(F.min_by("ctext", "end").alias("h6_span")))
-    lv = _general_label_values(items).join(row_span, [CAP, "row_ord"], "left").join(h6_span, [CAP, "ord"], "left")
+    # The first span of each row and of each h6, as one map per capture each,
+    # joined on capture_id alone to keep the items' partitioning.
+    spans = items.where(F.col("tag") == "span")
+    row_span = (spans.groupBy(CAP, "row_ord").agg(F.min_by("ctext", "ord").alias("v"))
+                .groupBy(CAP).agg(F.map_from_entries(F.collect_list(F.struct("row_ord", "v"))).alias("_row_span")))
+    h6_span = (spans.groupBy(CAP, "parent").agg(F.min_by("ctext", "end").alias("v"))
+               .groupBy(CAP).agg(F.map_from_entries(F.collect_list(F.struct("parent", "v"))).alias("_h6_span")))
+    lv = (_general_label_values(items).join(row_span, CAP, "left").join(h6_span, CAP, "left")
+          .withColumn("row_span", F.element_at("_row_span", F.col("row_ord")))
+          .withColumn("h6_span", F.element_at("_h6_span", F.col("ord")))
+          .drop("_row_span", "_h6_span"))
     lv = with_slugs(lv, "label", slugs=slugs).withColumn("field", general_field(F.col("slug")))
     pop_text = norm_space(F.regexp_extract("label", ":\\s*(.+)", 1))
     routed_value = (F.when(F.col("field") == "poblacion_total_estimada",
