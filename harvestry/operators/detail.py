@@ -444,6 +444,17 @@ def population_text(ann: DataFrame) -> DataFrame:
 # Tables
 
 
+def _per_capture_map(df: DataFrame, key: Column, value: Column, name: str) -> DataFrame:
+    """One row per capture with a map key -> value built from the rows of `df`.
+
+    `df` is keyed by capture_id first, so the grouping reuses its partitioning;
+    joining the map back on capture_id alone does too, where a join on
+    capture_id plus an element column would shuffle both sides. A map holds
+    one page's entries.
+    """
+    return df.groupBy(CAP).agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias(name))
+
+
 def table_cells(ann: DataFrame) -> DataFrame:
     """Kept data rows of every table as (capture, table, tr, i, name, value).
 
@@ -453,34 +464,47 @@ def table_cells(ann: DataFrame) -> DataFrame:
     """
     tw = Window.partitionBy(CAP).orderBy("ord")
     tables = (ann.where(F.col("tag") == "table")
-              .select(CAP, F.col("ord").alias("table_ord"), (F.row_number().over(tw) - 1).cast("int").alias("table_no"),
-                      F.col("in_general")))
+              .select(CAP, "ord", (F.row_number().over(tw) - 1).cast("int").alias("table_no"), "in_general"))
+    table_map = _per_capture_map(tables, F.col("ord"), F.struct("table_no", "in_general"), "_tables")
     span = F.struct(*_SPAN)
     parts = ann.where(F.col("tag").isin("thead", "tbody", "tr") & (F.col("near_table") >= 0))
-    shape = parts.groupBy(CAP, F.col("near_table").alias("table_ord")).agg(
+    shape = parts.groupBy(CAP, "near_table").agg(
         F.min(F.when(F.col("tag") == "thead", span)).alias("thead"),
         F.min(F.when(F.col("tag") == "tbody", span)).alias("tbody"),
         F.min(F.when(F.col("tag") == "tr", F.col("ord"))).alias("first_tr"))
+    shape_map = _per_capture_map(shape, F.col("near_table"), F.struct("thead", "tbody", "first_tr"), "_shape")
     trs = (ann.where((F.col("tag") == "tr") & (F.col("near_table") >= 0))
            .select(CAP, F.col("near_table").alias("table_ord"), "ord")
-           .join(shape, [CAP, "table_ord"]))
-    in_thead = F.coalesce(_inside(F.col("thead")), F.lit(False))
-    in_tbody = F.coalesce(_inside(F.col("tbody")), F.lit(False))
-    trs = trs.withColumn("role", F.when(F.col("tbody").isNotNull(), F.when(in_tbody, F.lit("data")))
-                         .otherwise(F.when(F.col("ord") != F.col("first_tr"), F.lit("data"))))
+           .join(shape_map, CAP)
+           .select(CAP, "table_ord", "ord", F.element_at("_shape", F.col("table_ord")).alias("s")))
+    in_thead = F.coalesce(_inside(F.col("s.thead")), F.lit(False))
+    in_tbody = F.coalesce(_inside(F.col("s.tbody")), F.lit(False))
+    is_data = F.when(F.col("s.tbody").isNotNull(), in_tbody).otherwise(F.col("ord") != F.col("s.first_tr"))
     head_tr = trs.where(in_thead).groupBy(CAP, "table_ord").agg(F.max("ord").alias("head_tr"))
+    # tr -> its table, for the header row of each table and for every data row
+    head_map = _per_capture_map(head_tr, F.col("head_tr"), F.col("table_ord"), "_head_trs")
+    data_map = _per_capture_map(trs.where(F.coalesce(is_data, F.lit(False))), F.col("ord"), F.col("table_ord"),
+                                "_data_trs")
     cw = Window.partitionBy(CAP, "near_tr").orderBy("ord")
     cells = (ann.where(F.col("tag").isin("th", "td") & (F.col("near_tr") >= 0))
              .select(CAP, F.col("near_tr").alias("tr"), (F.row_number().over(cw) - 1).cast("int").alias("i"),
                      F.coalesce("ctext", F.lit("")).alias("value")))
-    heads = (cells.join(head_tr.withColumnRenamed("head_tr", "tr"), [CAP, "tr"])
-             .select(CAP, "table_ord", "i", F.col("value").alias("header")))
-    data_tr = trs.where(F.col("role") == "data").select(CAP, "table_ord", F.col("ord").alias("tr"))
-    data = (cells.join(data_tr, [CAP, "tr"]).join(heads, [CAP, "table_ord", "i"], "left")
-            .withColumn("name", F.coalesce("header", F.concat(F.lit("columna_"), (F.col("i") + 1).cast("string")))))
+    heads = (cells.join(head_map, CAP)
+             .select(CAP, F.element_at("_head_trs", F.col("tr")).alias("table_ord"), "i", "value")
+             .where(F.col("table_ord").isNotNull()))
+    header_map = _per_capture_map(heads, F.struct("table_ord", "i"), F.col("value"), "_headers")
+    data = (cells.join(data_map, CAP).join(header_map, CAP, "left")
+            .withColumn("table_ord", F.element_at("_data_trs", F.col("tr")))
+            .where(F.col("table_ord").isNotNull())
+            .withColumn("header", F.element_at("_headers", F.struct("table_ord", "i")))
+            .withColumn("name", F.coalesce("header", F.concat(F.lit("columna_"), (F.col("i") + 1).cast("string"))))
+            .drop("_data_trs", "_headers"))
     nonempty = Window.partitionBy(CAP, "tr")
     data = data.withColumn("_any", F.max(F.col("value") != "").over(nonempty)).where("_any").drop("_any", "header")
-    return data.join(tables, [CAP, "table_ord"])
+    return (data.join(table_map, CAP)
+            .withColumn("_t", F.element_at("_tables", F.col("table_ord")))
+            .select(CAP, "table_ord", "tr", "i", "value", "name", F.col("_t.table_no").alias("table_no"),
+                    F.col("_t.in_general").alias("in_general")))
 
 
 def table_rows(cells: DataFrame) -> DataFrame:

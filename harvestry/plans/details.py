@@ -16,6 +16,8 @@ from harvestry.sources.tables import DETAIL_PAGES, read_table
 CAPTURE_COLUMNS = ["capture_id", "catalog_id", "id_registro", "run_id", "captured_at", "landed_at",
                    "http_status", "html"]
 RECORD = ["catalog_id", "id_registro"]
+# Largest label slug dictionary (rows) sent whole to every task.
+SLUG_BROADCAST_MAX_ROWS = 200_000
 
 
 class DetailInputs:
@@ -64,8 +66,17 @@ class DetailInputs:
 
     @cached_property
     def slugs(self) -> DataFrame:
-        """Label slug dictionary: every routing step joins it."""
-        return D.label_slugs(self.ann).checkpoint(eager=True)
+        """Label slug dictionary: every routing step joins it.
+
+        It holds one row per distinct label text, a vocabulary that does not
+        grow with the number of pages. Once materialised its rows are counted;
+        up to SLUG_BROADCAST_MAX_ROWS it is broadcast, so the routing joins
+        keep the element relation's capture_id partitioning instead of
+        shuffling the pairs by label. A larger dictionary is joined with a
+        shuffle.
+        """
+        d = D.label_slugs(self.ann).checkpoint(eager=True)
+        return F.broadcast(d) if d.count() <= SLUG_BROADCAST_MAX_ROWS else d
 
     @cached_property
     def header(self) -> DataFrame:
