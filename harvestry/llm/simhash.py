@@ -190,6 +190,22 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each_class(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """The documents without near-duplicates: of each class the one with the least id stays, with its own columns.
+
+    Rows without an id can't be told apart and stay. Rows that repeat an id are
+    near-duplicates too, so one of them stays.
+    """
+    found = near_duplicates(docs, shingle, max_bits)
+    gone = found.filter(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias("_gone")).distinct()
+    kept = docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    again = found.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_again"))
+    if again.isEmpty():
+        return kept
+    return kept.join(again, F.col("doc_id") == F.col("_again"), "left_anti").union(
+        kept.join(again, F.col("doc_id") == F.col("_again"), "left_semi").dropDuplicates(["doc_id"]))
+
+
 def simhash_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate class of every document."""
     return near_duplicates(read(spark, base_dir, "documents", "doc_id", "text"))
