@@ -97,7 +97,7 @@ def _blocks(ordered: DataFrame, bases: dict) -> DataFrame:
         if keys:
             yield pa.RecordBatch.from_pylist([pack(keys[0], keys, copies, units)], schema)
 
-    place = ["dims", *(F.col("cells")[k] for k in range(GRID_DIMS)), F.xxhash64("key")]
+    place = ["dims", *(F.get("cells", F.lit(k)) for k in range(GRID_DIMS)), F.xxhash64("key")]
     parts = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return ordered.repartitionByRange(parts, *place).sortWithinPartitions(*place).mapInArrow(run, BLOCK_SCHEMA)
 

@@ -10,6 +10,9 @@ from harvestry.llm.common import LAST_KEY, budget_cuts, read, saved, slice_bits,
 # Copies of each hub's target row: documents of one hub meet it in that many join keys.
 SALTS = 16
 
+# Room beyond an equal share while documents move, as others still leave; the final slots even it out.
+SLACK = 0.5
+
 
 def _mixed_key(hub: Column, own: Column) -> Column:
     """Order that keeps a hub's documents together, yet can be split inside a hub."""
@@ -26,7 +29,7 @@ def propagate(nodes: DataFrame, shards: int, rows: int, rounds: int) -> DataFram
     other members ask to move there and are let in, in hub order, until the quota
     is full. What a full shard turns away chooses anew in the next round.
     """
-    quota = rows // shards
+    quota = int(rows * (1 + SLACK) / shards)
     bits = slice_bits(rows)
     for _ in range(rounds):
         linked = nodes.filter("linked")

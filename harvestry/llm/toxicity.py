@@ -83,12 +83,13 @@ def _training(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
 
     Of near-copies one is kept, or else words that merely stand in a toxic text
     copied many times would look toxic: texts of one label count as near-copies
-    if the same of their long words hashes lowest.
+    if the same three of their long words hash lowest.
     """
     known = labels.filter(F.col("toxic").isNotNull() & ~held_out()).select(F.col("doc_id").alias("_id"), "toxic")
     chosen = known.orderBy(F.xxhash64("_id"), "_id", "toxic").limit(rows)
     long_words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{8,}"), F.lit(0))
-    mark = F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64("text"), F.lit(0))
+    lowest = F.slice(F.sort_array(F.array_distinct(F.transform(long_words, lambda w: F.xxhash64(w)))), 1, 3)
+    mark = F.when(F.size(lowest) == 3, F.xxhash64(lowest)).otherwise(F.xxhash64("text"))
     return (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"))
             .withColumn("_mark", mark).dropDuplicates(["toxic", "_mark"])
             .select("text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(2)).cast("int").alias("half")))
