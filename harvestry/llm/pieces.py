@@ -17,8 +17,8 @@ from harvestry.session import ship_package
 
 MODEL = "piece_bpe_32k.model"
 SHARPNESS = 1.5        # how much likelier a frequent piece is than a rare one; high values come close to the best segmentation
-GROUP_CHARS = 1 << 20  # text that is encoded in one go
-HELD_NODES = 1 << 20   # lattice nodes remembered between groups
+GROUP_CHARS = 1 << 18  # text that is encoded in one go
+HELD_NODES = 1 << 19   # lattice nodes remembered between groups
 
 # Pieces never cross from a word into the following blank, so each run of blanks with its word has a lattice of its own.
 _CHUNK = re.compile(r" *+[^ ]++| ++")
@@ -213,53 +213,48 @@ def encoded(docs: DataFrame, model: str, seed: int = 0) -> DataFrame:
     the same texts. Null and empty texts have no pieces. An empty table gives an
     empty result.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    pieces = spark.sparkContext.broadcast(Pieces(model))
+    ship_package(docs.sparkSession)
+    # Each worker keeps its copy, and with it the words that it has met.
+    held = docs.sparkSession.sparkContext.broadcast(Lattices(Pieces(model)))
 
     @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        lattices = Lattices(pieces.value)
-        for texts, keys in batches:
-            keys = _mix(keys.to_numpy(np.int64).view(np.uint64))
-            out: list[np.ndarray] = []
-            group: list[tuple[int, str]] = []
-            rows: list[int] = []
-
-            def settle() -> None:
-                ids, counts = _encode(group, keys[rows], lattices)
-                for row, part in zip(rows, np.split(ids.astype(np.int32), np.cumsum(counts)[:-1])):
-                    out[row] = np.concatenate([out[row], part]) if len(out[row]) else part
-                group.clear()
-                rows.clear()
-
-            chars = 0
-            for row, text in enumerate(texts):
-                out.append(np.empty(0, np.int32))
-                for part in _parts(text):
-                    group.append(part)
-                    rows.append(row)
-                    chars += len(part[1])
-                    if chars >= GROUP_CHARS:
-                        settle()
-                        chars = 0
-            if group:
-                settle()
-            yield pd.Series(out, dtype=object)
+    def encode(texts: pd.Series, keys: pd.Series) -> pd.Series:
+        keys = _mix(keys.to_numpy(np.int64).view(np.uint64))
+        out = [np.empty(0, np.int32)] * len(texts)
+        group: list[tuple[int, str]] = []
+        rows: list[int] = []
+
+        def settle() -> None:
+            ids, counts = _encode(group, keys[rows], held.value)
+            for row, part in zip(rows, np.split(ids.astype(np.int32), np.cumsum(counts)[:-1])):
+                out[row] = np.concatenate([out[row], part]) if len(out[row]) else part
+            group.clear()
+            rows.clear()
+
+        chars = 0
+        for row, text in enumerate(texts):
+            for part in _parts(text):
+                group.append(part)
+                rows.append(row)
+                chars += len(part[1])
+                if chars >= GROUP_CHARS:
+                    settle()
+                    chars = 0
+        if group:
+            settle()
+        return pd.Series(out, dtype=object)
 
     return docs.withColumn("piece_ids", encode("text", F.xxhash64(F.lit(seed), "doc_id")))
 
 
 def decoded(rows: DataFrame, model: str) -> DataFrame:
     """The rows with `decoded`, the exact text that `piece_ids` stand for; null and empty lists give an empty text."""
-    spark = rows.sparkSession
-    ship_package(spark)
-    pieces = spark.sparkContext.broadcast(Pieces(model))
+    ship_package(rows.sparkSession)
+    pieces = rows.sparkSession.sparkContext.broadcast(Pieces(model))
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([pieces.value.decode(i) for i in ids], dtype=object)
+    def decode(ids: pd.Series) -> pd.Series:
+        return pd.Series([pieces.value.decode(i) for i in ids], dtype=object)
 
     return rows.withColumn("decoded", decode("piece_ids"))
 
