@@ -68,6 +68,10 @@ class Pieces:
         self.token, self.weight = np.full(len(nodes), -1, np.int64), np.zeros(len(nodes))
         for p, (i, w) in pieces.items():
             self.token[nodes[p]], self.weight[nodes[p]] = i, w
+        self.begin = np.full(0x110000, -1, np.int32)  # the first step, by character
+        for p, n in nodes.items():
+            if len(p) == 1:
+                self.begin[ord(p)] = n
 
     def step(self, node: np.ndarray, char: np.ndarray) -> np.ndarray:
         """Next nodes of the tree, -1 where no piece goes on."""
@@ -83,9 +87,8 @@ class Pieces:
 class Lattices:
     """Piece lattices of the words met so far, with the filtered probability of each edge.
 
-    A node is a character of a word; its edges are the pieces that end there.
-    Edge k of node n covers the part of [n, n + 1) that its probability gives it,
-    so one sorted search draws the edges of many nodes together.
+    A node is a character of a word; its edges are the pieces that end there, and
+    `upto` sums their probabilities in order, so that a number below 1 picks one.
     """
 
     def __init__(self, pieces: Pieces):
@@ -95,14 +98,14 @@ class Lattices:
     def clear(self) -> None:
         self.last: dict[str, int] = {}  # a word's final node
         self.nodes = 0
-        self.upto, self.back, self.token = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.head = np.empty(0, np.int64)  # a node's first edge
+        self.upto, self.back, self.token = np.empty(0, np.float32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _edges(self, char: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """First and last character, token and weight of every piece in the words, by last character."""
         first = np.arange(len(char))
-        node, last, found = np.zeros(len(char), np.int64), first, []
+        node, last, found = self.pieces.begin[char].astype(np.int64), first, []
         while len(first):
-            node = self.pieces.step(node, char[last])
             token = self.pieces.token[node]
             if not found:  # characters without a piece: their bytes, which a negative token stands for
                 odd = np.flatnonzero((node < 0) | (token < 0))
@@ -110,7 +113,8 @@ class Lattices:
             hit = (node >= 0) & (token >= 0)
             found.append((first[hit], last[hit], token[hit], self.pieces.weight[node[hit]]))
             on = (node >= 0) & (last + 1 < end[first])
-            first, last, node = first[on], last[on] + 1, node[on]
+            first, last = first[on], last[on] + 1
+            node = self.pieces.step(node[on], char[last])
         edges = [np.concatenate(c) for c in zip(*found)]
         order = np.argsort(edges[1], kind="stable")
         return tuple(c[order] for c in edges)
@@ -125,15 +129,17 @@ class Lattices:
         total = np.zeros(len(char) + 1)  # the extra place at the end stands before every word
         before = np.where(first == start[first], -1, first - 1)
         level = last - start[last]
-        order = np.argsort(level, kind="stable")
+        order = np.argsort(level.astype(np.uint16) if size.max() < 1 << 16 else level, kind="stable")
         for edge in np.split(order, np.cumsum(np.bincount(level))[:-1]):
             at = last[edge]
             heads = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
             total[at[heads]] = np.logaddexp.reduceat(total[before[edge]] + weight[edge], heads)
+        head = np.flatnonzero(np.r_[True, last[1:] != last[:-1]])
         share = np.cumsum(np.exp(total[before] + weight - total[last]))
-        final = np.r_[last[1:] != last[:-1], True]
-        share[final] = np.round(share[final])  # the edges of each place fill it
-        self.upto = np.r_[self.upto, self.nodes + share]
+        share = (share - last).astype(np.float32)  # every earlier place adds 1
+        share[np.r_[head[1:], len(share)] - 1] = 2  # whatever is left goes to the last edge
+        self.head = np.r_[self.head, head + len(self.upto)]
+        self.upto = np.r_[self.upto, share]
         self.back = np.r_[self.back, np.where(before < 0, -1, before + self.nodes)]
         self.token = np.r_[self.token, token]
         self.last.update(zip(words, (self.nodes + ends - 1).tolist()))
@@ -152,7 +158,7 @@ class Lattices:
         at, place, steps = np.arange(len(words)), place.copy(), []
         while len(at):
             draw = _mix(key[at] + place[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)
-            edge = np.searchsorted(self.upto, node + draw * (2.0 ** -53 * (1 - 1e-7)), "right")
+            edge = self._edge(node, (draw * 2.0 ** -53).astype(np.float32))
             steps.append((at, self.token[edge]))
             origin = self.back[edge]
             place[at] -= node - origin
@@ -166,6 +172,14 @@ class Lattices:
             out[ends[at] - 1 - k] = found
         return self._with_bytes(out, counts)
 
+    def _edge(self, node: np.ndarray, draw: np.ndarray) -> np.ndarray:
+        edge = self.head[node]
+        on = np.flatnonzero(self.upto[edge] <= draw)
+        while len(on):
+            edge[on] += 1
+            on = on[self.upto[edge[on]] <= draw[on]]
+        return edge
+
     def _with_bytes(self, out: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace tokens that stand for a character by those of its bytes."""
         odd = np.flatnonzero(out < 0)
