@@ -23,10 +23,10 @@ def _mixed_key(hub: Column, own: Column) -> Column:
 def propagate(nodes: DataFrame, shards: int, rows: int, rounds: int) -> DataFrame:
     """Move linked documents towards the shard that holds most of their neighbours, within its quota.
 
-    nodes: `hub`, `own` (long hashes), `linked` (boolean) and a first `shard`.
+    nodes: `hub`, `own` and `place` (long hashes), `linked` (boolean) and a first `shard`.
     Neighbours are documents of one hub. In each round a hub picks, among shards
     with room for more linked documents, the one with most of its members; its
-    other members ask to move there and are let in, in hub order, until the quota
+    other members ask to move there and are let in, by `place`, until the quota
     is full. What a full shard turns away chooses anew in the next round.
     """
     quota = int(rows * (1 + SLACK) / shards)
@@ -52,11 +52,11 @@ def propagate(nodes: DataFrame, shards: int, rows: int, rounds: int) -> DataFram
                                          & ~F.col("shard").isin(full or [-1]), F.col("target")))
         )
         moves = asking.filter("target is not null").select(
-            F.col("target").alias("group"), _mixed_key(F.col("hub"), F.col("own")).alias("key"), F.lit(1).cast("long").alias("amount"))
+            F.col("target").alias("group"), F.col("place").alias("key"), F.lit(1).cast("long").alias("amount"))
         cuts = {r["group"]: r["cut"] for r in budget_cuts(moves, budgets, bits).collect()}  # one row per shard
         limit = F.element_at(F.create_map(*[F.lit(x) for s in range(shards) for x in (s, LAST_KEY if cuts[s] is None else cuts[s])]),
                              F.col("target"))
-        enters = F.col("target").isNotNull() & (_mixed_key(F.col("hub"), F.col("own")) <= limit - 1)
+        enters = F.col("target").isNotNull() & (F.col("place") <= limit - 1)
         nodes = asking.withColumn("shard", F.when(enters, F.col("target")).otherwise(F.col("shard"))).drop("target")
         if moves.isEmpty():
             return nodes
@@ -72,9 +72,7 @@ def _even_slots(nodes: DataFrame, shards: int, rows: int) -> DataFrame:
     inside a slice, so no task sorts a whole shard.
     """
     zone = F.when(F.col("linked"), 1).otherwise(F.when(F.col("own") < 0, 0).otherwise(2))
-    order = F.when(F.col("linked"), _mixed_key(F.col("hub"), F.col("own"))).otherwise(F.col("own"))
-    sliced = saved(nodes.withColumn("zone", zone).withColumn("order", order)
-                   .withColumn("slice", F.shiftright("order", 64 - slice_bits(rows))))
+    sliced = saved(nodes.withColumn("zone", zone).withColumn("slice", F.shiftright("place", 64 - slice_bits(rows))))
     counts = sliced.groupBy("shard", "zone", "slice").count()
     before = Window.partitionBy("shard").orderBy("zone", "slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -83,7 +81,7 @@ def _even_slots(nodes: DataFrame, shards: int, rows: int) -> DataFrame:
                                     F.lit(0)).alias("start"))
     )
     offsets = counts.withColumn("offset", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count").join(starts, "shard")
-    inside = F.row_number().over(Window.partitionBy("shard", "zone", "slice").orderBy("order", "doc_id", "text_crc32"))
+    inside = F.row_number().over(Window.partitionBy("shard", "zone", "slice").orderBy("place", "doc_id", "text_crc32"))
     base, longer = rows // shards, rows % shards
     at, edge = F.col("at"), longer * (base + 1)
     return (
@@ -107,11 +105,14 @@ def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 6) -> DataF
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("hub"), F.xxhash64(F.lit(7), "doc_id").alias("own")))
     rows = facts.count()
+    # A hub larger than a slice is ordered by its members' own hashes, which spread it over all slices.
+    small = F.col("count") <= rows >> slice_bits(rows)
     hubs = (facts.groupBy("hub").count().filter("count > 1")
-            .select("hub", F.lit(True).alias("linked"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+            .select("hub", F.lit(True).alias("linked"), small.alias("small"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     nodes = saved(
         facts.withColumn("salt", F.pmod("own", F.lit(SALTS)).cast("int")).join(hubs, ["hub", "salt"], "left").drop("salt")
         .withColumn("linked", F.coalesce("linked", F.lit(False)))
+        .withColumn("place", F.when(F.col("small"), _mixed_key(F.col("hub"), F.col("own"))).otherwise(F.col("own"))).drop("small")
         .withColumn("shard", F.pmod(F.xxhash64("own"), F.lit(shards)).cast("int")))
     return _even_slots(propagate(nodes, shards, rows, rounds), shards, rows)
 
