@@ -9,10 +9,12 @@ from math import log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from harvestry.llm.common import read, text_or_empty
+from harvestry.llm.common import read
 from harvestry.session import ship_package
 
 MODEL = "piece_bpe_32k.model"
@@ -217,48 +219,56 @@ def _encode(parts: list[tuple[int, str]], keys: np.ndarray, lattices: Lattices)
     return ids, np.bincount(of, counts, len(parts)).astype(np.int64)
 
 
-def encoded(docs: DataFrame, model: str, seed: int = 0) -> DataFrame:
+def _groups(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """Consecutive texts in groups of about `GROUP_CHARS`, with the row that each group starts at."""
+    first, chars, group = 0, 0, []
+    for text in texts:
+        group.append(text.as_py())
+        chars += len(group[-1] or "")
+        if chars >= GROUP_CHARS:
+            yield first, group
+            first, chars, group = first + len(group), 0, []
+    if group:
+        yield first, group
+
+
+def encoded(docs: DataFrame, model: str, seed: int = 0, verify: bool = False) -> DataFrame:
     """The documents with `piece_ids`, one sampled segmentation of each whole text.
 
     docs: `doc_id`, `text`; all columns are returned. model: path of a
     SentencePiece model with byte fallback, read on the driver and sent to the
     executors. The sample depends on id, text and seed alone, so reruns agree and
     repeated rows get the same pieces; another seed gives other segmentations of
-    the same texts. Null and empty texts have no pieces. An empty table gives an
+    the same texts. With `verify`, `restored` says whether the pieces decode to
+    the very text. Null and empty texts have no pieces. An empty table gives an
     empty result.
     """
     ship_package(docs.sparkSession)
-    # Each worker keeps its copy, and with it the words that it has met.
-    held = docs.sparkSession.sparkContext.broadcast(Lattices(Pieces(model)))
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series, keys: pd.Series) -> pd.Series:
-        keys = _mix(keys.to_numpy(np.int64).view(np.uint64))
-        out = [np.empty(0, np.int32)] * len(texts)
-        group: list[tuple[int, str]] = []
-        rows: list[int] = []
-
-        def settle() -> None:
-            ids, counts = _encode(group, keys[rows], held.value)
-            for row, part in zip(rows, np.split(ids.astype(np.int32), np.cumsum(counts)[:-1])):
-                out[row] = np.concatenate([out[row], part]) if len(out[row]) else part
-            group.clear()
-            rows.clear()
-
-        chars = 0
-        for row, text in enumerate(texts):
-            for part in _parts(text):
-                group.append(part)
-                rows.append(row)
-                chars += len(part[1])
-                if chars >= GROUP_CHARS:
-                    settle()
-                    chars = 0
-        if group:
-            settle()
-        return pd.Series(out, dtype=object)
-
-    return docs.withColumn("piece_ids", encode("text", F.xxhash64(F.lit(seed), "doc_id")))
+    held = docs.sparkSession.sparkContext.broadcast(Pieces(model))
+    added = [StructField("piece_ids", ArrayType(IntegerType()))] + [StructField("restored", BooleanType())] * verify
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattices = Lattices(held.value)
+        for batch in batches:
+            keys = _mix(batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
+            for first, texts in _groups(batch.column("text")):
+                ids, counts = [np.empty(0, np.int32)], np.zeros(len(texts) + 1, np.int32)
+                parts = [(row, part) for row, text in enumerate(texts) for part in _parts(text)]
+                # A very long text comes in parts of its own, one at a time.
+                for run_parts in ([parts] if len(parts) <= len(texts) else [[p] for p in parts]):
+                    rows = [row for row, _ in run_parts]
+                    if rows:
+                        found, size = _encode([part for _, part in run_parts], keys[[first + r for r in rows]], lattices)
+                        ids.append(found.astype(np.int32))
+                        np.add.at(counts, [r + 1 for r in rows], size.astype(np.int32))
+                ids, ends = np.concatenate(ids), np.cumsum(counts, dtype=np.int32)
+                columns = batch.slice(first, len(texts)).columns[:-1] + [pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))]
+                if verify:
+                    columns.append(pa.array([held.value.decode(ids[i:j]) == (t or "") for i, j, t in zip(ends, ends[1:], texts)]))
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], *(f.name for f in added)])
+
+    keyed = docs.select("*", F.xxhash64(F.lit(seed), "doc_id").alias("_row_key"))
+    return keyed.mapInArrow(run, StructType([*docs.schema.fields, *added]))
 
 
 def decoded(rows: DataFrame, model: str) -> DataFrame:
@@ -279,6 +289,5 @@ def model_path() -> str:
 
 def pieces_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the very text."""
-    both = decoded(encoded(read(spark, base_dir, "documents", "doc_id", "text"), model_path()), model_path())
-    return both.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                       (F.col("decoded") == text_or_empty()).alias("restored"))
+    found = encoded(read(spark, base_dir, "documents", "doc_id", "text"), model_path(), verify=True)
+    return found.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")

@@ -25,6 +25,7 @@ def test_round_trip_and_reruns(spark):
     assert all(r["piece_ids"] == again[r["doc_id"]] for r in back)
     other = {r["doc_id"]: r["piece_ids"] for r in pieces.encoded(docs, pieces.model_path(), seed=1).collect()}
     assert other != again
+    assert all(r["restored"] for r in pieces.encoded(docs, pieces.model_path(), verify=True).collect())
     assert pieces.decoded(pieces.encoded(frame(spark, []), pieces.model_path()), pieces.model_path()).count() == 0
 
 
