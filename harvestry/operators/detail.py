@@ -27,6 +27,9 @@ GENERAL_TEXT_FIELDS = ["nombre_lengua_indigena", "significado_nombres", "pueblos
 GENERAL_FIELDS = GENERAL_TEXT_FIELDS + ["poblacion_total_estimada", "asociacion_regional"]
 TABLE_KINDS = ["tipo_comunidad", "localidad_sede", "asentamientos_cantidad", "listado_asentamientos"]
 
+# All Unicode white space, with the four ASCII separators.
+WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
 _SPAN = ["ord", "end"]
 
 
@@ -44,8 +47,7 @@ def _inside(span: Column) -> Column:
 
 def trimmed_length(html: Column) -> Column:
     """Length of the page with leading and trailing white space removed."""
-    ws = "[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{2007}\\x{202f}]+"
-    return F.length(F.regexp_replace(html, "(?U)^" + ws + "|" + ws + "$", ""))
+    return F.length(F.btrim(html, F.lit(WHITE_SPACE)))
 
 
 def usable(status_col: Column, html: Column) -> Column:
@@ -315,7 +317,7 @@ def _fold_map(entries: Column, key: str, value: str) -> Column:
     """map of key -> value from (pos, key, value) entries; later pos wins."""
     ordered = F.array_sort(F.coalesce(entries, F.array()))
     return F.map_from_entries(F.transform(
-        F.filter(ordered, lambda x, i: ~F.exists(F.slice(ordered, i + 2, 1_000_000), lambda y: y[key] == x[key])),
+        F.filter(ordered, lambda x, i: ~F.exists(F.slice(ordered, i + 2, F.size(ordered)), lambda y: y[key] == x[key])),
         lambda x: F.struct(x[key], x[value])))
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from harvestry.functions.json import read_json, read_json_object
 from harvestry.functions.text import digits_to_int
 from harvestry.operators import detail as D
 from harvestry.sources.tables import DETAIL_PAGES, META_ENTRIES, STORED_DETAILS, read_table
@@ -84,8 +85,7 @@ def stored_values(spark: SparkSession, base_dir: str) -> DataFrame:
                                                       "general_json"])
 
     def obj(c):
-        v = F.try_parse_json(c)
-        return F.when(F.ltrim(F.col(c), F.lit(" \t\r\n")).startswith("{"), v)
+        return read_json_object(F.col(c))
 
     return sd.withColumn("h", obj("header_json")).withColumn("g", obj("general_json"))
 
@@ -128,9 +128,9 @@ def meta_latest(meta: DataFrame) -> DataFrame:
 def meta_get(spark: SparkSession, base_dir: str) -> DataFrame:
     meta = read_table(spark, base_dir, META_ENTRIES, ["entry_id", "catalog_id", "k", "v", "set_at"])
     latest = meta_latest(meta)
-    parsed = F.try_parse_json("v")
+    parsed = read_json(F.col("v"))
     # Compact rendering that keeps key order: white space outside string literals removed.
-    compact = F.regexp_replace(F.trim(F.col("v")), '("(?:[^"\\\\]|\\\\.)*")|\\s+', "$1")
+    compact = F.regexp_replace(F.trim(F.col("v")), '("(?:[^"\\\\]++|\\\\.)*+")|\\s++', "$1")
     return latest.select("catalog_id", "k", F.when(parsed.isNotNull(), compact).alias("value"),
                          parsed.isNotNull().alias("readable"), "set_at", "entries")
 
@@ -138,7 +138,7 @@ def meta_get(spark: SparkSession, base_dir: str) -> DataFrame:
 def last_completed_page(spark: SparkSession, base_dir: str) -> DataFrame:
     meta = read_table(spark, base_dir, META_ENTRIES, ["entry_id", "catalog_id", "k", "v", "set_at"])
     latest = meta_latest(meta.where(F.col("k") == "last_completed_page"))
-    parsed = F.try_parse_json("v")
+    parsed = read_json(F.col("v"))
     page = F.when(F.schema_of_variant(parsed) == "BIGINT", F.try_variant_get(parsed, "$", "int"))
     return latest.select("catalog_id", page.alias("page"), "set_at")
 

@@ -23,10 +23,11 @@ SLUG_BROADCAST_MAX_ROWS = 200_000
 class DetailInputs:
     """Lazily built inputs shared by the detail plans of one query."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, only_ok_transport: bool = True):
+    def __init__(self, spark: SparkSession, base_dir: str, only_ok_transport: bool = True, only_usable: bool = False):
         self.spark = spark
         self.base_dir = base_dir
         self.only_ok_transport = only_ok_transport
+        self.only_usable = only_usable
 
     @cached_property
     def captures(self) -> DataFrame:
@@ -37,6 +38,8 @@ class DetailInputs:
         c = self.captures.where(F.col("html").isNotNull())
         if self.only_ok_transport:
             c = c.where(F.col("http_status") == 200)
+        if self.only_usable:
+            c = c.where(D.usable(F.col("http_status"), F.col("html")))
         return c.select("capture_id", "html")
 
     @cached_property
@@ -263,11 +266,12 @@ GENERAL_JSON_TEXT = D.GENERAL_FIELDS + ["latitud_sede", "longitud_sede", "altitu
 
 def _object_json(fixed: list[str], lists: list[str], raw_col: str) -> F.Column:
     """Compact JSON object: fixed text keys (a raw value of the same key replaces
-    the fixed one in place), then list keys, then the remaining raw keys."""
+    the fixed one in place), then list keys, then the remaining raw keys. A raw
+    value also replaces a list of the same key."""
     raw = F.coalesce(F.col(raw_col), F.create_map().cast("map<string,string>"))
     fixed_cols = [F.coalesce(F.element_at(raw, F.lit(c)), F.col(c)).alias(c) for c in fixed]
-    base = F.to_json(F.struct(*fixed_cols, *[F.col(c) for c in lists]))
-    taken = F.array(*[F.lit(c) for c in fixed + lists])
+    base = F.to_json(F.struct(*fixed_cols, *[F.when(~F.map_contains_key(raw, F.lit(c)), F.col(c)).alias(c) for c in lists]))
+    taken = F.array(*[F.lit(c) for c in fixed])
     extra = F.map_filter(raw, lambda k, v: ~F.array_contains(taken, k))
     extra_json = F.to_json(extra)
     return F.when(F.size(extra) == 0, base).otherwise(
@@ -277,7 +281,7 @@ def _object_json(fixed: list[str], lists: list[str], raw_col: str) -> F.Column:
 
 def detail_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detail record of every usable, valid capture, as stored: header and general objects as JSON."""
-    di = DetailInputs(spark, base_dir)
+    di = DetailInputs(spark, base_dir, only_usable=True)
     rec = detail_records(di).where(F.col("status") == "ok")
     caps = di.captures.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at")
     out = rec.join(caps, "capture_id")

@@ -1,7 +1,7 @@
 """List-service responses: envelope validation, item explode and typing.
 
 A response is one row of the page log (`catalog_pages`). Its body is parsed once
-with `try_parse_json` into a VARIANT (strict JSON, null when unreadable); every
+with `read_json` into a VARIANT (strict JSON, null when unreadable); every
 check and every item field is then a JVM-side expression on that value.
 
 Outputs:
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestry.functions.json import read_json
+
 # Key of a logged response; rows equal on it are copies of one response.
 RESPONSE_KEY = ["catalog_id", "run_id", "pass_no", "page_no", "fetched_at"]
 ITEM_KEY = RESPONSE_KEY + ["item_no"]
@@ -69,7 +71,7 @@ def responses(pages: DataFrame) -> DataFrame:
     array), `valid` and `reason` ('transport', 'not_json', 'not_success',
     'data_not_list', or null when valid), `total_items`, `total_pages`.
     """
-    env = F.try_parse_json(F.col("body"))
+    env = read_json(F.col("body"))
     parsed = pages.withColumn("env", env)
     success = F.variant_get(F.col("env"), "$.success", "variant")
     data = F.try_variant_get(F.col("env"), "$.data", "array<variant>")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from harvestry.functions.json import keep_last_of_repeated_keys
 from harvestry.session import table_path
 
 CATALOG_PAGES = "catalog_pages"
@@ -19,6 +20,7 @@ META_ENTRIES = "meta_entries"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    keep_last_of_repeated_keys(spark)
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
 

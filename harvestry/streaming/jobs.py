@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harvestry.functions.json import keep_last_of_repeated_keys
 from harvestry.operators import detail as D
 from harvestry.session import shared_dir
 from harvestry.sources import list_pages as lp
@@ -40,6 +41,7 @@ CAPTURE_SCHEMA = T.StructType([
 def file_stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
     """Parquet files of `folder` matching `glob`, read as a stream."""
+    keep_last_of_repeated_keys(spark)
     r = spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", glob)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
@@ -52,7 +54,8 @@ def _write_batch(df: DataFrame, out: str, table: str, batch_id: int) -> None:
 
 def _read_batches(spark: SparkSession, out: str, table: str, schema: T.StructType) -> DataFrame:
     path = os.path.join(out, table)
-    if not os.path.isdir(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs", "dbfs:")):
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not there.getFileSystem(spark._jsc.hadoopConfiguration()).exists(there):
         return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())]))
     return spark.read.parquet(path)
 
@@ -119,7 +122,8 @@ def run_capture_intake_stream(spark: SparkSession, folder: str, glob: str, out:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = D.usable(F.col("http_status"), F.col("html"))
-        b = batch.withColumn("_ok", ok).drop("html")
+        failed = (F.col("http_status") != 200) | F.col("html").isNull()
+        b = batch.withColumn("_ok", F.coalesce(ok, F.lit(False))).withColumn("_transport", failed).drop("html")
         b.persist()
         try:
             part = b.where("_ok").groupBy("catalog_id", "id_registro").agg(
@@ -129,7 +133,7 @@ def run_capture_intake_stream(spark: SparkSession, folder: str, glob: str, out:
             dead = b.where(~F.col("_ok")).select(
                 F.lit("detail").alias("source"), "catalog_id", "run_id", "id_registro",
                 F.concat(F.lit("capture "), F.col("capture_id").cast("string")).alias("reference"),
-                F.when(F.col("http_status") != 200, F.lit("transport")).otherwise(F.lit("too_short")).alias("phase"),
+                F.when(F.col("_transport"), F.lit("transport")).otherwise(F.lit("too_short")).alias("phase"),
                 F.col("captured_at").alias("created_at"))
             _write_batch(dead, out, "dead_letters", batch_id)
         finally:
