@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from harvestry.llm.common import LAST_KEY, WORD, budget_cuts, read, saved, slice_bits, text_or_empty
 
 MIX_SEED = 20
+BROADCAST_SOURCES = 50_000  # up to so many rows, one per source, are sent to every task instead of shuffling documents by source
 
 
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def _per_source(rows: DataFrame) -> DataFrame:
+    """The one-row-per-source side of a join, broadcast if it is known to be small."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_SOURCES else rows
+
+
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     return docs.select("doc_id", "source", word_count(text_or_empty()).alias("size"), _order_key(seed))
 
@@ -57,7 +63,7 @@ def mix_plan(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats
     per_source = saved(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")),
         weights, max_repeats))
-    rows = sized.join(per_source.select("group", F.col("source").alias("_s")), F.col("source").eqNullSafe(F.col("_s")))
+    rows = sized.join(_per_source(per_source.select("group", F.col("source").alias("_s"))), F.col("source").eqNullSafe(F.col("_s")))
     plan = per_source.withColumn(
         "passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long"))
     budgets = plan.select("group", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long").alias("budget"))
@@ -66,7 +72,7 @@ def mix_plan(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    return rows.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    return rows.join(_per_source(plan.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
 def _partial(size: str) -> Column:
@@ -106,7 +112,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_r
     at_cut = (key == F.col("_plan.cut")) & (2 * F.col("_plan.left") >= F.col("_plan.tied"))
     copies = F.col("_plan.passes") + ((key < F.col("_plan.cut")) | at_cut).cast("long")
     return (
-        docs.join(held, F.col("source").eqNullSafe(F.col("_plan.source")))
+        docs.join(_per_source(held), F.col("source").eqNullSafe(F.col("_plan.source")))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
         .select(*docs.columns)
     )
