@@ -1,13 +1,13 @@
 """Text rules shared by every extraction step, as Column -> Column functions.
 
 All of them run inside the JVM except the label slug, whose Unicode compatibility
-decomposition has no Spark built-in; it is applied to the distinct set of labels
-(see `slug_dictionary`) rather than to every row.
+decomposition has no Spark built-in: `with_slugs` computes it in Arrow batches.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,7 @@ def digits_to_int(col: Column | str) -> Column:
     return F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
 
 
+@lru_cache(maxsize=100_000)  # labels repeat from page to page
 def slug_text(s: str | None) -> str:
     """Label slug: collapse white space, lower-case, NFKD, drop combining marks,
     runs of characters other than a-z/0-9 become '_', strip '_', '' -> 'campo'."""
@@ -59,26 +60,23 @@ def slug_text(s: str | None) -> str:
 
 @F.pandas_udf(T.StringType())
 def slug(labels: pd.Series) -> pd.Series:
-    """Vectorised label slug (see `slug_text`)."""
-    return labels.map(slug_text)
+    """Vectorised label slug (see `slug_text`); null stays null."""
+    return labels.map(slug_text, na_action="ignore")
 
 
-def slug_dictionary(labels: DataFrame, label_col: str = "label") -> DataFrame:
-    """Map each distinct label to its slug.
+def with_slugs(df: DataFrame, col: str, out: str = "slug") -> DataFrame:
+    """Add the slug of text column `col`, in place: no join and no shuffle by a few hot labels."""
+    ship_package(df.sparkSession)
+    return df.withColumn(out, slug(F.col(col)))
 
-    Labels repeat across millions of pages but their distinct set is small, so
-    the Python step runs once per distinct label; callers join the result back
-    (a shuffle join; AQE turns it into a broadcast when the dictionary is small).
-    """
-    ship_package(labels.sparkSession)
-    distinct = labels.select(F.col(label_col).alias("label")).where(F.col("label").isNotNull()).distinct()
-    return distinct.select("label", slug(F.col("label")).alias("slug"))
+
+def slug_dictionary(labels: DataFrame, label_col: str = "label") -> DataFrame:
+    """Map each distinct label to its slug."""
+    return with_slugs(labels.select(F.col(label_col).alias("label")).where(F.col("label").isNotNull()).distinct(), "label")
 
 
 def slug_ascii(col: Column | str) -> Column:
-    """JVM-side slug for labels that are already known to need no decomposition
-    beyond Latin accents. Used only where the label set is fixed and small
-    (routing rules compare slugs of the rule words, which are plain ASCII)."""
+    """JVM-side slug for labels that need no decomposition beyond Latin accents."""
     c = F.lower(norm_space(col))
     c = F.translate(c, "áàäâãéèëêíìïîóòöôõúùüûñç", "aaaaaeeeeiiiiooooouuuunc")
     c = F.regexp_replace(F.regexp_replace(c, "[^a-z0-9]+", "_"), "^_+|_+$", "")

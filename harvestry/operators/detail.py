@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestry.functions.text import norm_space, slug_dictionary
+from harvestry.functions.text import norm_space, with_slugs
 
 CAP = "capture_id"
 MIN_HTML_CHARS = 100
@@ -226,27 +226,6 @@ def header_pair_set(ann: DataFrame) -> DataFrame:
     return both.where(F.col("_src") == F.col("_best")).drop("_src", "_best")
 
 
-def with_slugs(df: DataFrame, col: str, out: str = "slug", slugs: DataFrame | None = None) -> DataFrame:
-    """Attach the slug of `col` through a (label, slug) dictionary.
-
-    `slugs` is a dictionary that covers every value of `col` (see
-    `label_slugs`); without one, it is derived from the distinct values of
-    `col`, which re-evaluates the plan of `df` once more.
-    """
-    d = slugs if slugs is not None else slug_dictionary(df.select(F.col(col).alias("label")))
-    return df.join(d.withColumnRenamed("label", col).withColumnRenamed("slug", out), col, "left")
-
-
-def label_slugs(ann: DataFrame) -> DataFrame:
-    """Slug dictionary of every distinct h6 text of the annotated elements.
-
-    Every label that pairing and routing see is an h6 text, so one dictionary
-    serves the header, the general pane and the late fill. Its size is the
-    number of distinct label texts, not the number of pages.
-    """
-    return slug_dictionary(ann.where(F.col("tag") == "h6").select(F.coalesce("ctext", F.lit("")).alias("label")))
-
-
 def label_conflicts(ann: DataFrame) -> DataFrame:
     """Labels paired more than once with different values in one pane of a capture.
 
@@ -299,9 +278,9 @@ def header_field(s: Column) -> Column:
             .when(_has(s, "unidad", "administrativa"), F.lit("unidad_administrativa")))
 
 
-def route_header(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = None) -> DataFrame:
+def route_header(ann: DataFrame, facts: DataFrame) -> DataFrame:
     """Header pairs routed to the eight header fields; unknown labels kept by slug."""
-    pairs = with_slugs(header_pair_set(ann), "label", slugs=slugs)
+    pairs = with_slugs(header_pair_set(ann), "label")
     routed = pairs.withColumn("field", header_field(F.col("slug")))
     agg = routed.groupBy(CAP).agg(
         *[F.max_by(F.when(F.col("field") == f, F.col("value")), F.when(F.col("field") == f, F.col("pos"))).alias(f)
@@ -347,7 +326,7 @@ def _general_label_values(items: DataFrame) -> DataFrame:
             .select(CAP, "row_ord", "i", "ord", "label", F.coalesce("value", F.lit("")).alias("value")))
 
 
-def route_general(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = None) -> DataFrame:
+def route_general(ann: DataFrame, facts: DataFrame) -> DataFrame:
     """General-pane rows routed to the general fields, population and association.
 
     Assignments happen in row order; within a row, label routing first, then the
@@ -358,16 +337,19 @@ def route_general(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = No
     items = _row_items(ann, "grow")
     # The first span of each row and of each h6, as one map per capture each,
     # joined on capture_id alone to keep the items' partitioning.
-    spans = items.where(F.col("tag") == "span")
+    last_h6 = F.last(F.when(F.col("tag") == "h6", F.struct(*_SPAN)), ignorenulls=True).over(
+        Window.partitionBy(CAP, "row_ord").orderBy("ord").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spans = items.withColumn("_h6", last_h6).where(F.col("tag") == "span")
     row_span = (spans.groupBy(CAP, "row_ord").agg(F.min_by("ctext", "ord").alias("v"))
                 .groupBy(CAP).agg(F.map_from_entries(F.collect_list(F.struct("row_ord", "v"))).alias("_row_span")))
-    h6_span = (spans.groupBy(CAP, "parent").agg(F.min_by("ctext", "end").alias("v"))
-               .groupBy(CAP).agg(F.map_from_entries(F.collect_list(F.struct("parent", "v"))).alias("_h6_span")))
+    h6_span = (spans.where(_inside(F.col("_h6"))).groupBy(CAP, F.col("_h6.ord").alias("h6"))
+               .agg(F.min_by("ctext", "ord").alias("v"))
+               .groupBy(CAP).agg(F.map_from_entries(F.collect_list(F.struct("h6", "v"))).alias("_h6_span")))
     lv = (_general_label_values(items).join(row_span, CAP, "left").join(h6_span, CAP, "left")
           .withColumn("row_span", F.element_at("_row_span", F.col("row_ord")))
           .withColumn("h6_span", F.element_at("_h6_span", F.col("ord")))
           .drop("_row_span", "_h6_span"))
-    lv = with_slugs(lv, "label", slugs=slugs).withColumn("field", general_field(F.col("slug")))
+    lv = with_slugs(lv, "label").withColumn("field", general_field(F.col("slug")))
     pop_text = norm_space(F.regexp_extract("label", ":\\s*(.+)", 1))
     routed_value = (F.when(F.col("field") == "poblacion_total_estimada",
                            F.when(F.col("label").rlike(":\\s*(.+)"), pop_text))
@@ -402,35 +384,31 @@ def route_general(ann: DataFrame, facts: DataFrame, slugs: DataFrame | None = No
                       _fold_map(F.col("_raw"), "slug", "value").alias("raw"))
 
 
-def late_fill(ann: DataFrame, general: DataFrame, slugs: DataFrame | None = None) -> DataFrame:
+def late_fill(ann: DataFrame, general: DataFrame) -> DataFrame:
     """Fill still-empty general text fields from nearest-row pairs of the pane.
 
     Pairs are taken in first-seen order; a pair goes to the first rule that fits
-    its label and whose field is still empty after routing; per field the first
-    such pair wins.
+    its label and whose field is still empty by then, so a label that fits two
+    rules can fill the second field once the first one has a value.
     """
-    pairs = with_slugs(nearest_row_pairs(ann, "in_general"), "label", slugs=slugs)
-    g = general.select(CAP, *GENERAL_TEXT_FIELDS)
-    p = pairs.join(g, CAP)
-    s = F.col("slug")
-    rules = [
-        ("nombre_lengua_indigena", _has(s, "nombre", "lengua", "indigena")),
-        ("significado_nombres", _has(s, "significado", "nombre")),
-        ("pueblos_conforman", _has(s, "pueblos", "conforman")),
-        ("autodenominacion_pueblo", s.contains("autodenominacion")),
-    ]
-    target = None
-    for f, cond in rules:
-        hit = cond & (F.col(f) == "")
-        target = F.when(hit, F.lit(f)) if target is None else target.when(hit, F.lit(f))
-    p = p.withColumn("target", target).where(F.col("target").isNotNull())
-    fills = p.groupBy(CAP).agg(*[F.min_by(F.when(F.col("target") == f, F.col("value")),
-                                          F.when(F.col("target") == f, F.col("pos"))).alias("_f_" + f)
-                                 for f in GENERAL_TEXT_FIELDS])
-    out = general.join(fills, CAP, "left")
-    for f in GENERAL_TEXT_FIELDS:
-        out = out.withColumn(f, F.when(F.col(f) == "", F.coalesce(F.col("_f_" + f), F.lit(""))).otherwise(F.col(f)))
-    return out.drop(*["_f_" + f for f in GENERAL_TEXT_FIELDS])
+    pairs = with_slugs(nearest_row_pairs(ann, "in_general"), "label").groupBy(CAP).agg(
+        F.array_sort(F.collect_list(F.struct("pos", "slug", "value"))).alias("_pairs"))
+
+    def fill(fields: Column, pair: Column) -> Column:
+        s = pair["slug"]
+        fits = {
+            "nombre_lengua_indigena": _has(s, "nombre", "lengua", "indigena"),
+            "significado_nombres": _has(s, "significado", "nombre"),
+            "pueblos_conforman": _has(s, "pueblos", "conforman"),
+            "autodenominacion_pueblo": s.contains("autodenominacion"),
+        }
+        target = F.coalesce(*[F.when(fits[f] & (fields[f] == ""), F.lit(f)) for f in GENERAL_TEXT_FIELDS], F.lit(""))
+        return F.struct(*[F.when(target == f, pair["value"]).otherwise(fields[f]).alias(f) for f in GENERAL_TEXT_FIELDS])
+
+    filled = F.aggregate("_pairs", F.struct(*GENERAL_TEXT_FIELDS), fill)
+    out = general.join(pairs, CAP, "left").withColumn(
+        "_filled", F.when(F.col("_pairs").isNull(), F.struct(*GENERAL_TEXT_FIELDS)).otherwise(filled))
+    return out.withColumns({f: F.col("_filled")[f] for f in GENERAL_TEXT_FIELDS}).drop("_pairs", "_filled")
 
 
 def population_text(ann: DataFrame) -> DataFrame:
@@ -457,17 +435,11 @@ def _per_capture_map(df: DataFrame, key: Column, value: Column, name: str) -> Da
     return df.groupBy(CAP).agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias(name))
 
 
-def table_cells(ann: DataFrame) -> DataFrame:
-    """Kept data rows of every table as (capture, table, tr, i, name, value).
+def _table_trs(ann: DataFrame) -> DataFrame:
+    """Every tr inside a table: capture_id, table_ord, ord, in_thead, is_data.
 
-    Headers are the th/td of the last tr of the table's first thead; data rows
-    are the tr of its first tbody, else every tr but the first. Cell i is named
-    by header i when there is one (even ''), else 'columna_<i+1>'.
+    Data rows are the tr of the table's first tbody, else every tr but the first.
     """
-    tw = Window.partitionBy(CAP).orderBy("ord")
-    tables = (ann.where(F.col("tag") == "table")
-              .select(CAP, "ord", (F.row_number().over(tw) - 1).cast("int").alias("table_no"), "in_general"))
-    table_map = _per_capture_map(tables, F.col("ord"), F.struct("table_no", "in_general"), "_tables")
     span = F.struct(*_SPAN)
     parts = ann.where(F.col("tag").isin("thead", "tbody", "tr") & (F.col("near_table") >= 0))
     shape = parts.groupBy(CAP, "near_table").agg(
@@ -479,23 +451,41 @@ def table_cells(ann: DataFrame) -> DataFrame:
            .select(CAP, F.col("near_table").alias("table_ord"), "ord")
            .join(shape_map, CAP)
            .select(CAP, "table_ord", "ord", F.element_at("_shape", F.col("table_ord")).alias("s")))
-    in_thead = F.coalesce(_inside(F.col("s.thead")), F.lit(False))
     in_tbody = F.coalesce(_inside(F.col("s.tbody")), F.lit(False))
     is_data = F.when(F.col("s.tbody").isNotNull(), in_tbody).otherwise(F.col("ord") != F.col("s.first_tr"))
-    head_tr = trs.where(in_thead).groupBy(CAP, "table_ord").agg(F.max("ord").alias("head_tr"))
-    # tr -> its table, for the header row of each table and for every data row
-    head_map = _per_capture_map(head_tr, F.col("head_tr"), F.col("table_ord"), "_head_trs")
-    data_map = _per_capture_map(trs.where(F.coalesce(is_data, F.lit(False))), F.col("ord"), F.col("table_ord"),
-                                "_data_trs")
+    return trs.select(CAP, "table_ord", "ord", F.coalesce(_inside(F.col("s.thead")), F.lit(False)).alias("in_thead"),
+                      F.coalesce(is_data, F.lit(False)).alias("is_data"))
+
+
+def _row_cells(ann: DataFrame) -> DataFrame:
+    """Every th/td with its tr and its 0-based index in it."""
     cw = Window.partitionBy(CAP, "near_tr").orderBy("ord")
-    cells = (ann.where(F.col("tag").isin("th", "td") & (F.col("near_tr") >= 0))
-             .select(CAP, F.col("near_tr").alias("tr"), (F.row_number().over(cw) - 1).cast("int").alias("i"),
-                     F.coalesce("ctext", F.lit("")).alias("value")))
-    heads = (cells.join(head_map, CAP)
-             .select(CAP, F.element_at("_head_trs", F.col("tr")).alias("table_ord"), "i", "value")
-             .where(F.col("table_ord").isNotNull()))
-    header_map = _per_capture_map(heads, F.struct("table_ord", "i"), F.col("value"), "_headers")
-    data = (cells.join(data_map, CAP).join(header_map, CAP, "left")
+    return (ann.where(F.col("tag").isin("th", "td") & (F.col("near_tr") >= 0))
+            .select(CAP, F.col("near_tr").alias("tr"), (F.row_number().over(cw) - 1).cast("int").alias("i"),
+                    F.coalesce("ctext", F.lit("")).alias("value")))
+
+
+def header_cells(ann: DataFrame) -> DataFrame:
+    """Headers of every table, the cells of the last tr of its first thead: capture_id, table_ord, i, value."""
+    head_tr = _table_trs(ann).where("in_thead").groupBy(CAP, "table_ord").agg(F.max("ord").alias("head_tr"))
+    head_map = _per_capture_map(head_tr, F.col("head_tr"), F.col("table_ord"), "_head_trs")
+    return (_row_cells(ann).join(head_map, CAP)
+            .select(CAP, F.element_at("_head_trs", F.col("tr")).alias("table_ord"), "i", "value")
+            .where(F.col("table_ord").isNotNull()))
+
+
+def table_cells(ann: DataFrame) -> DataFrame:
+    """Kept data rows of every table as (capture, table, tr, i, name, value).
+
+    Cell i is named by header i when there is one (even ''), else 'columna_<i+1>'.
+    """
+    tw = Window.partitionBy(CAP).orderBy("ord")
+    tables = (ann.where(F.col("tag") == "table")
+              .select(CAP, "ord", (F.row_number().over(tw) - 1).cast("int").alias("table_no"), "in_general"))
+    table_map = _per_capture_map(tables, F.col("ord"), F.struct("table_no", "in_general"), "_tables")
+    data_map = _per_capture_map(_table_trs(ann).where("is_data"), F.col("ord"), F.col("table_ord"), "_data_trs")
+    header_map = _per_capture_map(header_cells(ann), F.struct("table_ord", "i"), F.col("value"), "_headers")
+    data = (_row_cells(ann).join(data_map, CAP).join(header_map, CAP, "left")
             .withColumn("table_ord", F.element_at("_data_trs", F.col("tr")))
             .where(F.col("table_ord").isNotNull())
             .withColumn("header", F.element_at("_headers", F.struct("table_ord", "i")))
@@ -520,21 +510,19 @@ def table_rows(cells: DataFrame) -> DataFrame:
     return rows.withColumn("row_no", (F.row_number().over(w) - 1).cast("int"))
 
 
-def table_headers(ann: DataFrame, cells: DataFrame) -> DataFrame:
-    """Lower-cased header names of each table's last thead row and the title:
-    the last h6 starting before the table, lower-cased ('' if none)."""
+def table_titles(ann: DataFrame) -> DataFrame:
+    """Title of each table: the last h6 starting before it, lower-cased ('' if none)."""
     w = Window.partitionBy(CAP).orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-    titled = (ann.withColumn("_title", F.last(F.when(F.col("tag") == "h6", F.col("ctext")), ignorenulls=True).over(w))
-              .where(F.col("tag") == "table")
-              .select(CAP, F.col("ord").alias("table_ord"), F.lower(F.coalesce("_title", F.lit(""))).alias("title")))
-    return titled
+    return (ann.withColumn("_title", F.last(F.when(F.col("tag") == "h6", F.col("ctext")), ignorenulls=True).over(w))
+            .where(F.col("tag") == "table")
+            .select(CAP, F.col("ord").alias("table_ord"), F.lower(F.coalesce("_title", F.lit(""))).alias("title")))
 
 
 def classify_tables(ann: DataFrame, rows: DataFrame) -> DataFrame:
     """Kind of each general-pane table with kept rows; the last table of a kind wins."""
-    titles = table_headers(ann, rows)
-    head_text = (rows.select(CAP, "table_ord", F.explode(F.map_keys("cells")).alias("h"))
-                 .groupBy(CAP, "table_ord").agg(F.max(F.lower("h").contains("según el pueblo")).alias("segun")))
+    titles = table_titles(ann)
+    head_text = header_cells(ann).groupBy(CAP, "table_ord").agg(
+        F.max(F.lower("value").contains("según el pueblo")).alias("segun"))
     counts = (rows.where("in_general").groupBy(CAP, "table_no", "table_ord")
               .agg(F.count(F.lit(1)).alias("rows")))
     t = counts.join(titles, [CAP, "table_ord"], "left").join(head_text, [CAP, "table_ord"], "left")

@@ -16,8 +16,6 @@ from harvestry.sources.tables import DETAIL_PAGES, read_table
 CAPTURE_COLUMNS = ["capture_id", "catalog_id", "id_registro", "run_id", "captured_at", "landed_at",
                    "http_status", "html"]
 RECORD = ["catalog_id", "id_registro"]
-# Largest label slug dictionary (rows) sent whole to every task.
-SLUG_BROADCAST_MAX_ROWS = 200_000
 
 
 class DetailInputs:
@@ -67,31 +65,17 @@ class DetailInputs:
     def facts(self) -> DataFrame:
         return D.section_facts(self.ann).checkpoint(eager=True)
 
-    @cached_property
-    def slugs(self) -> DataFrame:
-        """Label slug dictionary: every routing step joins it.
-
-        It holds one row per distinct label text, a vocabulary that does not
-        grow with the number of pages. Once materialised its rows are counted;
-        up to SLUG_BROADCAST_MAX_ROWS it is broadcast, so the routing joins
-        keep the element relation's capture_id partitioning instead of
-        shuffling the pairs by label. A larger dictionary is joined with a
-        shuffle.
-        """
-        d = D.label_slugs(self.ann).checkpoint(eager=True)
-        return F.broadcast(d) if d.count() <= SLUG_BROADCAST_MAX_ROWS else d
-
     @cached_property
     def header(self) -> DataFrame:
-        return D.route_header(self.ann, self.facts, self.slugs).checkpoint(eager=True)
+        return D.route_header(self.ann, self.facts).checkpoint(eager=True)
 
     @cached_property
     def routed_general(self) -> DataFrame:
-        return D.route_general(self.ann, self.facts, self.slugs).checkpoint(eager=True)
+        return D.route_general(self.ann, self.facts).checkpoint(eager=True)
 
     @cached_property
     def general(self) -> DataFrame:
-        return D.late_fill(self.ann, self.routed_general, self.slugs).checkpoint(eager=True)
+        return D.late_fill(self.ann, self.routed_general).checkpoint(eager=True)
 
     @cached_property
     def table_rows(self) -> DataFrame:
@@ -282,7 +266,12 @@ def _object_json(fixed: list[str], lists: list[str], raw_col: str) -> F.Column:
 def detail_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detail record of every usable, valid capture, as stored: header and general objects as JSON."""
     di = DetailInputs(spark, base_dir, only_usable=True)
-    rec = detail_records(di).where(F.col("status") == "ok")
+    return stored_records(di, detail_records(di))
+
+
+def stored_records(di: DetailInputs, records: DataFrame) -> DataFrame:
+    """The accepted ones of `detail_records`, in the form they are stored in."""
+    rec = records.where(F.col("status") == "ok")
     caps = di.captures.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at")
     out = rec.join(caps, "capture_id")
     return out.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at",
@@ -292,10 +281,15 @@ def detail_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def detail_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Captures rejected at transport, length, structure or signal checks."""
-    di = DetailInputs(spark, base_dir)
+    di = DetailInputs(spark, base_dir, only_usable=True)
+    return rejected_captures(di, detail_records(di))
+
+
+def rejected_captures(di: DetailInputs, records: DataFrame) -> DataFrame:
+    """Every capture without an accepted record, with the first check that it fails."""
     caps = di.captures.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at", "http_status", "html")
     length = D.trimmed_length(F.col("html"))
-    rec = detail_records(di).select("capture_id", F.col("status").alias("parse_status"))
+    rec = records.select("capture_id", F.col("status").alias("parse_status"))
     j = caps.join(rec, "capture_id", "left")
     phase = (F.when((F.col("http_status") != 200) | F.col("html").isNull(), F.lit("transport"))
              .when(length < D.MIN_HTML_CHARS, F.lit("too_short"))

@@ -43,6 +43,8 @@ CLOSES_P = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split())
 # Scope boundaries: an implied end tag never reaches past one of these.
 SCOPE_BOUNDARY = frozenset("applet caption html table td th marquee object template button".split())
+# Elements that a browser sets on lines or in cells of their own.
+SET_APART = CLOSES_P | frozenset("br caption dd dt li option tbody td tfoot th thead tr".split())
 NO_TEXT_TAGS = frozenset(["script", "style", "template"])
 
 DETAIL_TEXT_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6", "p", "span", "th", "td", "a", "li", "label",
@@ -91,6 +93,8 @@ class _TreeBuilder(HTMLParser):
         el[1] = len(self.elements) - 1
         if el[4] in self.text_tags:
             self.texts[o] = "".join(self.chunks[el[8]:])
+        if self.text_nodes and el[4] in SET_APART:
+            self.chunks.append(" ")
 
     def _close_through(self, index: int) -> None:
         while len(self.stack) > index:
@@ -148,6 +152,8 @@ class _TreeBuilder(HTMLParser):
                 eid = v if v is not None else ""
             elif k in self.attr_names:
                 extra[k] = v if v is not None else ""
+        if self.text_nodes and tag in SET_APART:
+            self.chunks.append(" ")
         o = len(self.elements)
         if self.stack:
             parent = self.stack[-1]
@@ -203,7 +209,8 @@ class _TreeBuilder(HTMLParser):
 def parse_document(doc: str, text_tags=frozenset(DETAIL_TEXT_TAGS), attr_names=frozenset(DEFAULT_ATTRS),
                    decode_twice: bool = False, mark_class: str = "row", text_nodes: bool = False) -> list[tuple]:
     """Element rows of one document (see module docstring). With `text_nodes`,
-    every text node is also emitted, as a row with tag '#text'."""
+    every text node is also emitted, as a row with tag '#text', and the texts of
+    blocks and cells inside an element are set apart by a space, as a browser shows them."""
     builder = _TreeBuilder(frozenset(text_tags), frozenset(attr_names), mark_class, text_nodes)
     builder.feed(doc)
     rows = []

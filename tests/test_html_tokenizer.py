@@ -57,7 +57,7 @@ def test_text_nodes_and_void_elements():
     els = rows("<dl><dt>K<br>L</dt><dd>V</dd></dl>", text_nodes=True)
     tags = [e["tag"] for e in els]
     assert tags == ["dl", "dt", "#text", "br", "#text", "dd", "#text"]
-    assert [e["text"] for e in els if e["tag"] == "dt"] == ["KL"]
+    assert [e["text"] for e in els if e["tag"] == "dt"] == ["K L"]
 
 
 def test_empty_and_junk_documents():

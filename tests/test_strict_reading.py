@@ -50,7 +50,7 @@ def test_footer_with_character_references(spark):
 
 
 def test_export_time_carries_its_offset(spark, table_dir):
-    table_dir("modal_pages", [(1, 1, 1, AT, "<div class='modal-body'><p>x</p></div>")],
+    table_dir("modal_pages", [(1, 1, 1, AT, "<div class='modal-body'><p>x</p><div class='tab-pane'>y</div></div>")],
               "catalog_id int, page_no int, row_no int, captured_at timestamp, html string")
     base = table_dir("list_html", [(1, 1, AT, "")], "catalog_id int, page_no int, fetched_at timestamp, html string")
     before = spark.conf.get("spark.sql.session.timeZone")
