@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         for step in steps:
             if step == "ingest":
                 jobs.ingest_list_pages(spark, args.data, args.out, args.max_pages).orderBy("catalog_id", "run_id").show(truncate=False)
+                jobs.store_index(spark, args.data, args.out, args.max_pages)
             elif step == "check":
                 jobs.require_complete_index(spark, args.data, args.rounds, args.max_pages).show(truncate=False)
             elif step == "details":

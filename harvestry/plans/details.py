@@ -269,14 +269,14 @@ def detail_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_records(di, detail_records(di))
 
 
-def stored_records(di: DetailInputs, records: DataFrame) -> DataFrame:
-    """The accepted ones of `detail_records`, in the form they are stored in."""
+def stored_records(di: DetailInputs, records: DataFrame, *fields: str) -> DataFrame:
+    """The accepted ones of `detail_records`, in the form they are stored in; `fields` stay as columns beside it."""
     rec = records.where(F.col("status") == "ok")
     caps = di.captures.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at")
     out = rec.join(caps, "capture_id")
     return out.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at",
                       _object_json(D.HEADER_FIELDS, [], "raw").alias("encabezado_json"),
-                      _object_json(GENERAL_JSON_TEXT, D.TABLE_KINDS, "general_raw").alias("datos_generales_json"))
+                      _object_json(GENERAL_JSON_TEXT, D.TABLE_KINDS, "general_raw").alias("datos_generales_json"), *fields)
 
 
 def detail_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:

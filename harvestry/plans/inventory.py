@@ -107,6 +107,14 @@ def snapshot_facts(spark: SparkSession, base_dir: str, max_pages: int | None = N
     return inv.snapshot_facts(li.pages, li.response_facts, li.union, li.totals, partial=max_pages is not None)
 
 
+def page_range(spark: SparkSession, base_dir: str, max_pages: int | None = None) -> DataFrame:
+    """Every list item of a run's pages beside the facts of the run, marked partial when `max_pages` limits the pages."""
+    items = ListInputs(spark, base_dir, max_pages).items.select(*lp.ITEM_KEY, "id_registro")
+    facts = snapshot_facts(spark, base_dir, max_pages).select(
+        *inv.RUN, "total_items", "total_pages", "current_ids", "partial", "complete")
+    return items.join(facts, inv.RUN)
+
+
 def failed_pages_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.failed_pages_top(ListInputs(spark, base_dir).response_facts, 10)
 
@@ -398,3 +406,9 @@ SELECT catalog_id, {_norm_space_sql('nombre_comunidad')} AS nombre_comunidad,
        {_norm_space_sql('cve_municipio')} AS cve_municipio, count(DISTINCT id_registro) AS records,
        list(DISTINCT id_registro ORDER BY id_registro) AS ids
 FROM active GROUP BY ALL HAVING count(DISTINCT id_registro) >= 2"""
+
+PAGE_RANGE_SQL = f"""
+SELECT i.catalog_id, i.run_id, i.pass_no, i.page_no, i.fetched_at, i.item_no, i.id_registro,
+       s.total_items, s.total_pages, s.current_ids, s.partial, s.complete
+FROM ({LIST_INGEST_SQL}) i JOIN ({SNAPSHOT_FACTS_SQL}) s USING (catalog_id, run_id)
+"""

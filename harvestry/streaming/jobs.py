@@ -155,20 +155,18 @@ def run_detail_stream(spark: SparkSession, folder: str, glob: str, out: str, che
                       max_files: int | None = None) -> None:
     """Incremental detail extraction: each micro-batch's usable captures are
     parsed and validated; records and dead letters are appended per batch."""
-    from harvestry.plans.details import DetailInputs, detail_records
+    from harvestry.plans.details import DetailInputs, detail_records, stored_records
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = D.usable(F.col("http_status"), F.col("html"))
         src = batch.where(ok).select("capture_id", "html")
         di = DetailInputs(spark, folder)
+        di.__dict__["captures"] = batch
         di.__dict__["parsed_source"] = src
         di.__dict__["elements"] = html_elements(src, ["capture_id"], decode_twice=True)
         rec = detail_records(di)
         keys = batch.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at")
-        good = rec.where(F.col("status") == "ok").join(keys, "capture_id").select(
-            "capture_id", "catalog_id", "id_registro", "run_id", "captured_at",
-            *D.HEADER_FIELDS, *D.GENERAL_FIELDS, "latitud_sede", "longitud_sede", "altitud_sede")
-        _write_batch(good, out, "records", batch_id)
+        _write_batch(stored_records(di, rec, *RECORD_FIELDS), out, "records", batch_id)
         parsed_bad = rec.where(F.col("status") != "ok").select("capture_id", F.col("status").alias("phase"))
         unusable = batch.where(~ok).select("capture_id", F.when(F.col("http_status") != 200, F.lit("transport"))
                                            .when(F.col("html").isNull(), F.lit("transport"))
@@ -179,12 +177,12 @@ def run_detail_stream(spark: SparkSession, folder: str, glob: str, out: str, che
     _run(file_stream(spark, folder, glob, CAPTURE_SCHEMA, max_files), handle, checkpoint)
 
 
+RECORD_FIELDS = D.HEADER_FIELDS + D.GENERAL_FIELDS + ["latitud_sede", "longitud_sede", "altitud_sede"]
 RECORD_SCHEMA = T.StructType([
     T.StructField("capture_id", T.LongType()), T.StructField("catalog_id", T.IntegerType()),
     T.StructField("id_registro", T.LongType()), T.StructField("run_id", T.IntegerType()),
     T.StructField("captured_at", T.TimestampType()),
-] + [T.StructField(c, T.StringType()) for c in D.HEADER_FIELDS + D.GENERAL_FIELDS
-     + ["latitud_sede", "longitud_sede", "altitud_sede"]])
+] + [T.StructField(c, T.StringType()) for c in ["encabezado_json", "datos_generales_json", *RECORD_FIELDS]])
 
 
 def read_stream_records(spark: SparkSession, out: str) -> DataFrame:

@@ -126,3 +126,21 @@ def test_partial_run_limits_pages(spark, base, tmp_path):
     counts = jobs.ingest_list_pages(spark, base, str(tmp_path / "out"), max_pages=1).collect()
     assert [(r.valid_responses, r.invalid_responses) for r in counts] == [(2, 1)]
     assert jobs.require_complete_index(spark, base, max_pages=1).count() == 1
+
+
+def test_stored_index_can_be_written_again(spark, sf0001, tmp_path):
+    import json
+
+    from harvestry.plans import inventory, jobs
+
+    out = str(tmp_path)
+    for _ in range(2):
+        jobs.store_index(spark, sf0001, out)
+    def read(name):
+        return spark.read.parquet(f"{out}/{name}")
+
+    assert read("inventory").count() == inventory.inventory_latest(spark, sf0001).count()
+    assert read("worklist").count() == inventory.pending_worklist(spark, sf0001).count()
+    logged = {(r.catalog_id, r.run_id): json.loads(r.v)["current_ids"] for r in read("run_log").collect()}
+    facts = inventory.snapshot_facts(spark, sf0001).collect()
+    assert logged == {(r.catalog_id, r.run_id): r.current_ids for r in facts} and read("run_log").count() == len(facts)

@@ -74,7 +74,7 @@ def test_stream_details_match_batch(spark, tmp_path):
     jobs.run_detail_stream(spark, str(folder), "detail_pages-*.parquet", out, ckpt)
     got = jobs.read_stream_records(spark, out)
     want = details.detail_extract(spark, base)
-    assert rows(got, ["capture_id"]) == rows(want, ["capture_id"])
+    assert rows(got, want.columns) == rows(want, want.columns)
     header = details.DetailInputs(spark, base).header
     joined = got.join(header.select("capture_id", F.col("nombre_comunidad").alias("n")), "capture_id")
     assert joined.where(F.col("n") != F.col("nombre_comunidad")).count() == 0
