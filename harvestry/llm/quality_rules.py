@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from harvestry.llm.common import read
 from harvestry.session import ship_package
 
-# Smallest and largest ratio of plain to compressed bytes for texts up to so many bytes.
-# Frame overhead keeps short texts low; longer ones give the compressor more to refer to.
-TEXT_BANDS = [(200, 0.4, 2.5), (1_000, 0.9, 2.8), (4_000, 1.2, 3.1), (16_000, 1.4, 3.4), (None, 1.5, 4.0)]
+# Ratios of plain to compressed bytes. Frame overhead keeps short texts low; longer ones give the compressor more to refer to.
+# Smallest ratio by length in bytes, linear in between: above random letters and digits in words, below prose.
+# Under 120 bytes neither of them compresses, so such texts pass.
+LOWEST = [(0, 0.4), (100, 0.9), (120, 1.0), (140, 1.05), (160, 1.08), (240, 1.15), (500, 1.3), (1_000, 1.45), (2_000, 1.6), (4_000, 1.65)]
+# Largest ratio for texts up to so many bytes.
+HIGHEST = [(200, 2.5), (1_000, 2.8), (4_000, 3.1), (16_000, 3.4), (None, 4.0)]
 CHUNK = 4096                # bytes; the last chunk takes the remainder
-CHUNK_BAND = (1.2, 3.1)
+CHUNK_BAND = (1.65, 3.1)
 MAX_ODD_CHUNKS = 0.25       # share of chunks that may lie outside their band
 
 WINDOW = 5
@@ -73,8 +76,9 @@ def judge(text: str | None, packer: zstandard.ZstdCompressor) -> tuple:
     repeats = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
     ratio, odd, chunks = compression(data, packer)
-    low, high = next((a, b) for size, a, b in TEXT_BANDS if size is None or len(data) <= size)
-    kept = not failed and low <= ratio <= high and odd <= MAX_ODD_CHUNKS * chunks
+    low = np.interp(len(data), *zip(*LOWEST))
+    high = next(ratio for size, ratio in HIGHEST if size is None or len(data) <= size)
+    kept = not failed and bool(low <= ratio <= high) and odd <= MAX_ODD_CHUNKS * chunks
     return len(words), chars, len(_SYMBOLS.findall(text or "")), duplicate_lines(data), repeats, failed, kept, ratio, odd
 
 

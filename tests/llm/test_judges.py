@@ -2,6 +2,9 @@
 
 import random
 import re
+import string
+
+import zstandard
 
 from harvestry.llm import quality, quality_rules, toxicity
 from tests.llm.rows import documents, frame, prose
@@ -76,3 +79,30 @@ def test_compression_rules_count_like_plain_python(spark):
     assert not got[904]["kept"] and got[904]["base_failed"] is False  # incompressible
     assert sum(r["kept"] for r in got.values()) >= 40
     assert quality_rules.compression_rules(frame(spark, [])).count() == 0
+
+
+def random_words(seed: int, size: int, letters: str) -> str:
+    """Random characters in words, made up for the test."""
+    rng, text = random.Random(seed), ""
+    while len(text) < size:
+        text += "".join(rng.choices(letters, k=rng.randint(3, 12))) + " "
+    return text[:size]
+
+
+def test_random_characters_are_rejected_at_every_length():
+    packer, rng = zstandard.ZstdCompressor(level=3), random.Random(7)
+
+    def kept(text: str) -> bool:
+        return quality_rules.judge(text, packer)[6]
+
+    mixed = string.ascii_letters + string.digits + "+/"
+    for size in (120, 150, 200, 201, 300, 500, 1000, 1001, 2000, 4000, 4001, 8000, 16000, 16001, 40000):
+        assert not any(kept(random_words(seed, size, mixed)) for seed in range(20)), size
+    for size in (1500, 4000, 8000, 40000):
+        assert not kept(random_words(1, size, string.ascii_lowercase + string.digits)), size
+    syllables = [a + b for a in "b d f g k l m n p r s t v st tr".split() for b in "a e i o u an er".split()]
+    vocabulary = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(3000)]
+    good = " ".join(vocabulary[int(3000 * rng.random() ** 3)] for _ in range(9000))
+    assert all(kept(good[:size]) for size in (80, 150, 300, 1000, 2000, 4000, 8000, 16000, 40000))
+    parts = [random_words(k, 4096, mixed) if k % 5 < 3 else good[4096 * k: 4096 * (k + 1)] for k in range(10)]
+    assert not kept("".join(parts))
