@@ -23,10 +23,6 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
-# Candidates of the kinds that the votes decide.
-SECRET = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*+[A-Za-z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
-NAME = r"(?<!\p{L})\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+(?!\p{L})"
-
 # Common given names in English, French, German and Spanish.
 GIVEN_NAMES = """
     James John Robert Michael William David Richard Thomas Mary Patricia Jennifer Linda Elizabeth Susan Sarah Karen
@@ -38,11 +34,43 @@ GIVEN_NAMES = """
 KEY_STARTS = "AKIA ASIA ghp_ gho_ glpat- xoxb- xoxp- sk_live_ sk-".split()
 # Words before a secret and before a name, in the same languages.
 SECRET_WORDS = "password passwd pwd token secret key apikey passwort kennwort contraseña clave".split()
-NAME_WORDS = "mr mrs ms dr prof name contact herr frau monsieur madame nom señor señora sr sra nombre".split()
+TITLES = "mr mrs ms dr prof herr frau monsieur madame señor señora sr sra".split()
+NAME_WORDS = [*TITLES, *"name contact nom nombre".split()]
+
+
+def _any_of(words: list[str]) -> str:
+    return "(?:" + "|".join(words) + ")"
+
+
+# Candidates of the kinds that the votes decide. Secrets have a letter and a digit, and
+# twelve characters, or six where a secret word stands before them.
+_BEFORE_SECRET = _any_of(SECRET_WORDS) + r"[\s:=\"']{1,4}"
+SECRET = (r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*+[A-Za-z])(?=[A-Za-z+/_-]*+[0-9])"
+          rf"(?:[A-Za-z0-9+/_-]{{12,}}+|(?<=(?iu:{_BEFORE_SECRET}))[A-Za-z0-9+/_-]{{6,}}+)")
+# Names are two or three capitalised words without titles. A given name starts a new
+# candidate, unless it is the second of a person's given names or follows a title.
+_WORD = r"\p{Lu}\p{Ll}++(?!\p{L})"
+_GIVEN = _any_of(GIVEN_NAMES) + r"(?!\p{L})"
+_TITLE = _any_of([t.capitalize() for t in TITLES]) + r"(?!\p{L})"
+_NEXT = rf"(?: (?!{_TITLE}|{_GIVEN} \p{{Lu}}\p{{Ll}}){_WORD})"
+NAME = (rf"(?<!\p{{L}})(?=\p{{Lu}})(?!{_TITLE})(?:"
+        rf"(?:(?={_GIVEN})|(?<=(?iu:{_any_of(TITLES)})[.:]? )){_WORD} (?!{_TITLE}){_WORD}{_NEXT}?+"
+        rf"|{_WORD}{_NEXT}{{1,2}}+)")
 
 CONTEXT = 24            # characters before a candidate that are looked at
 THRESHOLD = 0.5
 VOTERS = ("pattern", "word list", "context", "digits", "length")
+# Votes whose meaning is known, so that a corpus with few names or few secrets still finds them.
+KNOWN = {
+    (0, 1, 0, 0, 0): 1,     # a given name starts it
+    (0, 0, 1, 0, 0): 1,     # a title stands before it
+    (0, 0, 1, 1, -1): 1,    # short, after a secret word
+    (1, 0, 0, 1, 1): 1,     # long and random by its characters
+    (0, -1, 0, 0, 0): 0,    # capitals only
+    (0, 0, 0, 1, 1): 0,     # letters and digits only, long or short
+    (0, 0, 0, 1, -1): 0,
+    (-1, 0, 0, 0, 1): 0,    # words with a number
+}
 _START = ((0.4, 0.55, 0.05), (0.1, 0.3, 0.6))
 
 
@@ -94,10 +122,6 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def _any_of(words: list[str]) -> str:
-    return "(?:" + "|".join(words) + ")"
-
-
 def _vote(yes: Column, no: Column | bool = False) -> Column:
     return F.when(yes, 1).when(F.lit(no) if isinstance(no, bool) else no, -1).otherwise(0)
 
@@ -110,15 +134,16 @@ def _voted(kind: str, span: Column) -> Column:
         votes = [
             _vote(value.rlike("^(?:[A-Z0-9]{16,}|[0-9a-f]{16,})$"), value.rlike("^[A-Za-z]+[/_-][A-Za-z]+[/_-]?[0-9]*$")),
             _vote(value.rlike("^" + _any_of(KEY_STARTS))),
-            _vote(before.rlike(_any_of(SECRET_WORDS) + r"[\s:=\"']{1,4}$")),
+            _vote(before.rlike(_BEFORE_SECRET + "$")),
             _vote(digits.between(0.15, 0.85), digits < 0.05),
             _vote(F.length(value) >= 16, F.length(value) < 14),
         ]
     else:
+        introduced = before.rlike(r"(?<!\p{L})" + _any_of(NAME_WORDS) + r"[.:]? ?$")
         votes = [
             _vote(F.lit(False), ~value.rlike(r"^\p{L}{2,} \p{L}{2,}")),
-            _vote(value.rlike("^" + _any_of(GIVEN_NAMES) + " "), True),
-            _vote(before.rlike(r"(?<!\p{L})" + _any_of(NAME_WORDS) + r"[.:]? ?$")),
+            _vote(value.rlike("^" + _any_of(GIVEN_NAMES) + " "), ~introduced),
+            _vote(introduced),
             F.lit(0),
             _vote(F.lit(False), F.length(value) > 40),
         ]
@@ -136,7 +161,7 @@ def fit_classifier(docs: DataFrame) -> list[float]:
 
     Expectation-maximisation estimates each voter's reliability from how often
     every pattern of votes occurs; the classifier is fitted on the resulting
-    posteriors. There are at most 3 ** voters patterns, whatever the corpus.
+    posteriors and, with as much weight, on the known patterns. There are at most 3 ** voters patterns, whatever the corpus.
     """
     votes = docs.select(F.explode(candidates(text_or_empty())["votes"]).alias("votes"))
     rows = votes.groupBy("votes").count().orderBy("votes").collect()
@@ -144,7 +169,13 @@ def fit_classifier(docs: DataFrame) -> list[float]:
     v = np.array([[-1] * len(VOTERS), [1] * len(VOTERS), *(r["votes"] for r in rows)])
     n = np.array([1.0, 1.0, *(r["count"] for r in rows)])
     model = fit_label_model(v, n, 0.3, _START, correlated=True)
-    return fit_linear(v.astype(float), model.posterior(v), n).tolist()
+    return _fit_with_known(v, model.posterior(v), n).tolist()
+
+
+def _fit_with_known(votes: np.ndarray, posterior: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    labels = [KNOWN.get(tuple(v), p) for v, p in zip(votes.tolist(), posterior)]
+    share = np.full(len(KNOWN), counts.sum() / len(KNOWN))
+    return fit_linear(np.array([*votes, *KNOWN], float), np.array([*labels, *KNOWN.values()], float), np.r_[counts, share])
 
 
 def decided(text: Column, weights: list[float]) -> Column:
