@@ -17,6 +17,8 @@ from harvestry.session import ship_package
 
 WINDOW = 3       # lines summed into one block
 SURGE = 0.25     # share of the densest block from which the text is taken to have begun
+DIP = 3          # sparse blocks in a row that do not end the text
+PROSE = 40       # characters from which a line counts as prose
 
 # Elements that are never part of an article's text.
 DROPPED = frozenset("""
@@ -169,16 +171,20 @@ def page_lines(html: str) -> Lines:
 
 
 def densest(sizes: np.ndarray) -> tuple[int, int]:
-    """First and last line between the surge and the dive around the densest block.
+    """First and last line between the surge and the dive around the most text.
 
-    A block is the text of `WINDOW` lines in a row. The text surges where blocks
-    first reach a share of the densest one and dives where they fall below it.
+    A block is the text of `WINDOW` lines in a row, where no line counts for more
+    than the median one of prose, so that a very long paragraph does not make the
+    others look empty. The text surges where blocks first reach a share of the
+    densest one and dives where they fall below it for more than a short dip.
     """
-    blocks = np.convolve(sizes, np.ones(WINDOW, np.int64))[WINDOW - 1:]
-    low = np.flatnonzero(blocks < SURGE * blocks.max())
-    peak = int(blocks.argmax())
-    surge = int(low[low < peak].max(initial=-1)) + 1
-    dive = int(low[low > peak].min(initial=len(sizes)))
+    prose = sizes[sizes >= PROSE]
+    held = np.minimum(sizes, int(np.median(prose if len(prose) else sizes[sizes > 0])))
+    blocks = np.convolve(held, np.ones(WINDOW, np.int64))[WINDOW - 1:]
+    dense = np.flatnonzero(blocks >= SURGE * blocks.max())
+    runs = np.split(dense, np.flatnonzero(np.diff(dense) > DIP + 1) + 1)
+    most = max(runs, key=lambda run: held[run[0]: run[-1] + 1].sum())
+    surge, dive = int(most[0]), int(most[-1]) + 1
     inside = np.flatnonzero(sizes[surge:dive] > 0)
     return (surge + int(inside[0]), surge + int(inside[-1])) if len(inside) else (surge, dive - 1)
 

@@ -23,6 +23,14 @@ def test_blocks_without_article_element():
     assert article_text(f"<a href=1>Home page</a> <a href=2>News</a><h1>Head</h1><p>{PARAGRAPH}</p>") == f"Head\n\n{PARAGRAPH}"
 
 
+def test_one_very_long_paragraph_leaves_the_others():
+    texts = [f"{k} " + PARAGRAPH * (60 if k == 10 else 4) for k in range(21)]
+    texts[5:5] = ["Yes.", "No.", "Why?", "So.", "Well."]
+    whole = "\n\n".join(texts)
+    assert article_text(page("".join(f"<p>{t}</p>" for t in texts))) == whole
+    assert article_text(page("<div>" + "".join(f"<section><p>{t}</p></section>" for t in texts) + "</div>")) == whole
+
+
 def test_broken_and_empty_pages():
     assert article_text(None) == article_text("") == article_text("<div>" * 3000) == article_text("<!-- " * 500) == ""
     assert article_text("<article><p>cut off & 1 < 2 <b>bold") == "cut off & 1 < 2 bold"
