@@ -39,8 +39,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a sampled SentencePiece segmentation of every text."""
-    return encoded(docs, model_path())
+    """Add a sampled SentencePiece segmentation of every text, and whether it decodes to the very text."""
+    return encoded(docs, model_path(), verify=True)
 
 
 STAGES = [

@@ -11,7 +11,8 @@ def test_stages_take_effect(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path))
     got = out.collect()
-    assert out.columns == [*frame(spark).columns, "piece_ids"] and got
+    assert out.columns == [*frame(spark).columns, "piece_ids", "restored"] and got
+    assert all(r["restored"] for r in got)
     assert not any("@example" in (r["text"] or "") or r["doc_id"] == 2001 for r in got)
     assert all(bool(r["piece_ids"]) == bool(r["text"]) for r in got)
     assert sum(r["text"] == "one" for r in got) in (0, 1, 2, 3)
