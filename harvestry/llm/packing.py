@@ -46,8 +46,8 @@ class Encoder:
 
     def ids(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special) or _LONG_BLANK.search(text):
-            return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.fast.encode_to_numpy(text)
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.fast.encode_ordinary(text), "<u4")
 
 
 @lru_cache(1)
@@ -72,13 +72,14 @@ def token_pieces(docs: DataFrame, folder: str, limit: int = SEQUENCE, end: int =
         with open(os.path.join(folder, VOCABULARY + suffix), "rb") as f:
             files.append(f.read())
     held = spark.sparkContext.broadcast((files[0].decode(), files[1]))
+    closing = end.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*held.value)
         for batch in batches:
             keys, numbers, starts, tokens, size = [], [], [], [], 0
             for key, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.ids(text.as_py() or ""), np.uint32(end)).astype("<u4").tobytes()
+                ids = encoder.ids(text.as_py() or "").tobytes() + closing
                 first = len(ids) // 4 % limit or limit
                 for number, start in enumerate([0, *range(first, len(ids) // 4, limit)]):
                     stop = start + limit if number else first
