@@ -17,7 +17,7 @@ MIN_LENGTH = 5    # code points
 MIN_COUNT = 3
 LEAD = 2          # how many times as common a form must be as its variant
 PARTS = 3         # parts of the alphabet; one edit changes at most two letter counts, so one part stays as it is
-BLOCK = 2048      # words whose letter counts are multiplied at once
+BLOCK = 1024      # words whose letter counts are multiplied at once
 
 
 def text_words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -27,23 +27,40 @@ def text_words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return words.filter(F.length("word") >= min_length)
 
 
-def _blocks(words: DataFrame) -> DataFrame:
+def alphabet_parts(words: DataFrame) -> list[str]:
+    """The letters of all words in `PARTS` parts that are about equally frequent, so that each tells many words apart."""
+    letters = words.select(F.explode(F.split("word", "")).alias("letter")).filter("letter <> ''").groupBy("letter").count().collect()
+    parts, total = [""] * PARTS, [0] * PARTS
+    for letter, n in sorted(map(tuple, letters), key=lambda x: (-x[1], x[0])):
+        least = total.index(min(total))
+        parts[least] += letter
+        total[least] += n
+    return parts
+
+
+def _blocks(words: DataFrame, parts: list[str]) -> DataFrame:
     """Words packed into blocks in which every pair one edit apart meets.
 
     One block key stands for a part of the alphabet and a word's letters in it. Two words one edit apart have the same
     letters in at least one part. Keys are hashed to about as many blocks as fill up. Where one key has far more words,
     they are dealt to slots, and each pair of slots is a block.
     """
-    letters = [F.concat_ws("", F.array_sort(F.filter(F.split("word", ""), lambda c: F.ascii(c) % PARTS == part))) for part in range(PARTS)]
-    keys = F.explode(F.array(*[F.struct(F.lit(part).alias("part"), key.alias("letters")) for part, key in enumerate(letters)]))
-    count = -(-PARTS * words.count() // BLOCK) or 1
-    dealt = words.select("word", "n", keys.alias("k")).select(
-        "word", "n", "k.part", F.pmod(F.xxhash64("k.letters"), F.lit(count)).alias("key"))
-    slots = dealt.groupBy("part", "key").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("slots"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1))
-    cells = dealt.join(slots, ["part", "key"]).withColumn("slot", F.pmod(F.xxhash64("word"), F.col("slots"))).withColumn("other", other)
+    keys = []
+    for part in range(PARTS):
+        others = "".join(parts[:part] + parts[part + 1:])
+        letters = F.concat_ws("", F.array_sort(F.split(F.translate("word", others, "") if others else F.col("word"), "")))
+        keys.append(F.struct(F.lit(part).alias("part"), F.xxhash64(letters).alias("letters")))
+    blocks = -(-PARTS * words.count() // BLOCK) or 1
+    dealt = words.select("word", "n", F.explode(F.array(*keys)).alias("k")).select(
+        "word", "n", "k.part", F.pmod("k.letters", F.lit(blocks)).alias("key"))
+    full = dealt.groupBy("part", "key").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("slots")).filter("slots > 1")
+    cells = dealt.join(full, ["part", "key"], "left").withColumn("slots", F.coalesce("slots", F.lit(1).cast("long")))
+    cells = cells.withColumn("slot", F.pmod(F.xxhash64("word"), F.col("slots"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)))
+    cell = ["part", "key", "low", "high"]
     cells = cells.withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")})
-    return cells.groupBy("part", "key", "low", "high").agg(
+    # Dealt anew by cell, because the join may have put all slots of a key into one task.
+    return cells.repartition(*cell).groupBy(*cell).agg(
         F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"),
         F.collect_list(F.col("slot") == F.col("low")).alias("in_low"))
 
@@ -77,8 +94,11 @@ def _one_edit(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return behind.all(1), b[rows, at], b[rows, at]
 
 
-def near_pairs(words: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs of words one edit apart that agree in this part of the alphabet and in none before it."""
+def near_pairs(words: np.ndarray, part: int, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of words one edit apart that agree in this part of the alphabet and in none before it.
+
+    parts: the code points of each part.
+    """
     block, found = Lengths(words), []
     for n, codes in block.codes.items():
         for m in (n, n + 1):
@@ -93,28 +113,32 @@ def near_pairs(words: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
             if m == n:
                 i, j = i[i < j], j[i < j]
             edit, x, y = _one_edit(codes[i], block.codes[m][j])
-            kept = np.min([np.where((x % PARTS != k) & (y % PARTS != k), k, PARTS) for k in range(PARTS)], 0) == part
-            found.append((block.at[n][i[edit & kept]], block.at[m][j[edit & kept]]))
+            i, j, x, y = i[edit], j[edit], x[edit], y[edit]
+            changed = [np.isin(x, letters) | np.isin(y, letters) for letters in parts[:part + 1]]
+            kept = ~changed[part] & np.logical_and.reduce([np.ones(len(x), bool), *changed[:part]])
+            found.append((block.at[n][i[kept]], block.at[m][j[kept]]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of `words` (`word`, `n`; each word once) one edit apart, in both directions: `word`, `near`, `near_n`."""
     ship_package(words.sparkSession)
+    parts = alphabet_parts(words)
+    codes = [np.array([*map(ord, letters)], np.uint32) for letters in parts]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 part, low, high = (batch[name][at].as_py() for name in ("part", "low", "high"))
                 text, counts, in_low = (batch[name][at].values for name in ("words", "counts", "in_low"))
-                i, j = near_pairs(np.array(text.to_pylist(), object), part)
+                i, j = near_pairs(np.array(text.to_pylist(), object), part, codes)
                 if low != high:  # pairs within a slot are found in its own block
                     side = in_low.to_numpy(zero_copy_only=False)
                     i, j = i[side[i] != side[j]], j[side[i] != side[j]]
                 i, j = pa.array(np.r_[i, j]), pa.array(np.r_[j, i])
                 yield pa.RecordBatch.from_arrays([text.take(i), text.take(j), counts.take(j)], ["word", "near", "near_n"])
 
-    blocks = _blocks(words).filter(F.size("words") > 1).select("part", "low", "high", "words", "counts", "in_low")
+    blocks = _blocks(words, parts).filter(F.size("words") > 1).select("part", "low", "high", "words", "counts", "in_low")
     return blocks.mapInArrow(run, "word string, near string, near_n long")
 
 
