@@ -22,16 +22,19 @@ END = 2                # id that closes a document
 GROUP_PIECES = 20_000  # pieces that one task packs at a time
 
 VOCABULARY = "byte_bpe_50k"
-# How the vocabulary splits a text before merging, as published with its rank file.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONG_BLANK = re.compile(r"\s{1000}")
+# How the vocabulary splits a text before merging, as published with its rank file, but for one alternative: white space
+# leaves its last character to the word behind it. Texts are cut there instead, because patterns that look ahead are slow
+# and fail on very long white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_CUT = re.compile(f"(?<=[{_BLANK}])(?=[{_BLANK}][^{_BLANK}])")
 
 
 class Encoder:
     """Ids of whole texts as the `tokenizers` library gives them.
 
-    `tiktoken` finds the same ids from the same vocabulary in a fifth of the time. Texts that name a special token or
-    hold very long white space, which it refuses, go to `tokenizers`.
+    `tiktoken` finds the same ids from the same vocabulary in a fifth of the time. Texts that name a special token go to
+    `tokenizers`.
     """
 
     def __init__(self, tokenizer: str, ranks: bytes):
@@ -45,9 +48,12 @@ class Encoder:
                                       mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def ids(self, text: str) -> np.ndarray:
-        if any(s in text for s in self.special) or _LONG_BLANK.search(text):
+        if any(s in text for s in self.special):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.array(self.fast.encode_ordinary(text), "<u4")
+        ids: list[int] = []
+        for part in _CUT.split(text):
+            ids += self.fast.encode_ordinary(part)
+        return np.array(ids, "<u4")
 
 
 @lru_cache(1)
