@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestry.operators.keyed import fold_by_key
-from harvestry.sources.list_pages import ATTRIBUTE_COLUMNS, RESPONSE_KEY
+from harvestry.functions.text import digits_to_int
+from harvestry.sources.list_pages import ATTRIBUTE_COLUMNS
 
 RUN = ["catalog_id", "run_id"]
 RECORD = ["catalog_id", "id_registro"]
@@ -88,16 +88,6 @@ def drift_check(resp: DataFrame) -> DataFrame:
 
 def inventory_latest(items: DataFrame) -> DataFrame:
     """Keyed store: latest occurrence wins all attributes; first and last run kept."""
-    latest = fold_by_key(
-        items.withColumn("indexed_at", F.col("fetched_at")), RECORD,
-        order=["run_id", "fetched_at", "pass_no", "page_no", "item_no"], keep="last",
-        value_cols=ATTRIBUTE_COLUMNS + ["indexed_at"])
-    runs = items.groupBy(*RECORD).agg(F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"))
-    return latest.join(runs, RECORD).select(*RECORD, *ATTRIBUTE_COLUMNS, "first_run", "last_run", "indexed_at")
-
-
-def inventory_latest_one_pass(items: DataFrame) -> DataFrame:
-    """Same as `inventory_latest` in a single aggregation (one shuffle)."""
     order = F.struct("run_id", "fetched_at", "pass_no", "page_no", "item_no")
     value = F.struct(*ATTRIBUTE_COLUMNS, F.col("fetched_at").alias("indexed_at"))
     agg = items.groupBy(*RECORD).agg(F.max_by(value, order).alias("_v"),
@@ -212,6 +202,12 @@ def snapshot_facts(pages: DataFrame, resp: DataFrame, union: DataFrame, totals:
     return out.withColumn("complete", F.col("current_ids") == F.col("total_items"))
 
 
+def failed_pages(resp: DataFrame) -> DataFrame:
+    """Pages of a pass that never got a valid response."""
+    pages = resp.groupBy(*RUN, "pass_no", "page_no").agg(F.max(F.col("valid").cast("int")).alias("any_valid"))
+    return pages.where(F.col("any_valid") == 0)
+
+
 def failed_pages_top(resp: DataFrame, k: int = 10) -> DataFrame:
     """Pages with no valid response, counted per pass, with the k smallest listed.
 
@@ -219,8 +215,7 @@ def failed_pages_top(resp: DataFrame, k: int = 10) -> DataFrame:
     group limit before the shuffle, so a pass that failed entirely still moves
     only k rows per task.
     """
-    pages = resp.groupBy(*RUN, "pass_no", "page_no").agg(F.max(F.col("valid").cast("int")).alias("any_valid"))
-    failed = pages.where(F.col("any_valid") == 0)
+    failed = failed_pages(resp)
     counts = failed.groupBy(*RUN, "pass_no").agg(F.count(F.lit(1)).alias("failed"))
     w = Window.partitionBy(*RUN, "pass_no").orderBy("page_no")
     first = (failed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
@@ -242,20 +237,69 @@ def attribute_changes(items: DataFrame) -> DataFrame:
             .select(*RECORD, "run_id", "prev_run_id", "f.field", "f.old_value", "f.new_value"))
 
 
+def inventory_history(items: DataFrame, resp: DataFrame) -> DataFrame:
+    """Every version of each record's list attributes with its first and last run and why it ended.
+
+    A version is a longest stretch of consecutive runs of the catalogue that list the record unchanged, so absence ends
+    one. Runs count if they have a valid response. Windows are keyed by record and hold one row per run.
+    """
+    order = F.struct("fetched_at", "pass_no", "page_no", "item_no")
+    per_run = items.groupBy(*RECORD, "run_id").agg(F.max_by(F.struct(*ATTRIBUTE_COLUMNS), order).alias("a"))
+    in_catalogue = Window.partitionBy("catalog_id")
+    runs = resp.where("valid").select(*RUN).distinct().select(
+        *RUN, F.row_number().over(in_catalogue.orderBy("run_id")).alias("place"), F.max("run_id").over(in_catalogue).alias("latest_run"))
+    w = Window.partitionBy(*RECORD).orderBy("run_id")
+    goes_on = (F.lag("place").over(w) == F.col("place") - 1) & F.lag("a").over(w).eqNullSafe(F.col("a"))
+    versions = (per_run.join(runs, RUN).withColumn("goes_on", F.coalesce(goes_on, F.lit(False)))
+                .withColumn("version", F.count_if(~F.col("goes_on")).over(w))
+                .groupBy(*RECORD, "version")
+                .agg(F.min("run_id").alias("from_run"), F.max("run_id").alias("to_run"), F.min("place").alias("first"),
+                     F.max("place").alias("last"), F.max("latest_run").alias("latest_run"), F.min_by("a", "run_id").alias("a")))
+    following = F.lead("first").over(Window.partitionBy(*RECORD).orderBy("version"))
+    ended = F.when(F.col("to_run") < F.col("latest_run"), F.when(following == F.col("last") + 1, "changed").otherwise("vanished"))
+    return versions.select(*RECORD, "from_run", "to_run", ended.alias("ended"), "a.*")
+
+
+def pass_gaps(items: DataFrame, resp: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Ids that a pass missed although another pass of the run lists them, with what may explain it.
+
+    The passes that list an id are taken from the passes of its run, so rows are made for gaps only. `rejects` holds the
+    rejected items, copies of a response removed.
+    """
+    passes = resp.where("valid").groupBy(*RUN).agg(F.collect_set("pass_no").alias("passes"))
+    seen = items.groupBy(*RUN, "id_registro").agg(F.collect_set("pass_no").alias("seen"))
+    missed = (seen.join(passes, RUN)
+              .select(*RUN, F.explode(F.array_except("passes", "seen")).alias("pass_no"), "id_registro",
+                      F.size("seen").cast("bigint").alias("seen_in")))
+    failed = failed_pages(resp).groupBy(*RUN, "pass_no").agg(F.count(F.lit(1)).alias("failed_pages"))
+    rejected = rejects.groupBy(*RUN, "pass_no").agg(F.count(F.lit(1)).alias("rejected_items"))
+    why = failed.join(rejected, RUN + ["pass_no"], "full")
+    return missed.join(why, RUN + ["pass_no"], "left").na.fill(0, ["failed_pages", "rejected_items"])
+
+
+def population_report(records: DataFrame) -> DataFrame:
+    """Communities and estimated population per people and state, with subtotals.
+
+    In a subtotal, the column that it covers is null; an empty people or state is '' and keeps rows of its own.
+    """
+    number = F.coalesce(digits_to_int("poblacion_total_estimada"), F.lit(0))
+    keys = [F.col(c) for c in ("catalog_id", "pueblo_indigena", "cve_estado")]
+    sets = [keys, keys[:2], [keys[0], keys[2]], keys[:1]]
+    return records.withColumn("n", number).groupingSets(sets, *keys).agg(
+        F.count(F.lit(1)).alias("communities"), F.count_if(F.col("n") > 0).alias("with_population"),
+        F.sum("n").cast("bigint").alias("population"))
+
+
 def homonym_groups(active: DataFrame, norm) -> DataFrame:
     """Distinct active records of one catalogue sharing name, people, state and municipality."""
     keys = ["nombre_comunidad", "pueblo_indigena", "cve_estado", "cve_municipio"]
     normed = active.select("catalog_id", "id_registro", *[norm(F.col(k)).alias(k) for k in keys])
     grouped = normed.groupBy("catalog_id", *keys).agg(
-        F.count_distinct("id_registro").alias("records"),
-        F.sort_array(F.collect_set("id_registro")).alias("ids"))
+        F.count(F.lit(1)).alias("records"),
+        F.sort_array(F.collect_list("id_registro")).alias("ids"))
     return grouped.where(F.col("records") >= 2)
 
 
-def response_key_cols() -> list[str]:
-    return list(RESPONSE_KEY)
-
-
 def ingest_counts(facts: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Per run: valid and invalid responses, accepted and rejected items.
 

@@ -90,7 +90,7 @@ def stored_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return sd.withColumn("h", obj("header_json")).withColumn("g", obj("general_json"))
 
 
-def _json_text(v, key: str):
+def json_text(v, key: str):
     """Value of a key of a JSON object as text: strings as they are, other values as compact JSON."""
     item = F.variant_get(v, f"$.{key}", "variant")
     as_str = F.try_variant_get(v, f"$.{key}", "string")
@@ -101,15 +101,15 @@ def _json_text(v, key: str):
 
 def parse_int_text(spark: SparkSession, base_dir: str) -> DataFrame:
     sv = stored_values(spark, base_dir).where(F.col("g").isNotNull())
-    raw = _json_text(F.col("g"), "poblacion_total_estimada")
+    raw = json_text(F.col("g"), "poblacion_total_estimada")
     return sv.select("id_registro", raw.alias("raw")).withColumn("value", digits_to_int("raw"))
 
 
 def population_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles (Greenwald-Khanna sketches, merged across tasks) per state name."""
     sv = stored_values(spark, base_dir).where(F.col("g").isNotNull() & F.col("h").isNotNull())
-    rows = sv.select(_json_text(F.col("h"), "entidad_federativa").alias("entidad_federativa"),
-                     digits_to_int(_json_text(F.col("g"), "poblacion_total_estimada")).alias("value"))
+    rows = sv.select(json_text(F.col("h"), "entidad_federativa").alias("entidad_federativa"),
+                     digits_to_int(json_text(F.col("g"), "poblacion_total_estimada")).alias("value"))
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     agg = rows.groupBy("entidad_federativa").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("entidad_federativa", "n", F.col("q")[0].cast("bigint").alias("q25"),

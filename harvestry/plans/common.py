@@ -87,7 +87,7 @@ class ListInputs:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return inv.inventory_latest_one_pass(self.raw_items)
+        return inv.inventory_latest(self.raw_items)
 
     @cached_property
     def active(self) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestry.functions.text import slug_dictionary
-from harvestry.session import checkpoint_by
+from harvestry.session import checkpoint_by, shared_dir
 from harvestry.operators import detail as D
 from harvestry.sources.html import html_elements
 from harvestry.sources.tables import DETAIL_PAGES, read_table
@@ -16,20 +17,26 @@ from harvestry.sources.tables import DETAIL_PAGES, read_table
 CAPTURE_COLUMNS = ["capture_id", "catalog_id", "id_registro", "run_id", "captured_at", "landed_at",
                    "http_status", "html"]
 RECORD = ["catalog_id", "id_registro"]
+SETTLEMENT_CELLS = ["clave", "nombre", "ambito", "latitud", "longitud"]
 
 
 class DetailInputs:
-    """Lazily built inputs shared by the detail plans of one query."""
+    """Lazily built inputs shared by the detail plans of one query.
 
-    def __init__(self, spark: SparkSession, base_dir: str, only_ok_transport: bool = True, only_usable: bool = False):
+    `keep` narrows the captures down, and no page that it leaves out is parsed.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, only_ok_transport: bool = True, only_usable: bool = False,
+                 keep: Callable[[DataFrame], DataFrame] = lambda captures: captures):
         self.spark = spark
         self.base_dir = base_dir
         self.only_ok_transport = only_ok_transport
         self.only_usable = only_usable
+        self.keep = keep
 
     @cached_property
     def captures(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, DETAIL_PAGES, CAPTURE_COLUMNS)
+        return self.keep(read_table(self.spark, self.base_dir, DETAIL_PAGES, CAPTURE_COLUMNS))
 
     @cached_property
     def parsed_source(self) -> DataFrame:
@@ -210,6 +217,11 @@ def detail_records(di: DetailInputs) -> DataFrame:
     the signal fields set) or 'ok'. Columns: capture_id, status, header fields,
     general fields, coordinates, the four table lists, raw maps.
     """
+    return with_status(assembled_records(di))
+
+
+def assembled_records(di: DetailInputs) -> DataFrame:
+    """Header fields, general fields, coordinates, table lists and raw maps of every parsed capture, missing ones empty."""
     facts = di.facts
     header = di.header
     general = di.general.withColumnRenamed("raw", "general_raw")
@@ -224,6 +236,11 @@ def detail_records(di: DetailInputs) -> DataFrame:
     empty_list = F.array().cast("array<map<string,string>>")
     for k in D.TABLE_KINDS:
         rec = rec.withColumn(k, F.coalesce(F.col(k), empty_list))
+    return rec
+
+
+def with_status(rec: DataFrame) -> DataFrame:
+    """Assembled records with `status` and what it rests on."""
     header_signal = F.lit(False)
     for c in ["nombre_comunidad", "numero_registro", "pueblo", "entidad_federativa", "municipio"]:
         header_signal = header_signal | (F.col(c) != "")
@@ -238,6 +255,13 @@ def detail_records(di: DetailInputs) -> DataFrame:
         .withColumn("status", status)
 
 
+def counted_records(di: DetailInputs) -> DataFrame:
+    """Records as `detail_records`, with the population as counted: digits only, from the last label that states it."""
+    population = D.population_text(di.ann).withColumnRenamed("poblacion_total_estimada", "counted")
+    rec = assembled_records(di).join(population, "capture_id", "left")
+    return with_status(rec.withColumn("poblacion_total_estimada", F.coalesce("counted", F.lit(""))).drop("counted"))
+
+
 def validate_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Captures with both containers, flagged as rejected when no signal field is set."""
     rec = detail_records(DetailInputs(spark, base_dir))
@@ -287,12 +311,12 @@ def detail_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejected_captures(di: DetailInputs, records: DataFrame) -> DataFrame:
     """Every capture without an accepted record, with the first check that it fails."""
-    caps = di.captures.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at", "http_status", "html")
-    length = D.trimmed_length(F.col("html"))
+    caps = di.captures.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at", "http_status",
+                              D.trimmed_length(F.col("html")).alias("length"))
     rec = records.select("capture_id", F.col("status").alias("parse_status"))
     j = caps.join(rec, "capture_id", "left")
-    phase = (F.when((F.col("http_status") != 200) | F.col("html").isNull(), F.lit("transport"))
-             .when(length < D.MIN_HTML_CHARS, F.lit("too_short"))
+    phase = (F.when((F.col("http_status") != 200) | F.col("length").isNull(), F.lit("transport"))
+             .when(F.col("length") < D.MIN_HTML_CHARS, F.lit("too_short"))
              .when(F.col("parse_status").isNull() | (F.col("parse_status") == "structure"), F.lit("structure"))
              .when(F.col("parse_status") == "empty", F.lit("empty")))
     msg = (F.when(phase == "transport", F.concat(F.lit("TransportError: http status "), F.col("http_status").cast("string")))
@@ -308,28 +332,45 @@ def rejected_captures(di: DetailInputs, records: DataFrame) -> DataFrame:
 def latest_usable_captures(captures: DataFrame) -> DataFrame:
     """Per record, the usable capture with the largest captured_at (ties: largest capture_id)."""
     u = captures.where(D.usable(F.col("http_status"), F.col("html")))
-    best = u.groupBy(*RECORD).agg(F.max_by("capture_id", F.struct("captured_at", "capture_id")).alias("capture_id"),
-                                  F.count(F.lit(1)).alias("captures"))
-    return best
+    best = u.groupBy(*RECORD).agg(F.max(F.struct("captured_at", "capture_id")).alias("at"), F.count(F.lit(1)).alias("captures"))
+    return best.select(*RECORD, "at.*", "captures")
+
+
+def latest_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the settlement table of each record's latest usable capture.
+
+    Columns: capture_id, captured_at, the record, row_no, `cells` and the cells named in `SETTLEMENT_CELLS`. The latest
+    captures are chosen by their keys, so that only their pages are parsed.
+    """
+    shared_dir(spark)
+    keys = read_table(spark, base_dir, DETAIL_PAGES, CAPTURE_COLUMNS)
+    best = latest_usable_captures(keys).select("capture_id", "captured_at", *RECORD).checkpoint(eager=True)
+    di = DetailInputs(spark, base_dir, keep=lambda captures: captures.join(best.select("capture_id"), "capture_id", "left_semi"))
+    lst = di.kinds.where(F.col("kind") == "listado_asentamientos").select("capture_id", "table_ord")
+    picked = di.table_rows.join(lst, ["capture_id", "table_ord"])
+    agg = D.header_slugs(picked).groupBy("capture_id", "row_no").agg(*[
+        F.max_by(F.when(F.col("slug") == c, F.col("value")), F.when(F.col("slug") == c, F.col("name"))).alias(c)
+        for c in SETTLEMENT_CELLS])
+    out = picked.select("capture_id", "row_no", "cells").join(agg, ["capture_id", "row_no"], "left").join(best, "capture_id")
+    return out.select("capture_id", "captured_at", *RECORD, "row_no", "cells",
+                      *[F.coalesce(c, F.lit("")).alias(c) for c in SETTLEMENT_CELLS])
 
 
 def settlement_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    di = DetailInputs(spark, base_dir)
-    best = latest_usable_captures(di.captures.select("capture_id", *RECORD, "captured_at", "http_status", "html"))
-    chosen = di.captures.select("capture_id", "html").join(best.select("capture_id", *RECORD), "capture_id")
-    sub = DetailInputs(spark, base_dir)
-    sub.__dict__["parsed_source"] = chosen.select("capture_id", "html")
-    rows = sub.table_rows
-    lst = sub.kinds.where(F.col("kind") == "listado_asentamientos").select("capture_id", "table_ord")
-    picked = rows.join(lst, ["capture_id", "table_ord"])
-    cells = D.header_slugs(picked)
-    agg = cells.groupBy("capture_id", "row_no").agg(
-        F.max_by(F.when(F.col("slug") == "clave", F.col("value")), F.when(F.col("slug") == "clave", F.col("name"))).alias("clave"),
-        F.max_by(F.when(F.col("slug") == "nombre", F.col("value")), F.when(F.col("slug") == "nombre", F.col("name"))).alias("nombre"))
-    out = picked.select("capture_id", "row_no", "cells").join(agg, ["capture_id", "row_no"], "left") \
-        .join(best.select("capture_id", *RECORD), "capture_id")
-    return out.select(*RECORD, "row_no", F.coalesce("clave", F.lit("")).alias("clave"),
-                      F.coalesce("nombre", F.lit("")).alias("nombre"), "cells")
+    return latest_settlements(spark, base_dir).select(*RECORD, "row_no", "clave", "nombre", "cells")
+
+
+def settlement_gazetteer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every settlement named on the latest pages once: where it lies and how many communities claim it.
+
+    Names and places come from the latest page that lists it. Both distinct counts are exact; Spark plans them as
+    aggregates of partly aggregated rows, so that a settlement on very many pages is no burden.
+    """
+    rows = latest_settlements(spark, base_dir).where("clave <> ''")
+    latest = F.max_by(F.struct("nombre", "ambito", "latitud", "longitud"), F.struct("captured_at", "capture_id", "row_no"))
+    agg = rows.groupBy("catalog_id", "clave").agg(
+        latest.alias("at"), F.count_distinct("id_registro").alias("communities"), F.count_distinct("nombre").alias("names"))
+    return agg.select("catalog_id", "clave", "at.*", "communities", "names")
 
 
 FIELD_COLUMNS = D.HEADER_FIELDS + D.GENERAL_FIELDS + ["latitud_sede", "longitud_sede", "altitud_sede"]

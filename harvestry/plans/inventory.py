@@ -107,6 +107,19 @@ def snapshot_facts(spark: SparkSession, base_dir: str, max_pages: int | None = N
     return inv.snapshot_facts(li.pages, li.response_facts, li.union, li.totals, partial=max_pages is not None)
 
 
+def inventory_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each record's list attributes, the runs in which it held, and why it ended."""
+    li = ListInputs(spark, base_dir)
+    return inv.inventory_history(li.raw_items, li.response_facts)
+
+
+def pass_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The records that a pass over the list missed although another pass of its run has them."""
+    li = ListInputs(spark, base_dir)
+    rejects = li.occurrences.where(F.col("reject_reason").isNotNull()).select(*lp.ITEM_KEY).distinct()
+    return inv.pass_gaps(li.raw_items, li.response_facts, rejects)
+
+
 def page_range(spark: SparkSession, base_dir: str, max_pages: int | None = None) -> DataFrame:
     """Every list item of a run's pages beside the facts of the run, marked partial when `max_pages` limits the pages."""
     items = ListInputs(spark, base_dir, max_pages).items.select(*lp.ITEM_KEY, "id_registro")

@@ -154,11 +154,6 @@ def item_occurrences(resp: DataFrame, keep: list[str] | None = None) -> DataFram
     return resp.select(*RESPONSE_KEY, *keep, F.inline(typed))
 
 
-def typed_items(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Accepted, typed list items of valid responses (copies not yet removed)."""
-    return item_occurrences(responses(pages), keep).where(F.col("reject_reason").isNull()).drop("reject_reason", "item")
-
-
 def distinct_items(items: DataFrame) -> DataFrame:
     """Remove copies of logged responses: one row per item key."""
     return items.dropDuplicates(ITEM_KEY)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from harvestry.functions.json import keep_last_of_repeated_keys
 from harvestry.operators import detail as D
 from harvestry.session import shared_dir
+from harvestry.sinks.files import read_if_there
 from harvestry.sources import list_pages as lp
 from harvestry.sources.html import html_elements
 
@@ -53,11 +54,10 @@ def _write_batch(df: DataFrame, out: str, table: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, out: str, table: str, schema: T.StructType) -> DataFrame:
-    path = os.path.join(out, table)
-    there = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not there.getFileSystem(spark._jsc.hadoopConfiguration()).exists(there):
+    written = read_if_there(spark, os.path.join(out, table))
+    if written is None:
         return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())]))
-    return spark.read.parquet(path)
+    return written
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> None:

@@ -63,3 +63,44 @@ def test_pop_up_blocks_and_exports(spark, table_dir, tmp_path):
     assert lines[0] == ",".join(legacy.FLAT_PROTO_COLUMNS)
     assert len(lines) == 3 and "Calle Uno Centro" in lines[1] and lines[2] == ""
     assert tuple(legacy.final_status_proto(spark, base).first()) == (1, 2, 2, "ok")
+
+
+def test_pop_ups_are_stored_once(spark, table_dir, tmp_path):
+    def hour(n):
+        return AT + dt.timedelta(hours=n)
+
+    by_number, by_text = "<p>Número de registro: A-1</p>", "<p>sin número</p>"
+    linked = pop_up(by_text, "<p>general</p>").replace('<button data-bs-target="#g">', '<a href="" data-bs-target="#g">').replace("</button>", "</a>")
+    linked = linked.replace('<div class="tab-pane" id="g">', '<div class="tab-pane"><p>otra</p></div><div class="tab-pane" id="g">')
+    table_dir("modal_pages", [
+        (1, 1, 1, hour(0), pop_up(by_number, " ")),            # the pane had not loaded yet
+        (1, 1, 1, hour(1), pop_up(by_number, "<p>dato</p>")), (1, 1, 1, hour(1), pop_up(by_number, "<p>dato</p>")),
+        (1, 1, 2, hour(2), pop_up(by_number + "<p>más</p>", "<p>otro</p>")),   # the number alone decides
+        (1, 1, 3, hour(2), pop_up(by_text, "<p>dato</p>")), (1, 1, 4, hour(3), pop_up(by_text, "<p>dato</p>")),
+        (1, 1, 5, hour(3), linked),                            # same header, but another row of the list
+        (2, 1, 1, hour(4), pop_up(by_number, "<p>dato</p>")),  # another catalogue
+    ], POP_UP)
+    names = ["Uno", "Dos", "Tres", "Tres", "Cinco"]
+    rows = "".join(f"<tr><td>{n}</td><td>Yucatán</td><td>Sur</td><td><a>Ver detalle</a></td></tr>" for n in names)
+    head = "<thead><tr><th>Nombre Comunidad</th><th>Entidad Federativa</th><th>Municipio</th><th>Acción</th></tr></thead>"
+    page = f"<table>{head}<tbody>{rows}</tbody></table><p>Página 1 de 1 - Registros 3</p>"
+    base, out = table_dir("list_html", [(1, 1, AT, page)], LIST), str(tmp_path / "out")
+
+    def statuses():
+        return {(r.catalog_id, r.row_no, r.captured_at.hour - AT.hour): (r.numero_registro, r.status)
+                for r in legacy.run_old_harvest(spark, base, out, single_file=True).collect()}
+
+    def read(table):
+        return spark.read.parquet(f"{out}/{table}")
+
+    assert statuses() == {
+        (1, 1, 0): ("A-1", "empty"), (1, 1, 1): ("A-1", "stored"), (1, 2, 2): ("A-1", "known"), (1, 3, 2): ("", "stored"),
+        (1, 4, 3): ("", "known"), (1, 5, 3): ("", "stored"), (2, 1, 4): ("A-1", "stored")}
+    assert {r.row_number: r.datos_generales_texto for r in read("popup_records").where("catalog_id = 1").collect()} == {
+        1: "dato", 3: "dato", 5: "general"}                    # an empty href leaves the pane to the next attribute
+    assert [(r.reference, r.created_at) for r in read("popup_dead_letters").collect()] == [("page 1 row 1", AT)]
+    assert [tuple(r) for r in read("popup_status").collect()] == [(1, 3, 3, "ok")]
+    with open(glob.glob(f"{out}/popup_csv/*.csv")[0], encoding="utf-8-sig") as f:
+        lines = f.read().splitlines()
+    assert lines[0] == ",".join(legacy.FLAT_PROTO_COLUMNS) and len(lines) == 5
+    assert "stored" not in {status for _, status in statuses().values()} and read("popup_records").count() == 4
