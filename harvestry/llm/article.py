@@ -44,6 +44,16 @@ MARKS = frozenset("""
 # Beside these, such a word describes the page around an element, not the element ("has-sidebar").
 LOOSE = frozenset("has with no without open closed enabled disabled".split())
 
+# Inside an article, an id often names a chapter ("search-algorithms"). There it marks an element only if it holds no other words
+# than such marks and these, which name parts of a page.
+PAGE_PARTS = frozenset("area articles block box button buttons container form links list main post posts section stories top wrapper".split())
+# The marks among ids that no chapter of an article has.
+NO_CHAPTER = frozenset("ad ads advert adverts breadcrumb breadcrumbs comments cookie cookies disqus navbar newsletter respond sidebar".split())
+
+# Elements that end with the next one of their kind in the same list, row or table.
+_ITEMS = {name: (frozenset(kind), frozenset(whole)) for kind, whole in (
+    (("li",), ("ul", "ol", "menu")), (("dt", "dd"), ("dl",)), (("tr",), ("table",)), (("td", "th"), ("tr", "table"))) for name in kind}
+
 # A tag with its attributes; a quote counts only after "=", and one that never closes runs to the end, as in browsers.
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""")
 _ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|hidden|style|aria-hidden)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|([^\s"'>]++)))?+(?![\w-])""", re.I)
@@ -52,8 +62,8 @@ _NAME = re.compile(r"[A-Za-z]+")
 _CLOSE = {name: re.compile(f"</{name}(?=[\\s/>])", re.I) for name in RAW}
 
 
-def _marked(name: str, attributes: str) -> bool:
-    """Whether an element's attributes say that it holds no article text."""
+def _marked(name: str, attributes: str, inside: bool) -> bool:
+    """Whether an element's attributes say that it holds no article text. inside: whether an article holds the element."""
     if not attributes or name in ("html", "body"):
         return False
     for m in _ATTRIBUTE.finditer(attributes):
@@ -63,6 +73,10 @@ def _marked(name: str, attributes: str) -> bool:
         if key in ("class", "id", "role"):
             for word in value.split():
                 parts = {p.lower() for p in _NAME.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", word))}
+                if key == "id" and inside:
+                    known = NO_CHAPTER if name == "section" else MARKS
+                    if name in HEADINGS or not parts & known or parts - known - PAGE_PARTS:
+                        continue
                 if parts & MARKS and not parts & LOOSE:
                     return True
     return False
@@ -155,12 +169,17 @@ def page_lines(html: str) -> Lines:
             close("p")                 # a paragraph ends where the next block begins
         elif name == "a" and count.get("a"):
             close("a")
+        if name in _ITEMS:
+            kind, whole = _ITEMS[name]
+            last = next((out.name[k] for k in reversed(stack) if out.name[k] in kind or out.name[k] in whole), "")
+            if last in kind:
+                close(last)
         number = len(out.name)
         out.name.append(name)
         out.parent.append(stack[-1])
         out.end.append(1 << 62)
-        head = name == "header" and not any(count.get(w) for w in WHOLES)
-        if name in DROPPED or head or _marked(name, tag[3]):
+        inside = any(count.get(w) for w in WHOLES)
+        if name in DROPPED or name == "header" and not inside or _marked(name, tag[3], inside):
             drops.add(number)
             dropped += 1
         stack.append(number)

@@ -17,6 +17,20 @@ def test_whole_article_and_nothing_else():
     assert article_text(page(body)) == f"Head & more\n\nShort.\n\n{PARAGRAPH} Bold line end\n\none\n\ntwo\n\nEnd"
 
 
+def test_ids_of_chapters_drop_nothing():
+    chapters = "".join(f"<section id={c}><h2 id={c}-title>{c}</h2><p>{PARAGRAPH}</p></section>" for c in ("discussion", "search", "related-work", "notice"))
+    headings = "".join(f"<h3 id='{c}'>{c}</h3><p>{PARAGRAPH}</p>" for c in ("search-algorithms", "hidden-costs", "comments"))
+    noise = f"<div id=related-posts><p>{PARAGRAPH}</p></div><div id=shareButtons>Share</div><section id=comments><p>{PARAGRAPH}</p></section>"
+    titles = ["discussion", "search", "related-work", "notice", "search-algorithms", "hidden-costs", "comments"]
+    assert article_text(page(f"<article>{chapters}{headings}{noise}</article>")) == "\n\n".join(f"{t}\n\n{PARAGRAPH}" for t in titles)
+
+
+def test_items_end_with_the_next_one():
+    items = f"<ul><li class=share>Share<li>{PARAGRAPH}<ul><li class=ad>Buy<li>inner</ul><li>last</ul><dl><dt class=ad>Buy<dd>what</dl>"
+    assert article_text(page(f"<article>{items}<table><tr class=ad><td>Buy<tr><td>a<td class=ad>b<td>c</table></article>")) == (
+        f"{PARAGRAPH}\n\ninner\n\nlast\n\nwhat\n\na\n\nc")
+
+
 def test_blocks_without_article_element():
     body = f"<div id=x><div id=c><h2>Head</h2><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p><p>End</p></div><div><a href=1>Next story</a></div></div>"
     assert article_text(page(body)) == f"Head\n\n{PARAGRAPH}\n\n{PARAGRAPH}\n\nEnd"
