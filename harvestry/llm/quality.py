@@ -24,6 +24,8 @@ PRIOR = 0.8           # share of good text assumed before the labellers are hear
 # The value of each measure from which its labeller votes "bad"; below it, it abstains.
 LABELLERS = {
     "marks per word": 0.3,
+    "words with a mark": 0.25,
+    "other than letters": 0.2,
     "capital share": 0.5,
     "same word twice running": 0.2,
     "odd word length": 1.0,
@@ -52,8 +54,11 @@ def measures(data: bytes, words: list[bytes]) -> list[float]:
     length = sum(map(len, words)) / n
     # Long texts repeat words by nature: the share is taken against the square root of the length.
     expected = min(1.0, 8 / np.sqrt(n))
+    solid = len(data) - shape.count(b" ")
     return [
         len(_MARKS.findall(data)) / n,
+        sum(map(bool, map(_MARKS.search, words))) / n,
+        1 - (capitals + small) / max(solid, 1),
         capitals / max(capitals + small, 1),
         sum(map(eq, words, words[1:])) / n,
         float(n > 1 and not 1.5 <= length <= 25),
@@ -87,7 +92,7 @@ def quality_scores(docs: DataFrame, threshold: float = 0.5, train_rows: int = TR
     docs: `doc_id`, `text`; other columns are ignored. All documents vote into a
     table of vote patterns, from which expectation-maximisation estimates how
     reliable each labeller is. The scorer is fitted on the resulting posterior of
-    at most `train_rows` documents, taken in hash order, and applied to all. Null
+    at most `train_rows` documents, the first in hash order, and applied to all. Null
     counts as empty text, which scores like other very short text. Repeated rows
     each return a row; an empty table gives an empty result.
     """
@@ -107,12 +112,15 @@ def quality_scores(docs: DataFrame, threshold: float = 0.5, train_rows: int = TR
                 data, words = _read(t.as_py())
                 m = measures(data, words)
                 found.append((votes(m), features(data, words, m).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.binary())],
-                                             ["votes", "features"])
+            yield pa.RecordBatch.from_arrays([b["place"], pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.binary())],
+                                             ["place", "votes", "features"])
 
     patterns = rows.mapInArrow(vote, "votes array<int>, n long").groupBy("votes").agg(F.sum("n").alias("n")).collect()
-    sample = (rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
-              .mapInArrow(featured, "votes array<int>, features binary").collect())
+    # About twice as many documents as needed are read, each where it lies; only their features are put in order.
+    total = sum(r["n"] for r in patterns)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    sample = (rows.filter(place <= (1 << 33) * train_rows // max(total, 1)).select(place.alias("place"), "text")
+              .mapInArrow(featured, "place long, votes array<int>, features binary").orderBy("place", "features").limit(train_rows).collect())
     width = len(LABELLERS)
     model = fit_label_model(np.array([r["votes"] for r in patterns], int).reshape(-1, width), np.array([r["n"] for r in patterns], float), PRIOR, _START)
     beta = fit_linear(np.array([np.frombuffer(r["features"], np.float32) for r in sample]).reshape(-1, width + HASHED),

@@ -43,11 +43,13 @@ def test_quality_tells_junk_from_prose(spark):
     rng = random.Random(5)
     junk = [" ".join(rng.choice("### $$$ %%% &&& XX BUY NOW!!! WIN".split()) for _ in range(80)) for _ in range(60)]
     junk += ["buy buy buy now now now cheap cheap cheap " * 20] * 20
-    good = [prose(k, 120) for k in range(400)]
+    # Menus and glued marks, as crawled text holds them; most of their characters are letters.
+    junk += [sep.join(prose(1000 + k, 60).split()) for k, sep in enumerate([" | ", "&&& ", "### ", " * "] * 20)]
+    good = [prose(k, 120) for k in range(700)]
     rows = [(k, t, None, "", "", "", "", "") for k, t in enumerate(good + junk)]
-    scores = {r["doc_id"]: r["kept"] for r in quality.quality_scores(frame(spark, rows)).collect()}
-    assert sum(scores[k] for k in range(400)) >= 396
-    assert sum(scores[k] for k in range(400, 480)) <= 8
+    scores = {r["doc_id"]: r["kept"] for r in quality.quality_scores(frame(spark, rows), train_rows=500).collect()}
+    assert sum(scores[k] for k in range(700)) >= 693
+    assert sum(scores[k] for k in range(700, 780)) <= 8 and sum(scores[k] for k in range(780, 860)) <= 8
     assert quality.quality_scores(frame(spark)).count() == len(documents())
     assert quality.quality_scores(frame(spark, [])).count() == 0
 
