@@ -90,9 +90,11 @@ def _training(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     long_words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{8,}"), F.lit(0))
     lowest = F.slice(F.sort_array(F.array_distinct(F.transform(long_words, lambda w: F.xxhash64(w)))), 1, 3)
     mark = F.when(F.size(lowest) == 3, F.xxhash64(lowest)).otherwise(F.xxhash64("text"))
-    return (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"))
-            .withColumn("_mark", mark).dropDuplicates(["toxic", "_mark"])
-            .select("text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(2)).cast("int").alias("half")))
+    # At most `rows` ids go to every executor, so that only the chosen texts move.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    one = texts.groupBy("toxic", mark.alias("_mark")).agg(F.min(F.struct("doc_id", "text")).alias("one"))
+    return one.select("one.text", F.col("toxic").cast("int").alias("toxic"),
+                      F.pmod(F.xxhash64(F.lit(3), "one.doc_id"), F.lit(2)).cast("int").alias("half"))
 
 
 def _learn_terms(train: DataFrame) -> list[Lexicon]:
