@@ -5,6 +5,7 @@ Everything that touches text is a Spark SQL expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -23,12 +24,21 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
-# Common given names in English, French, German and Spanish.
+# Common given names, by language.
 GIVEN_NAMES = """
-    James John Robert Michael William David Richard Thomas Mary Patricia Jennifer Linda Elizabeth Susan Sarah Karen
-    Jean Pierre Michel Philippe Nicolas Marie Nathalie Isabelle Sylvie Catherine
-    Hans Peter Wolfgang Klaus Jürgen Stefan Ursula Monika Petra Sabine
-    José Juan Antonio Manuel Francisco Carlos María Carmen Ana Isabel Dolores Pilar
+    James John Robert Michael William David Richard Thomas Charles Daniel Matthew Anthony Mark Steven Paul Andrew Joshua Kevin Brian George
+    Edward Jason Jeffrey Ryan Jacob Gary Eric Jonathan Stephen Justin Scott Benjamin Samuel Alexander Patrick Jack Oliver Harry Simon Luke
+    Mary Patricia Jennifer Linda Elizabeth Susan Sarah Karen Emma Olivia Sophia Emily Jessica Margaret Nancy Lisa Betty Ashley Kimberly
+    Donna Michelle Amanda Melissa Deborah Stephanie Rebecca Laura Cynthia Amy Angela Anna Nicole Samantha Katherine Christine Rachel Helen
+    Jean Pierre Michel Philippe Nicolas Marie Nathalie Isabelle Sylvie Catherine François Jacques Julien Antoine Camille Chloé Céline Élodie
+    Hans Peter Wolfgang Klaus Jürgen Stefan Ursula Monika Petra Sabine Heike Andreas Christian Martin Sebastian Matthias Jan Lukas Claudia Julia
+    José Juan Antonio Manuel Francisco Carlos María Carmen Ana Isabel Dolores Pilar Javier Miguel Luis Pedro Diego Pablo Lucía Elena Marta
+    Mohammed Muhammad Ahmed Ali Omar Hassan Ibrahim Fatima Aisha Giovanni Marco Giulia Ivan Olga Dmitri Natalia Wei Yuki Hiroshi Priya Raj Amit
+""".split()
+# What ends the name of a street, a company or an institution that is called after someone.
+NOT_PEOPLE = """
+    Street Road Avenue Lane Square Park Bridge Island River Lake Valley County City Airport Station Hotel Museum Theatre Hospital School
+    College University Institute Foundation Church Award Prize Records Press Company Group Bank Straße Platz Calle Plaza Avenida
 """.split()
 # Starts of keys that large services hand out.
 KEY_STARTS = "AKIA ASIA ghp_ gho_ glpat- xoxb- xoxp- sk_live_ sk-".split()
@@ -59,6 +69,8 @@ NAME = (rf"(?<!\p{{L}})(?=\p{{Lu}})(?!{_TITLE})(?:"
 
 CONTEXT = 24            # characters before a candidate that are looked at
 THRESHOLD = 0.5
+TURNS = 500             # results that are gathered before they join the others of their text
+BLOCK = 4096            # characters of a text that are cut at once
 VOTERS = ("pattern", "word list", "context", "digits", "length")
 # Votes whose meaning is known, so that a corpus with few names or few secrets still finds them.
 KNOWN = {
@@ -67,6 +79,7 @@ KNOWN = {
     (0, 0, 1, 1, -1): 1,    # short, after a secret word
     (1, 0, 0, 1, 1): 1,     # long and random by its characters
     (0, -1, 0, 0, 0): 0,    # capitals only
+    (-1, 1, 0, 0, 0): 0,    # a street or company called after someone
     (0, 0, 0, 1, 1): 0,     # letters and digits only, long or short
     (0, 0, 0, 1, -1): 0,
     (-1, 0, 0, 0, 1): 0,    # words with a number
@@ -74,21 +87,47 @@ KNOWN = {
 _START = ((0.4, 0.55, 0.05), (0.1, 0.3, 0.6))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, however often `use` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_turn(items: Column, result: str, add: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """A result of type `result` for each item, where every item goes on from the place that the one before it reached.
+
+    add: the new place and the result, from the place so far (0 at first) and an item. Adding to a list copies it, so
+    results are gathered in lists of `TURNS`; very many items then take little more than linear time.
+    """
+    def step(held: Column, item: Column) -> Column:
+        at, found = add(held["at"], item)
+        return F.struct(at.alias("at"), F.concat(held["found"], F.array(found)).alias("found"))
+
+    def some(items: Column) -> Column:
+        def part(held: Column, number: Column) -> Column:
+            start = F.struct(held["at"].alias("at"), F.from_json(F.lit("[]"), f"array<{result}>").alias("found"))
+            done = F.aggregate(F.slice(items, number * TURNS + 1, F.lit(TURNS)), start, step)
+            return F.struct(done["at"].alias("at"), F.concat(held["lists"], F.array(done["found"])).alias("lists"))
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / TURNS).cast("int"))
+        start = F.struct(F.lit(0).alias("at"), F.from_json(F.lit("[]"), f"array<array<{result}>>").alias("lists"))
+        return F.aggregate(numbers, start, part, lambda held: F.flatten(held["lists"]))
+
+    return _once(items, some)
+
+
 def _spans(text: Column, pattern: str, context: int = 0) -> Column:
     """Leftmost non-overlapping matches: `start`, `end` (code points, end exclusive), `value`, and the text just `before`."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     before = (lambda x: F.lower(F.right(x["between"], F.lit(context)))) if context else (lambda x: F.lit(""))
-    none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string,before:string>>")
 
-    def add(held: Column, x: Column) -> Column:
-        start = held["at"] + F.length(x["between"])
+    def add(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["between"])
         end = start + F.length(x["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["found"].alias("value"), before(x).alias("before"))
-        return F.struct(end.alias("at"), F.concat(held["spans"], F.array(span)).alias("spans"))
+        return end, F.struct(start.alias("start"), end.alias("end"), x["found"].alias("value"), before(x).alias("before"))
 
+    span = "struct<start:int,end:int,value:string,before:string>"
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
-    folded = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda held: held["spans"])
-    return F.when(F.size(found) > 0, folded).otherwise(none)
+    return F.when(F.size(found) > 0, _in_turn(pairs, span, add)).otherwise(F.from_json(F.lit("[]"), f"array<{span}>"))
 
 
 def _digits(value: Column) -> Column:
@@ -141,7 +180,7 @@ def _voted(kind: str, span: Column) -> Column:
     else:
         introduced = before.rlike(r"(?<!\p{L})" + _any_of(NAME_WORDS) + r"[.:]? ?$")
         votes = [
-            _vote(F.lit(False), ~value.rlike(r"^\p{L}{2,} \p{L}{2,}")),
+            _vote(F.lit(False), ~value.rlike(r"^\p{L}{2,} \p{L}{2,}") | value.rlike(f" {_any_of(NOT_PEOPLE)}$")),
             _vote(value.rlike("^" + _any_of(GIVEN_NAMES) + " "), ~introduced),
             _vote(introduced),
             F.lit(0),
@@ -220,16 +259,23 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
                  F.transform(decided(text, weights), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def cover(held: Column, s: Column) -> Column:
-        """Append what stands before the span and its mark; a span that starts inside the last one only extends it."""
-        plain = F.substring(text, held["at"] + 1, s["start"] - held["at"])
-        more = F.concat(held["parts"], F.array(plain, F.concat(F.lit("["), s["kind"], F.lit("]"))))
-        return F.struct(F.greatest(held["at"], s["end"]).alias("at"), F.when(s["start"] < held["at"], held["parts"]).otherwise(more).alias("parts"))
+    def masked(blocks: Column) -> Column:
+        def cut(start: Column, length: Column) -> Column:
+            first, last = (F.floor(at / BLOCK).cast("int") for at in (start, start + length))
+            return F.substring(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), start % BLOCK + 1, length)
+
+        def cover(at: Column, s: Column) -> tuple[Column, Column]:
+            """What stands before the span and its mark; a span that starts inside an earlier one only extends it."""
+            mark = F.concat(cut(at, s["start"] - at), F.lit("["), s["kind"], F.lit("]"))
+            return F.greatest(at, s["end"]), F.when(s["start"] < at, "").otherwise(mark)
+
+        end = F.array_max(F.transform("_spans", lambda s: s["end"]))
+        return F.concat(F.array_join(_in_turn(F.col("_spans"), "string", cover), ""), F.substring(text, end + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(F.col("_spans"), start, cover, lambda held: F.concat(
-        F.array_join(held["parts"], ""), F.substring(text, held["at"] + 1, F.length(text))))
-    out = docs.withColumn("_spans", spans).withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(text))
+    # Positions are looked up in blocks, because finding one in a whole text means reading it from its start.
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK).cast("int")),
+                         lambda k: F.substring(text, k * BLOCK + 1, F.lit(BLOCK)))
+    out = docs.withColumn("_spans", spans).withColumn("text", F.when(F.size("_spans") > 0, _once(blocks, masked)).otherwise(text))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
