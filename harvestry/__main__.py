@@ -5,6 +5,11 @@
     python -m harvestry details  --data DIR --out DIR
     python -m harvestry export   --data DIR --out DIR [--single-file]
     python -m harvestry all      --data DIR --out DIR
+    python -m harvestry harvest  --data DIR --out DIR [--single-file]
+    python -m harvestry popups   --data DIR --out DIR [--single-file]
+
+`harvest` is one incremental run from responses to exports, `popups` the same for the
+older harvester's pop-ups: both extend the stores under `--out` by what they lack.
 
 `--data` holds the captured tables as parquet (catalog_pages, detail_pages,
 stored_details, ...). On a cluster, submit this module with spark-submit; the
@@ -18,7 +23,7 @@ import argparse
 import os
 import sys
 
-from harvestry.plans import jobs
+from harvestry.plans import harvest, jobs, legacy
 from harvestry.session import build_session, submitted_session
 
 
@@ -29,7 +34,7 @@ def _under_spark_submit() -> bool:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="harvestry", description=__doc__.split("\n\n")[0])
-    parser.add_argument("step", choices=["ingest", "check", "details", "export", "all"])
+    parser.add_argument("step", choices=["ingest", "check", "details", "export", "all", "harvest", "popups"])
     parser.add_argument("--data", required=True, help="folder of the captured tables")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--rounds", type=int, default=5, help="reconciliation passes after the first")
@@ -52,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
                 jobs.require_complete_index(spark, args.data, args.rounds, args.max_pages).show(truncate=False)
             elif step == "details":
                 jobs.extract_details(spark, args.data, args.out, args.strict).orderBy("catalog_id", "run_id").show(truncate=False)
+            elif step == "harvest":
+                harvest.run_harvest(spark, args.data, args.out, args.single_file).groupBy("catalog_id", "source").count().show()
+            elif step == "popups":
+                legacy.run_old_harvest(spark, args.data, args.out, args.single_file).groupBy("catalog_id", "status").count().show()
             else:
                 jobs.export_records(spark, args.data, args.out, args.single_file).show(truncate=False)
     except (jobs.IndexIncomplete, jobs.CapturesRejected) as exc:

@@ -329,11 +329,11 @@ def rejected_captures(di: DetailInputs, records: DataFrame) -> DataFrame:
                     "phase", msg.alias("error_text"), F.col("captured_at").alias("created_at")))
 
 
-def latest_usable_captures(captures: DataFrame) -> DataFrame:
-    """Per record, the usable capture with the largest captured_at (ties: largest capture_id)."""
+def latest_usable_captures(captures: DataFrame, with_time: bool = False) -> DataFrame:
+    """Per record, the usable capture with the largest captured_at (ties: largest capture_id), on request with that time."""
     u = captures.where(D.usable(F.col("http_status"), F.col("html")))
     best = u.groupBy(*RECORD).agg(F.max(F.struct("captured_at", "capture_id")).alias("at"), F.count(F.lit(1)).alias("captures"))
-    return best.select(*RECORD, "at.*", "captures")
+    return best.select(*RECORD, "at.capture_id", "captures", *["at.captured_at"] * with_time)
 
 
 def latest_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -344,7 +344,7 @@ def latest_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     shared_dir(spark)
     keys = read_table(spark, base_dir, DETAIL_PAGES, CAPTURE_COLUMNS)
-    best = latest_usable_captures(keys).select("capture_id", "captured_at", *RECORD).checkpoint(eager=True)
+    best = latest_usable_captures(keys, with_time=True).select("capture_id", "captured_at", *RECORD).checkpoint(eager=True)
     di = DetailInputs(spark, base_dir, keep=lambda captures: captures.join(best.select("capture_id"), "capture_id", "left_semi"))
     lst = di.kinds.where(F.col("kind") == "listado_asentamientos").select("capture_id", "table_ord")
     picked = di.table_rows.join(lst, ["capture_id", "table_ord"])
