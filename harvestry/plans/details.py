@@ -336,16 +336,22 @@ def latest_usable_captures(captures: DataFrame, with_time: bool = False) -> Data
     return best.select(*RECORD, "at.capture_id", "captures", *["at.captured_at"] * with_time)
 
 
-def latest_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the settlement table of each record's latest usable capture.
+def latest_pages(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DetailInputs]:
+    """The latest usable capture of each record, and its parsed page.
 
-    Columns: capture_id, captured_at, the record, row_no, `cells` and the cells named in `SETTLEMENT_CELLS`. The latest
-    captures are chosen by their keys, so that only their pages are parsed.
+    The captures are chosen by their keys, so that only their pages are parsed.
     """
     shared_dir(spark)
     keys = read_table(spark, base_dir, DETAIL_PAGES, CAPTURE_COLUMNS)
     best = latest_usable_captures(keys, with_time=True).select("capture_id", "captured_at", *RECORD).checkpoint(eager=True)
-    di = DetailInputs(spark, base_dir, keep=lambda captures: captures.join(best.select("capture_id"), "capture_id", "left_semi"))
+    return best, DetailInputs(spark, base_dir, keep=lambda captures: captures.join(best.select("capture_id"), "capture_id", "left_semi"))
+
+
+def settlements_on(best: DataFrame, di: DetailInputs) -> DataFrame:
+    """Rows of the settlement tables on the pages that `latest_pages` gives.
+
+    Columns: capture_id, captured_at, the record, row_no, `cells` and the cells named in `SETTLEMENT_CELLS`.
+    """
     lst = di.kinds.where(F.col("kind") == "listado_asentamientos").select("capture_id", "table_ord")
     picked = di.table_rows.join(lst, ["capture_id", "table_ord"])
     agg = D.header_slugs(picked).groupBy("capture_id", "row_no").agg(*[
@@ -356,6 +362,11 @@ def latest_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
                       *[F.coalesce(c, F.lit("")).alias(c) for c in SETTLEMENT_CELLS])
 
 
+def latest_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the settlement table of each record's latest usable capture."""
+    return settlements_on(*latest_pages(spark, base_dir))
+
+
 def settlement_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_settlements(spark, base_dir).select(*RECORD, "row_no", "clave", "nombre", "cells")
 
