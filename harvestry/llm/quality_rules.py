@@ -22,6 +22,9 @@ LOWEST = [(0, 0.4), (100, 0.9), (120, 1.0), (140, 1.05), (160, 1.08), (240, 1.15
 HIGHEST = [(200, 2.5), (1_000, 2.8), (4_000, 3.1), (16_000, 3.4), (None, 4.0)]
 CHUNK = 4096                # bytes; the last chunk takes the remainder
 CHUNK_BAND = (1.65, 3.1)
+# Characters of three bytes or more, as in Chinese, carry more in each: prose reaches 1.29 in 900 bytes and 1.38 at length, as
+# random characters do. Lower limits sink by this part where a text holds nothing else, and by less where it is mixed.
+WIDE_DISCOUNT = 0.25
 MAX_ODD_CHUNKS = 0.25       # share of chunks that may lie outside their band
 
 WINDOW = 5
@@ -58,6 +61,11 @@ def duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def lenience(data: bytes) -> float:
+    """Factor on lower limits, by the share of bytes in characters of three bytes or more."""
+    return 1 - WIDE_DISCOUNT * min(3 * int((np.frombuffer(data, np.uint8) >= 0xE0).sum()) / max(len(data), 1), 1)
+
+
 def compression(data: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, int, int]:
     """Ratio of the whole text, chunks outside their band, and chunks in all."""
     def ratio(part: bytes) -> float:
@@ -65,7 +73,7 @@ def compression(data: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, i
 
     edges = [*range(0, max(len(data) - CHUNK, 0) + 1, CHUNK)]
     chunks = [data[a:b] for a, b in zip(edges, [*edges[1:], len(data)])] if len(data) >= 2 * CHUNK else []
-    odd = sum(not CHUNK_BAND[0] <= ratio(c) <= CHUNK_BAND[1] for c in chunks)
+    odd = sum(not CHUNK_BAND[0] * lenience(c) <= ratio(c) <= CHUNK_BAND[1] for c in chunks)
     return (ratio(data) if data else 1.0), odd, len(chunks)
 
 
@@ -76,7 +84,7 @@ def judge(text: str | None, packer: zstandard.ZstdCompressor) -> tuple:
     repeats = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
     ratio, odd, chunks = compression(data, packer)
-    low = np.interp(len(data), *zip(*LOWEST))
+    low = np.interp(len(data), *zip(*LOWEST)) * lenience(data)
     high = next(ratio for size, ratio in HIGHEST if size is None or len(data) <= size)
     kept = not failed and bool(low <= ratio <= high) and odd <= MAX_ODD_CHUNKS * chunks
     return len(words), chars, len(_SYMBOLS.findall(text or "")), duplicate_lines(data), repeats, failed, kept, ratio, odd

@@ -108,3 +108,17 @@ def test_random_characters_are_rejected_at_every_length():
     assert all(kept(good[:size]) for size in (80, 150, 300, 1000, 2000, 4000, 8000, 16000, 40000))
     parts = [random_words(k, 4096, mixed) if k % 5 < 3 else good[4096 * k: 4096 * (k + 1)] for k in range(10)]
     assert not kept("".join(parts))
+
+
+CHINESE = (
+    "春天来了，公园里的花都开了。孩子们在草地上奔跑，老人们坐在长椅上聊天。远处的湖面上有几只小船，慢慢地划向对岸。昨天晚上下了一场雨，空气变得非常清新。"
+    "我们决定带上午饭，到山脚下的村庄去走一走。路上遇见一位卖茶的农民，他说今年的收成比去年好得多。他的女儿在城里读大学，每个月回家一次。"
+    "村口有一座石桥，据说已经有三百年的历史。桥下的水很浅，可以看见鱼在石头之间游动。下午我们参观了当地的博物馆，里面陈列着古代的陶器、铜镜和书信。"
+    "讲解员告诉我们，这个地区从前是重要的贸易中心，商人们从这里把丝绸运往西方。傍晚的时候，太阳落到山后，天空变成了橙色和紫色。")
+
+
+def test_chinese_prose_is_kept_at_every_length():
+    packer = zstandard.ZstdCompressor(level=3)
+    phrases = CHINESE.replace("，", "， ").replace("。", "。 ")
+    for end in range(120, len(phrases) + 1, 20):
+        assert quality_rules.judge(phrases[:end], packer)[6], end
