@@ -240,10 +240,11 @@ def encoded(docs: DataFrame, model: str, seed: int = 0, verify: bool = False) ->
     executors. The sample depends on id, text and seed alone, so reruns agree and
     repeated rows get the same pieces; another seed gives other segmentations of
     the same texts. With `verify`, `restored` says whether the pieces decode to
-    the very text. Null and empty texts have no pieces. An empty table gives an
-    empty result.
+    the very text. Null and empty texts have no pieces. Columns that `docs` already
+    has under these names are replaced. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
+    docs = docs.drop("piece_ids", *["restored"] * verify)
     held = docs.sparkSession.sparkContext.broadcast(Pieces(model))
     added = [StructField("piece_ids", ArrayType(IntegerType()))] + [StructField("restored", BooleanType())] * verify
 

@@ -48,8 +48,14 @@ def test_mixed_documents_are_whole_and_near_the_target(spark):
     taken = {r["doc_id"]: r for r in mixing.words_taken(docs).collect()}
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    copies = Counter(r["doc_id"] for r in mixed.select("doc_id").distinct().collect())
-    assert copies.keys() <= taken.keys()
+    got: Counter = Counter()
+    for r in mixed.select("source", "text").collect():
+        got[r["source"]] += words(r["text"])
+    source = {r["doc_id"]: r["source"] for r in docs.collect()}
+    for s in set(source.values()):
+        of_source = [r for k, r in taken.items() if source[k] == s]
+        # Only the document at the cut is taken or left as a whole.
+        assert abs(got[s] - of_source[0]["target"]) <= max(r["size"] for r in of_source) / 2 + 1
 
 
 def test_shards_are_even_and_keep_copies_together(spark):

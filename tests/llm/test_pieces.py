@@ -29,6 +29,13 @@ def test_round_trip_and_reruns(spark):
     assert pieces.decoded(pieces.encoded(frame(spark, []), pieces.model_path()), pieces.model_path()).count() == 0
 
 
+def test_columns_of_the_same_name_are_replaced(spark):
+    docs = frame(spark)
+    old = docs.selectExpr("*", "'old' as piece_ids", "'old' as restored")
+    got = pieces.encoded(old, pieces.model_path(), verify=True)
+    assert got.columns == [*docs.columns, "piece_ids", "restored"] and all(r["restored"] for r in got.collect())
+
+
 def test_very_long_texts_are_cut_between_words_only(vocabulary, monkeypatch):
     monkeypatch.setattr(pieces, "GROUP_CHARS", 10)
     text = "a  few words,   and ▁ more\n" * 20 + "x" * 100 + "   "
