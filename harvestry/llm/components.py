@@ -21,6 +21,16 @@ def _to_least(links: DataFrame) -> DataFrame:
     return links.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int")).join(least, ["a", "salt"])
 
 
+def with_least(members: DataFrame, value: str) -> DataFrame:
+    """`members` with `component_id`, the least `value` of all rows with their `component`.
+
+    Salted like the links above, so that a component with very many rows is spread over tasks.
+    """
+    least = members.groupBy("component").agg(F.min(value).alias("component_id"))
+    least = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return members.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(SALTS)).cast("int")).join(least, ["component", "salt"]).drop("salt")
+
+
 def components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Rows (`node`, `component`) for every node of `links` (`a`, `b`); the component is its least node.
 

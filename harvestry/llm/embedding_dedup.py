@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm.common import read, saved
-from harvestry.llm.components import components
+from harvestry.llm.components import components, with_least
 from harvestry.llm.local_links import roots
 from harvestry.session import ship_package
 
 MIN_COSINE = 0.95
 BLOCK = 4096        # vectors in one sequence interval
 LEAF = 512          # vectors compared in one matrix product
+VISITORS = 8        # intervals that one task compares with another, about
 GRID_DIMS = 4       # leading principal dimensions that order the sequence
 BOX_DIMS = 16       # leading principal dimensions whose ranges prove a distance
 BASIS_ROWS = 5000   # sample that the principal dimensions are fitted on; any basis gives the same links
@@ -162,9 +163,15 @@ def _join_blocks(home: dict, other: dict, bases: dict, cosine: float, reach: flo
 
 
 def _links(blocks: DataFrame, pairs: DataFrame, bases: dict, cosine: float, reach: float) -> DataFrame:
-    """Rows (`a`, `b`, `n`): `n` linked vectors of `a` where `b` is null, else a link of `a` and `b`."""
-    homes = blocks.select(F.col("block").alias("home"), F.lit(0).alias("visits"), "*")
-    guests = pairs.join(blocks, pairs["visitor"] == blocks["block"]).select("home", F.lit(1).alias("visits"), *blocks.columns)
+    """Rows (`a`, `b`, `n`): `n` linked vectors of `a` where `b` is null, else a link of `a` and `b`.
+
+    An interval that is near to many others is sent out once for each part of them, so no task receives them all.
+    """
+    parts = pairs.groupBy("home").agg(F.ceil(F.count("*") / VISITORS).alias("parts"))
+    dealt = saved(pairs.join(parts, "home").select("home", "visitor", F.pmod(F.xxhash64("visitor"), "parts").alias("part")))
+    homes = dealt.select("home", "part").distinct().join(blocks, F.col("home") == F.col("block")).select(
+        "home", "part", F.lit(0).alias("visits"), *blocks.columns)
+    guests = dealt.join(blocks, F.col("visitor") == F.col("block")).select("home", "part", F.lit(1).alias("visits"), *blocks.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         home: dict = {}
@@ -179,7 +186,7 @@ def _links(blocks: DataFrame, pairs: DataFrame, bases: dict, cosine: float, reac
                     [pa.array(np.r_[key, a]), pa.array([None] * len(key) + b.tolist(), pa.int64()),
                      pa.array(np.r_[n, np.zeros(len(a), np.int64)])], ["a", "b", "n"])
 
-    return (homes.union(guests).repartition("home").sortWithinPartitions("home", "visits")
+    return (homes.union(guests).repartition("home", "part").sortWithinPartitions("home", "part", "visits")
             .mapInArrow(run, "a long, b long, n long"))
 
 
@@ -208,8 +215,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame
     member = components(found.filter("b is not null").select("a", "b")).withColumnRenamed("node", "key")
     classed = (distinct.select("copy", "key", "least").join(counts, "key").join(member, "key", "left")
                .withColumn("component", F.coalesce("component", "key")))
-    least = classed.groupBy("component").agg(F.min("least").alias("component_id"))
-    per_copy = classed.join(least, "component").select("copy", "n_links", "component_id")
+    per_copy = with_least(classed, "least").select("copy", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
     return units.select("vec_id", "copy").join(per_copy, "copy", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.llm.common import read, saved
-from harvestry.llm.components import components
+from harvestry.llm.components import components, with_least
 from harvestry.llm.local_links import roots
 from harvestry.session import ship_package
 
@@ -20,6 +20,7 @@ SHINGLE = 4
 MAX_BITS = 4
 HASH_SEED = 42
 LEAF = 256
+HELD_LINKS = 1_000_000  # links that a task holds before it merges them into components
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -77,14 +78,35 @@ def tree_links(x: np.ndarray, most: int) -> np.ndarray:
     A vantage-point tree: rows are split at the median distance to a vantage
     fingerprint. Two rows on different sides can be linked only if both distances
     lie within `most` of the border, so only those boundary rows are compared
-    across; everything else is settled inside its branch.
+    across; everything else is settled inside its branch. Links are merged into
+    components as they come, so memory grows with the rows, not with the links.
     """
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+    label = np.arange(len(x))
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting = 0
+
+    def merge() -> None:
+        nonlocal label, waiting
+        a, b = (np.concatenate(c) for c in zip(*held, (np.arange(len(x)), label)))
+        label = roots(len(x), a, b)
+        held.clear()
+        waiting = 0
+
+    def link(i: np.ndarray, j: np.ndarray) -> None:
+        nonlocal waiting
+        for a, b in _across(x, i, j, most):
+            apart = label[a] != label[b]
+            if apart.any():
+                held.append((a[apart], b[apart]))
+                waiting += len(held[-1][0])
+            if waiting > HELD_LINKS:
+                merge()
+
     stack = [np.arange(len(x))]
     while stack:
         rows = stack.pop()
         if len(rows) <= LEAF:
-            found += _across(x, rows, rows, most)
+            link(rows, rows)
             continue
         d = _distance(x[rows], x[rows[0]]).astype(np.int64)
         border = int(np.median(d))
@@ -93,12 +115,12 @@ def tree_links(x: np.ndarray, most: int) -> np.ndarray:
             border = int(d.max()) - 1
             inner = d <= border
         if not inner.any() or inner.all():  # equal distances: no branch to prune
-            found += _across(x, rows, rows, most)
+            link(rows, rows)
             continue
         stack += [rows[inner], rows[~inner]]
-        found += _across(x, rows[inner & (d > border - most)], rows[~inner & (d <= border + most)], most)
-    a, b = (np.concatenate(c) for c in zip(*found))
-    return roots(len(x), a, b)
+        link(rows[inner & (d > border - most)], rows[~inner & (d <= border + most)])
+    merge()
+    return label
 
 
 def _bands(count: int) -> list[tuple[int, int]]:
@@ -184,8 +206,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     member = components(fingerprint_links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     joined = distinct.join(member, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_print = joined.join(least, "component").select("fingerprint", "component_id")
+    by_print = with_least(joined, "least").select("fingerprint", "component_id")
     return prints.join(by_print, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -94,3 +94,15 @@ def test_empty_tables(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert embedding_dedup.near_duplicates(empty).count() == 0
+
+
+def test_links_merged_in_parts_give_the_same_classes(monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = rng.integers(0, 1 << 63, 6).astype(np.uint64)
+    flips = (np.uint64(1) << rng.integers(0, 12, (900, 3)).astype(np.uint64))
+    x = np.unique(centres[rng.integers(0, 6, 900)] ^ flips[:, 0] ^ flips[:, 1] ^ flips[:, 2])
+    whole = simhash.tree_links(x, 4)
+    monkeypatch.setattr(simhash, "HELD_LINKS", 50)
+    assert (simhash.tree_links(x, 4) == whole).all()
+    near = np.bitwise_count(x[:, None] ^ x[None, :]) <= 4
+    assert len(set(whole)) == 6 and (whole[:, None] == whole[None, :])[near].all()
