@@ -1,6 +1,8 @@
 """The element relation built from one HTML document."""
 
-from harvestry.sources.html import parse_document
+import pyarrow as pa
+
+from harvestry.sources.html import BATCH_CHARS, element_batches, parse_document
 
 COLS = ["ord", "end", "parent", "depth", "tag", "cls", "eid", "attrs", "text", "near_mark", "near_table", "near_tr"]
 
@@ -64,3 +66,16 @@ def test_empty_and_junk_documents():
     assert rows("") == []
     assert [e["tag"] for e in rows("not html at all")] == []
     assert [e["tag"] for e in rows("</div></p><p>x")] == ["p"]
+
+
+def test_elements_of_many_pages_come_in_small_batches():
+    page = "<div class='row'>" + "<p>text</p>" * 100 + "</div>"
+    pages = pa.RecordBatch.from_pydict({"page": list(range(2000)), "html": [page if i % 10 else None for i in range(2000)]})
+    found = list(element_batches([pages], ["page"], "html", parse_document, keep_documents=True))
+    most = (BATCH_CHARS // len(page) + 1) * 101
+    assert max(b.num_rows for b in found) <= most + BATCH_CHARS // len(page)
+    table = pa.Table.from_batches(found)
+    assert table.num_rows == 1800 * 101 + 200
+    assert table["page"].to_pylist() == [i for i in range(2000) for _ in range(101 if i % 10 else 1)]
+    assert table.slice(1, 101).select(COLS).to_pylist() == [
+        r | {"attrs": []} for r in rows(page)]
