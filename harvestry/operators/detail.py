@@ -2,9 +2,9 @@
 
 Input is the element relation of `harvestry.sources.html` keyed by
 `capture_id`. Per-capture facts (which div is the header block, which the
-general pane, which rows are direct children of each) are window aggregates
-partitioned by `capture_id`, so they ride on one exchange; groupings that follow
-are keyed by `capture_id` first and reuse it.
+general pane, which rows are direct children of each) are read from each page's
+own list of elements; groupings that follow are keyed by `capture_id` first and
+share one exchange.
 
 Text rule: an element's text is its text content with character references
 decoded twice (the tokenizer does the second decode) and white space collapsed.
@@ -30,15 +30,16 @@ TABLE_KINDS = ["tipo_comunidad", "localidad_sede", "asentamientos_cantidad", "li
 # All Unicode white space, with the four ASCII separators.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
-_SPAN = ["ord", "end"]
-
+PAIR_TAGS = ["h6", "p", "span"]
+TABLE_TAGS = ["table", "thead", "tbody", "tr", "th", "td"]
 
-def _classes(c: Column) -> Column:
-    return F.split(F.coalesce(c, F.lit("")), "[ \t\n\r\f]+")
+_SPAN = ["ord", "end"]
+_SPANS = "array<struct<ord:int,end:int,parent:int,cls:string,eid:string>>"
 
 
-def has_class(name: str) -> Column:
-    return F.array_contains(_classes(F.col("cls")), name)
+def has_class(cls: Column, name: str) -> Column:
+    """Whether a class attribute names the class."""
+    return F.coalesce(cls.rlike(f"(^|[ \\t\\n\\r\\f]){name}([ \\t\\n\\r\\f]|$)"), F.lit(False))
 
 
 def _inside(span: Column) -> Column:
@@ -59,48 +60,70 @@ def usable(status_col: Column, html: Column) -> Column:
 # Section facts per capture
 
 
-def annotate(elements: DataFrame) -> DataFrame:
-    """Add clean text and per-capture section facts to every element.
+def sections(documents: DataFrame) -> DataFrame:
+    """Add the section facts of every document, and keep the divs that its rows are found by.
 
-    Columns added: ctext, hdr / gen (struct ord,end of the header block and
-    general pane, null when absent), header_kind, general_kind, is_hrow /
-    is_grow (div.row direct children of the block / pane), hrow / grow (the
-    such row an element lies in, if any), in_header, in_general.
+    Columns added: hdr / gen (the header block and the general pane, null when
+    absent), header_kind, general_kind, hrows / grows (the div.row direct
+    children of the block / pane).
     """
-    w_all = Window.partitionBy(CAP).orderBy("ord").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    w_run = Window.partitionBy(CAP).orderBy("ord").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    span = F.struct(*_SPAN)
-    is_div = F.col("tag") == "div"
-    e = elements.withColumn("ctext", F.when(F.col("text").isNotNull(), norm_space("text")))
-    fx = F.min(F.when(is_div & has_class("fixed-div"), span)).over(w_all)
-    ch = F.min(F.when(is_div & has_class("card-header"), span)).over(w_all)
-    gid = F.min(F.when(is_div & (F.col("eid") == "tabDescripcion"), span)).over(w_all)
-    gcl = F.min(F.when(is_div & F.col("cls").rlike("tab-pane.*active"), span)).over(w_all)
-    e = (e.withColumn("_fx", fx).withColumn("_ch", ch).withColumn("_gid", gid).withColumn("_gcl", gcl)
-         .withColumn("hdr", F.coalesce("_fx", "_ch"))
-         .withColumn("header_kind", F.when(F.col("_fx").isNotNull(), F.lit("fixed-div"))
-                     .when(F.col("_ch").isNotNull(), F.lit("card-header")))
-         .withColumn("gen", F.coalesce("_gid", "_gcl"))
-         .withColumn("general_kind", F.when(F.col("_gid").isNotNull(), F.lit("id"))
-                     .when(F.col("_gcl").isNotNull(), F.lit("class")))
-         .drop("_fx", "_ch", "_gid", "_gcl"))
-    is_row = is_div & has_class("row")
-    e = (e.withColumn("is_hrow", F.coalesce(is_row & (F.col("parent") == F.col("hdr.ord")), F.lit(False)))
-         .withColumn("is_grow", F.coalesce(is_row & (F.col("parent") == F.col("gen.ord")), F.lit(False))))
-    e = (e.withColumn("hrow", F.last(F.when(F.col("is_hrow"), span), ignorenulls=True).over(w_run))
-         .withColumn("grow", F.last(F.when(F.col("is_grow"), span), ignorenulls=True).over(w_run)))
-    return (e.withColumn("hrow", F.when(_inside(F.col("hrow")), F.col("hrow")))
-            .withColumn("grow", F.when(_inside(F.col("grow")), F.col("grow")))
-            .withColumn("in_header", F.coalesce(_inside(F.col("hdr")), F.lit(False)))
-            .withColumn("in_general", F.coalesce(_inside(F.col("gen")), F.lit(False))))
-
-
-def section_facts(ann: DataFrame) -> DataFrame:
+    def first(fits) -> Column:
+        return F.get(F.filter("_divs", fits), F.lit(0))
+
+    def rows_of(block: str) -> Column:
+        rows = F.filter("_divs", lambda x: (x["parent"] == F.col(block)["ord"]) & has_class(x["cls"], "row"))
+        return F.when(F.col(block).isNotNull(), rows).otherwise(F.array().cast(_SPANS))
+
+    spans = F.transform(F.filter("elements", lambda x: x["tag"] == "div"),
+                        lambda x: F.struct(x["ord"].alias("ord"), x["end"].alias("end"), x["parent"].alias("parent"),
+                                           x["cls"].alias("cls"), x["eid"].alias("eid")))
+    found = documents.withColumn("_divs", spans).withColumns({
+        "_fx": first(lambda x: has_class(x["cls"], "fixed-div")), "_ch": first(lambda x: has_class(x["cls"], "card-header")),
+        "_gid": first(lambda x: x["eid"] == "tabDescripcion"), "_gcl": first(lambda x: x["cls"].rlike("tab-pane.*active"))})
+    found = found.withColumns({
+        "hdr": F.coalesce("_fx", "_ch"), "gen": F.coalesce("_gid", "_gcl"),
+        "header_kind": F.when(F.col("_fx").isNotNull(), F.lit("fixed-div")).when(F.col("_ch").isNotNull(), F.lit("card-header")),
+        "general_kind": F.when(F.col("_gid").isNotNull(), F.lit("id")).when(F.col("_gcl").isNotNull(), F.lit("class"))})
+    return found.withColumns({"hrows": rows_of("hdr"), "grows": rows_of("gen")}).drop("_divs", "_fx", "_ch", "_gid", "_gcl")
+
+
+def annotate(documents: DataFrame) -> DataFrame:
+    """One row per capture: its section facts, and the elements that extraction reads, with what it needs of them.
+
+    Columns: capture_id, header_kind, general_kind, header_rows and the list
+    `elements`. Each element has its clean text `ctext`, `mark` (its class
+    contains 'row'), in_header, in_general and hrow / grow (the ord of the
+    div.row direct child of the block / pane that it lies in, if any).
+    """
+    def within(block: Column, x: Column) -> Column:
+        return F.coalesce((block["ord"] < x["ord"]) & (x["ord"] <= block["end"]), F.lit(False))
+
+    def row_around(rows: str, x: Column) -> Column:
+        return F.get(F.filter(rows, lambda r: within(r, x)), F.lit(0))["ord"]
+
+    def is_mark(x: Column) -> Column:
+        return F.coalesce(x["cls"].contains("row"), F.lit(False))
+
+    def annotated(x: Column) -> Column:
+        in_header, in_general = within(F.col("hdr"), x), within(F.col("gen"), x)
+        return F.struct(
+            *[x[c].alias(c) for c in ("ord", "end", "tag", "near_mark", "near_table", "near_tr")],
+            F.when(x["text"].isNotNull(), norm_space(x["text"])).alias("ctext"), is_mark(x).alias("mark"),
+            in_header.alias("in_header"), in_general.alias("in_general"),
+            F.when(in_header & x["tag"].isin(*PAIR_TAGS), row_around("hrows", x)).alias("hrow"),
+            F.when(in_general & x["tag"].isin(*PAIR_TAGS), row_around("grows", x)).alias("grow"))
+
+    read = F.filter("elements", lambda x: x["tag"].isin(*PAIR_TAGS, *TABLE_TAGS) | is_mark(x))
+    return sections(documents).select(CAP, "header_kind", "general_kind", F.size("hrows").alias("header_rows"),
+                                      F.transform(read, annotated).alias("elements"))
+
+
+def section_facts(pages: DataFrame) -> DataFrame:
     """One row per parsed capture: header_kind, general_kind, header_rows."""
-    return ann.groupBy(CAP).agg(
+    return pages.groupBy(CAP).agg(
         F.first("header_kind", ignorenulls=True).alias("header_kind"),
         F.first("general_kind", ignorenulls=True).alias("general_kind"),
-        F.count_if("is_hrow").cast("int").alias("header_rows"))
+        F.sum("header_rows").cast("int").alias("header_rows"))
 
 
 def capture_status_from(http_status: Column, length: Column, header_kind: Column, general_kind: Column) -> Column:
@@ -128,9 +151,9 @@ def text_elements(ann: DataFrame, tags=("h6", "p")) -> DataFrame:
 
 def _row_items(ann: DataFrame, row_col: str) -> DataFrame:
     """h6/p/span elements inside the rows, with their index within (row, tag)."""
-    sel = ann.where(F.col(row_col).isNotNull() & F.col("tag").isin("h6", "p", "span"))
-    w = Window.partitionBy(CAP, F.col(row_col + ".ord"), "tag").orderBy("ord")
-    return sel.select(CAP, F.col(row_col + ".ord").alias("row_ord"), "ord", "end", "parent", "tag", "ctext",
+    sel = ann.where(F.col(row_col).isNotNull() & F.col("tag").isin(*PAIR_TAGS))
+    w = Window.partitionBy(CAP, row_col, "tag").orderBy("ord")
+    return sel.select(CAP, F.col(row_col).alias("row_ord"), "ord", "end", "tag", "ctext",
                       (F.row_number().over(w) - 1).cast("int").alias("i"))
 
 
@@ -195,11 +218,10 @@ def nearest_row_slots(ann: DataFrame, scope_col: str) -> DataFrame:
     desc = Window.partitionBy(CAP).orderBy(F.col("ord").desc()).rowsBetween(Window.unboundedPreceding, -1)
     nonempty_p = (F.col("tag") == "p") & (F.col("ctext") != "")
     nxt = F.last(F.when(nonempty_p, F.struct("ord", "ctext")), ignorenulls=True).over(desc)
-    is_mark = F.coalesce(F.col("cls").contains("row"), F.lit(False))
     # The window only needs the non-empty p elements and the marks: sorting
     # those alone gives each mark the same next p as sorting every element.
-    e = ann.where(nonempty_p | is_mark).select(CAP, "ord", "end", "tag", "cls", "ctext").withColumn("_next_p", nxt)
-    mark_value = F.when(is_mark & (F.col("_next_p.ord") <= F.col("end")),
+    e = ann.where(nonempty_p | F.col("mark")).select(CAP, "ord", "end", "tag", "mark", "ctext").withColumn("_next_p", nxt)
+    mark_value = F.when(F.col("mark") & (F.col("_next_p.ord") <= F.col("end")),
                         F.struct(F.col("ord").alias("k"), F.col("_next_p.ctext").alias("v")))
     # One map per capture (mark ord -> its first non-empty p), joined back on
     # capture_id: both sides keep the element relation's partitioning.
@@ -513,7 +535,7 @@ def table_rows(cells: DataFrame) -> DataFrame:
 def table_titles(ann: DataFrame) -> DataFrame:
     """Title of each table: the last h6 starting before it, lower-cased ('' if none)."""
     w = Window.partitionBy(CAP).orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-    return (ann.withColumn("_title", F.last(F.when(F.col("tag") == "h6", F.col("ctext")), ignorenulls=True).over(w))
+    return (ann.where(F.col("tag").isin("h6", "table")).withColumn("_title", F.last(F.when(F.col("tag") == "h6", F.col("ctext")), ignorenulls=True).over(w))
             .where(F.col("tag") == "table")
             .select(CAP, F.col("ord").alias("table_ord"), F.lower(F.coalesce("_title", F.lit(""))).alias("title")))
 

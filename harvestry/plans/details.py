@@ -52,16 +52,24 @@ class DetailInputs:
         return html_elements(self.parsed_source, ["capture_id"], decode_twice=True)
 
     @cached_property
-    def ann(self) -> DataFrame:
-        """Annotated elements, materialised once in the shared checkpoint folder.
+    def pages(self) -> DataFrame:
+        """Section facts and annotated elements of every page, materialised once in the shared checkpoint folder.
 
         Every extraction step reads this relation; cutting the lineage here runs
-        the Python tokenizer once per query instead of once per consumer. The
-        relation is hash partitioned by capture_id and the checkpoint records
-        it, so the windows and aggregates keyed by capture_id that follow read
-        it without another exchange.
+        the Python tokenizer once per query instead of once per consumer. A page
+        is one row with only the elements and columns that the steps read, so
+        that reading it many times stays cheap. The relation is hash partitioned
+        by capture_id and the checkpoint records it, so the windows and
+        aggregates keyed by capture_id that follow read it without another
+        exchange.
         """
-        return checkpoint_by(self.elements, ["capture_id"], lambda e: D.annotate(e).drop("text", "attrs"))
+        documents = html_elements(self.parsed_source, ["capture_id"], attr_names=(), decode_twice=True, per_document=True)
+        return checkpoint_by(D.annotate(documents), ["capture_id"])
+
+    @property
+    def ann(self) -> DataFrame:
+        """The annotated elements, one row each."""
+        return self.pages.select("capture_id", F.inline("elements"))
 
     # The relations below are small next to the element relation (about one
     # row per capture, label or table row) and each feeds several later steps;
@@ -70,7 +78,7 @@ class DetailInputs:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return D.section_facts(self.ann).checkpoint(eager=True)
+        return D.section_facts(self.pages).checkpoint(eager=True)
 
     @cached_property
     def header(self) -> DataFrame:
@@ -107,8 +115,9 @@ def capture_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     usable = (F.col("http_status") == 200) & (F.col("length") >= D.MIN_HTML_CHARS)
     pre = pre.withColumn("html", F.when(usable, F.col("html")))
     keys = ["capture_id", "catalog_id", "id_registro", "http_status", "length"]
-    divs = html_elements(pre, keys, text_tags=(), attr_names=(), keep_tags=("div",), keep_documents=True)
-    facts = D.annotate(divs).groupBy(*keys).agg(
+    divs = html_elements(pre, keys, text_tags=(), attr_names=(), keep_tags=("div",), keep_documents=True,
+                         per_document=True)
+    facts = D.sections(divs).groupBy(*keys).agg(
         F.first("header_kind", ignorenulls=True).alias("header_kind"),
         F.first("general_kind", ignorenulls=True).alias("general_kind"))
     status = D.capture_status_from(F.col("http_status"), F.col("length"), F.col("header_kind"), F.col("general_kind"))

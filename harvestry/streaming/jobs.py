@@ -23,7 +23,6 @@ from harvestry.operators import detail as D
 from harvestry.session import shared_dir
 from harvestry.sinks.files import read_if_there
 from harvestry.sources import list_pages as lp
-from harvestry.sources.html import html_elements
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("catalog_id", T.IntegerType()), T.StructField("run_id", T.IntegerType()),
@@ -163,7 +162,6 @@ def run_detail_stream(spark: SparkSession, folder: str, glob: str, out: str, che
         di = DetailInputs(spark, folder)
         di.__dict__["captures"] = batch
         di.__dict__["parsed_source"] = src
-        di.__dict__["elements"] = html_elements(src, ["capture_id"], decode_twice=True)
         rec = detail_records(di)
         keys = batch.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at")
         _write_batch(stored_records(di, rec, *RECORD_FIELDS), out, "records", batch_id)

@@ -1,8 +1,12 @@
 """The element relation built from one HTML document."""
 
+import re
+
 import pyarrow as pa
 
-from harvestry.sources.html import BATCH_CHARS, element_batches, parse_document
+from harvestry.operators import detail
+from harvestry.sources import html
+from harvestry.sources.html import BATCH_CHARS, element_batches, html_elements, parse_document
 
 COLS = ["ord", "end", "parent", "depth", "tag", "cls", "eid", "attrs", "text", "near_mark", "near_table", "near_tr"]
 
@@ -79,3 +83,24 @@ def test_elements_of_many_pages_come_in_small_batches():
     assert table["page"].to_pylist() == [i for i in range(2000) for _ in range(101 if i % 10 else 1)]
     assert table.slice(1, 101).select(COLS).to_pylist() == [
         r | {"attrs": []} for r in rows(page)]
+
+
+def test_plain_tags_read_as_the_parser_reads_them(monkeypatch):
+    pages = ["<DIV CLASS=\"a b\" id=\"\">x<P>y</P></DIV >", "<div class='a'><p title=\"a>b\">x</p></div>", "<p a=\"1\"b=\"2\">x</p><br/>",
+             "<script>\"</p>\"</script><p class=\"a&amp;b\">&lt;</p>", "<title>a<b></title><td>1<td class=\"c\">2</td>", "<p class=\"a", "</p"]
+    quick = [parse_document(p) for p in pages]
+    monkeypatch.setattr(html, "PLAIN_START", re.compile("(?!)"))
+    monkeypatch.setattr(html, "PLAIN_END", re.compile("(?!)"))
+    assert quick == [parse_document(p) for p in pages]
+
+
+def test_a_page_stays_one_row_with_the_elements_that_rules_read(spark):
+    page = ("<ul><li><a>menu</a></li></ul><div class=\"fixed-div\"><div class=\"row\"><h6>Pueblo</h6><p> Maya </p></div></div>"
+            "<div id=\"tabDescripcion\"><i>x</i><h6>T</h6></div>")
+    pages = spark.createDataFrame([(1, page), (2, "<p>x</p>"), (3, ""), (4, None)], "capture_id long, html string")
+    got = {r.capture_id: r for r in detail.annotate(html_elements(pages, ["capture_id"], per_document=True)).collect()}
+    assert sorted(got) == [1, 2] and (got[1].header_kind, got[1].general_kind, got[1].header_rows) == ("fixed-div", "id", 1)
+    assert [(e.ord, e.tag, e.ctext, e.in_header, e.in_general, e.hrow) for e in got[1].elements] == [
+        (4, "div", None, True, False, None), (5, "h6", "Pueblo", True, False, 4), (6, "p", "Maya", True, False, 4),
+        (9, "h6", "T", False, True, None)]
+    assert (got[2].header_kind, got[2].header_rows, len(got[2].elements)) == (None, 0, 1)
