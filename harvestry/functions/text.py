@@ -41,7 +41,7 @@ def digits_to_int(col: Column | str) -> Column:
     return F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
 
 
-@lru_cache(maxsize=100_000)  # labels repeat from page to page
+@lru_cache(maxsize=10_000)  # labels repeat from page to page
 def slug_text(s: str | None) -> str:
     """Label slug: collapse white space, lower-case, NFKD, drop combining marks,
     runs of characters other than a-z/0-9 become '_', strip '_', '' -> 'campo'."""

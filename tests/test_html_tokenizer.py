@@ -94,6 +94,17 @@ def test_plain_tags_read_as_the_parser_reads_them(monkeypatch):
     assert quick == [parse_document(p) for p in pages]
 
 
+def test_pages_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": pa.array([b.nbytes], pa.int64())})
+
+    pages = spark.range(0, 3000, 1, 1).selectExpr("id", "repeat('<p>text</p>', 1000) as html")
+    html_elements(pages, ["id"])
+    got = [r.bytes for r in pages.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(got) > 30_000_000 and max(got) < 6_000_000
+
+
 def test_a_page_stays_one_row_with_the_elements_that_rules_read(spark):
     page = ("<ul><li><a>menu</a></li></ul><div class=\"fixed-div\"><div class=\"row\"><h6>Pueblo</h6><p> Maya </p></div></div>"
             "<div id=\"tabDescripcion\"><i>x</i><h6>T</h6></div>")
