@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestry.functions.text import norm_space
 from harvestry.operators import detail
+from harvestry.session import checkpoint_by
 from harvestry.sources import html
 from harvestry.sources.html import BATCH_CHARS, element_batches, html_elements, parse_document
 
@@ -111,6 +112,22 @@ def test_white_space_of_page_texts_is_collapsed(spark):
     assert [r[0] for r in got.collect()] == [r[0] for r in want.collect()] == [" ".join(["a b"] * len(detail.WHITE_SPACE)) + "\u200b\ufeff c", ""]
 
 
+def test_rows_that_a_step_reads_twice_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            computed.add(b.num_rows)
+            yield b
+
+    def largest(rows):
+        return rows.join(rows.where("id % 2 = 0").groupBy("page").agg(F.max("id").alias("largest")), "page")
+
+    rows = spark.range(100).selectExpr("id", "id % 10 as page").mapInArrow(counted, "id long, page long")
+    assert checkpoint_by(rows, ["page"], largest).count() == 50
+    assert computed.value == 100
+
+
 def test_pages_reach_python_in_small_batches(spark):
     def sizes(batches):
         for b in batches:
