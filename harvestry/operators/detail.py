@@ -542,12 +542,15 @@ def table_titles(ann: DataFrame) -> DataFrame:
 
 def classify_tables(ann: DataFrame, rows: DataFrame) -> DataFrame:
     """Kind of each general-pane table with kept rows; the last table of a kind wins."""
-    titles = table_titles(ann)
+    titles = _per_capture_map(table_titles(ann), F.col("table_ord"), F.col("title"), "_titles")
     head_text = header_cells(ann).groupBy(CAP, "table_ord").agg(
         F.max(F.lower("value").contains("según el pueblo")).alias("segun"))
+    head_map = _per_capture_map(head_text, F.col("table_ord"), F.col("segun"), "_segun")
     counts = (rows.where("in_general").groupBy(CAP, "table_no", "table_ord")
               .agg(F.count(F.lit(1)).alias("rows")))
-    t = counts.join(titles, [CAP, "table_ord"], "left").join(head_text, [CAP, "table_ord"], "left")
+    t = (counts.join(titles, CAP, "left").join(head_map, CAP, "left")
+         .select(CAP, "table_no", "table_ord", "rows", F.element_at("_titles", F.col("table_ord")).alias("title"),
+                 F.element_at("_segun", F.col("table_ord")).alias("segun")))
     title = F.coalesce(F.col("title"), F.lit(""))
     kind = (F.when(F.coalesce(F.col("segun"), F.lit(False)) | title.contains("tipo de comunidad"), F.lit("tipo_comunidad"))
             .when(title.contains("localidad sede"), F.lit("localidad_sede"))
@@ -565,10 +568,16 @@ def header_slugs(rows: DataFrame) -> DataFrame:
     return with_slugs(cells, "name")
 
 
+def _rows_with_kind(rows: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The rows of the tables that have a kind, with that kind."""
+    kind_map = _per_capture_map(kinds, F.col("table_ord"), F.col("kind"), "_kinds")
+    return (rows.join(kind_map, CAP).withColumn("kind", F.element_at("_kinds", F.col("table_ord"))).drop("_kinds")
+            .where(F.col("kind").isNotNull()))
+
+
 def coordinates(rows: DataFrame, kinds: DataFrame) -> DataFrame:
-    seat = kinds.where(F.col("kind") == "localidad_sede").select(CAP, "table_ord")
-    first = rows.where(F.col("row_no") == 0).join(seat, [CAP, "table_ord"])
-    cells = header_slugs(first)
+    seat = kinds.where(F.col("kind") == "localidad_sede")
+    cells = header_slugs(_rows_with_kind(rows.where(F.col("row_no") == 0), seat))
     agg = cells.groupBy(CAP).agg(*[F.max(F.when(F.col("slug") == k, F.col("value"))).alias(k)
                                    for k in ("latitud", "longitud", "altitud")])
     return seat.select(CAP).join(agg, CAP, "left").select(
@@ -577,7 +586,7 @@ def coordinates(rows: DataFrame, kinds: DataFrame) -> DataFrame:
 
 def kind_rows(rows: DataFrame, kinds: DataFrame) -> DataFrame:
     """The rows of the chosen table of each kind, as an ordered list of maps per capture."""
-    chosen = rows.join(kinds.select(CAP, "kind", "table_ord"), [CAP, "table_ord"])
+    chosen = _rows_with_kind(rows, kinds)
 
     def by_row(a, b):
         return F.when(a["row_no"] < b["row_no"], -1).when(a["row_no"] > b["row_no"], 1).otherwise(0)

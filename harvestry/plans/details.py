@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestry.functions.text import slug_dictionary
-from harvestry.session import checkpoint_by, shared_dir
+from harvestry.session import checkpoint_by, checkpoint_in_place, shared_dir
 from harvestry.operators import detail as D
 from harvestry.sources.html import html_elements
 from harvestry.sources.tables import DETAIL_PAGES, read_table
@@ -74,31 +74,32 @@ class DetailInputs:
     # The relations below are small next to the element relation (about one
     # row per capture, label or table row) and each feeds several later steps;
     # they are materialised once so that every consumer reads them instead of
-    # re-deriving them from the elements.
+    # re-deriving them from the elements. They stay partitioned by capture_id, so
+    # joining them on it moves nothing.
 
     @cached_property
     def facts(self) -> DataFrame:
-        return D.section_facts(self.pages).checkpoint(eager=True)
+        return checkpoint_in_place(D.section_facts(self.pages))
 
     @cached_property
     def header(self) -> DataFrame:
-        return D.route_header(self.ann, self.facts).checkpoint(eager=True)
+        return checkpoint_in_place(D.route_header(self.ann, self.facts))
 
     @cached_property
     def routed_general(self) -> DataFrame:
-        return D.route_general(self.ann, self.facts).checkpoint(eager=True)
+        return checkpoint_in_place(D.route_general(self.ann, self.facts))
 
     @cached_property
     def general(self) -> DataFrame:
-        return D.late_fill(self.ann, self.routed_general).checkpoint(eager=True)
+        return checkpoint_in_place(D.late_fill(self.ann, self.routed_general))
 
     @cached_property
     def table_rows(self) -> DataFrame:
-        return D.table_rows(D.table_cells(self.ann)).checkpoint(eager=True)
+        return checkpoint_in_place(D.table_rows(D.table_cells(self.ann)))
 
     @cached_property
     def kinds(self) -> DataFrame:
-        return D.classify_tables(self.ann, self.table_rows).checkpoint(eager=True)
+        return checkpoint_in_place(D.classify_tables(self.ann, self.table_rows))
 
 
 def capture_validation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -273,3 +273,18 @@ def test_unrouted_labels_count_raw_entries(spark, sf001):
     got = {(r.pane, r.slug): (r.captures, r.distinct_values, r.example_value)
            for r in P.unrouted_labels(spark, sf001).collect()}
     assert got == want
+
+
+def test_what_is_read_from_a_page_is_joined_where_it_lies(spark, table_dir):
+    at = dt.datetime(2024, 5, 1)
+    base = table_dir("detail_pages", [(n, 1, n, 1, at, at, 200, FULL_PAGE) for n in range(20)], SCHEMA)
+    joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        records = P.counted_records(P.DetailInputs(spark, base))
+        plan = records._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+    assert plan.count("SortMergeJoin") > 5
+    assert plan.count("Exchange") == 1  # the slugs of the seat's cells, computed in Python, one row per page
+    assert {(r["status"], r["latitud_sede"], len(r["listado_asentamientos"])) for r in records.collect()} == {("ok", "18.5", 2)}
