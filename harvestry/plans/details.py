full_harvest: choose captures without moving their pages

Symptom: full_harvest shuffled far more than it reads.
Evidence: 71.7 MB shuffled over 8 MB of input. Page texts went through the joins that choose captures for the dead letters, though only their length is reported; counting partitions before parsing ran the join of pages and captures once more; parsed records and stored details were moved again for each join.
Fix: every page is measured once and captures are chosen by their keys; partitions are counted without running the plan; parsed records keep the page partitioning; earlier and new details are brought together by record once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4298 -> 3370 s, shuffle 6.22 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.62 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 621 -> 621 MB; at 6 GB of input CPU 16156 -> 14566 s, shuffle 41.39 -> 25.87 GB, spill 0.07 -> 0.00 GB, read 11.37 -> 9.57 GB, longest task 78 -> 55 s, peak JVM execution memory of a task 915 -> 705 MB; with hot keys, at 1 GB of input CPU 3397 -> 3449 s, shuffle 6.22 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.62 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 621 -> 621 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestry.functions.text import slug_dictionary
-from harvestry.session import checkpoint_by, checkpoint_in_place, shared_dir
+from harvestry.session import checkpoint_by, checkpoint_in_place, planned_partitions, shared_dir
 from harvestry.operators import detail as D
 from harvestry.sources.html import html_elements
 from harvestry.sources.tables import DETAIL_PAGES, read_table
@@ -61,9 +61,11 @@ class DetailInputs:
         that reading it many times stays cheap. The relation is hash partitioned
         by capture_id and the checkpoint records it, so the windows and
         aggregates keyed by capture_id that follow read it without another
-        exchange.
+        exchange. Adaptive execution is paused for the tokenizer too: it would run
+        the joins that choose the pages once more, only to count their partitions.
         """
-        documents = html_elements(self.parsed_source, ["capture_id"], attr_names=(), decode_twice=True, per_document=True)
+        with planned_partitions(self.spark):
+            documents = html_elements(self.parsed_source, ["capture_id"], attr_names=(), decode_twice=True, per_document=True)
         return checkpoint_by(D.annotate(documents), ["capture_id"])
 
     @property
@@ -316,13 +318,17 @@ def stored_records(di: DetailInputs, records: DataFrame, *fields: str) -> DataFr
 def detail_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Captures rejected at transport, length, structure or signal checks."""
     di = DetailInputs(spark, base_dir, only_usable=True)
-    return rejected_captures(di, detail_records(di))
+    return rejected_captures(measured(di.captures), detail_records(di))
 
 
-def rejected_captures(di: DetailInputs, records: DataFrame) -> DataFrame:
-    """Every capture without an accepted record, with the first check that it fails."""
-    caps = di.captures.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at", "http_status",
-                              D.trimmed_length(F.col("html")).alias("length"))
+def measured(captures: DataFrame) -> DataFrame:
+    """The captures with the trimmed `length` of their page in its place."""
+    return captures.select("capture_id", "catalog_id", "id_registro", "run_id", "captured_at", "http_status",
+                           D.trimmed_length(F.col("html")).alias("length"))
+
+
+def rejected_captures(caps: DataFrame, records: DataFrame) -> DataFrame:
+    """Every one of the `measured` captures without an accepted record, with the first check that it fails."""
     rec = records.select("capture_id", F.col("status").alias("parse_status"))
     j = caps.join(rec, "capture_id", "left")
     phase = (F.when((F.col("http_status") != 200) | F.col("length").isNull(), F.lit("transport"))

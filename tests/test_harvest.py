@@ -139,6 +139,25 @@ def test_a_second_run_parses_only_what_is_new(spark, catalogue, base, out, tmp_p
     assert spark.read.parquet(os.path.join(out, "items")).count() == 26 and spark.read.parquet(os.path.join(out, "details")).count() == 4
 
 
+def test_captures_are_chosen_and_reported_without_moving_their_pages(spark, base):
+    pending = spark.createDataFrame([(1, n) for n in range(3, 9)], "catalog_id int, id_registro bigint")
+    _, rejected = harvest.extract_pending(spark, base, pending)
+    assert "html" not in rejected._jdf.queryExecution().executedPlan().toString()
+    assert {(r["reference"], r["phase"]) for r in rejected.collect()} >= {
+        ("capture 40", "empty"), ("capture 41", "structure"), ("capture 42", "transport")}
+
+
+def test_details_of_earlier_harvests_come_before_the_store(spark):
+    schema = "catalog_id int, id_registro bigint, numero_registro string"
+    known = spark.createDataFrame([(1, 1, "old"), (1, 2, "a"), (1, 2, "b"), (None, 3, "old")], schema)
+    store = spark.createDataFrame([(1, 1, "new"), (1, 2, "new"), (1, 4, "new"), (1, 4, "again"), (2, 1, "new")], schema)
+    details = harvest.all_details(known, store)
+    assert details._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, details.collect()), key=str) == [
+        (1, 1, "old", "stored"), (1, 2, "a", "stored"), (1, 2, "b", "stored"), (1, 4, "again", "capture"), (1, 4, "new", "capture"),
+        (2, 1, "new", "capture"), (None, 3, "old", "stored")]
+
+
 def test_population_report(spark, catalogue):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in inv.population_report(catalogue).collect()}
     assert got == {
