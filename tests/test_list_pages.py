@@ -15,6 +15,7 @@ import pytest
 
 from harvestry.plans import inventory as Q
 from harvestry.plans import jobs
+from harvestry.plans.common import ListInputs
 
 SCHEMA = ("catalog_id int, run_id int, pass_no int, page_no int, page_size int, fetched_at timestamp, "
           "http_status int, body string")
@@ -144,3 +145,10 @@ def test_stored_index_can_be_written_again(spark, sf0001, tmp_path):
     logged = {(r.catalog_id, r.run_id): json.loads(r.v)["current_ids"] for r in read("run_log").collect()}
     facts = inventory.snapshot_facts(spark, sf0001).collect()
     assert logged == {(r.catalog_id, r.run_id): r.current_ids for r in facts} and read("run_log").count() == len(facts)
+
+
+def test_only_rejected_items_keep_their_json(spark, base, tmp_path):
+    li = ListInputs(spark, base)
+    jobs.log_items(li, str(tmp_path))
+    kept = {(r["reject_reason"] is None, r["item"] is None) for r in li.occurrences.selectExpr("reject_reason", "to_json(item) as item").collect()}
+    assert kept == {(True, True), (False, False)}
